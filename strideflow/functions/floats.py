@@ -21,6 +21,7 @@ def via_single_precision(x: Column) -> Column:
     exact = f.cast("double")
     out = F.when(x.isNull(), F.lit(None).cast("double")).when(F.isnan(f) | (F.abs(exact) == F.lit(float("inf"))), exact)
     for digits in range(1, _MAX_FLOAT_DIGITS + 1):
-        candidate = F.format_string(f"%.{digits - 1}e", exact).cast("double")
+        candidate = F.format_string(f"%.{digits - 1}e", exact).try_cast("double")
         out = out.when(candidate.cast("float") == f, candidate)
     return out.otherwise(exact)
+

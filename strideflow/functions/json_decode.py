@@ -43,14 +43,24 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_object(text: Column, field_names: list[str]) -> Column:
-    """Struct of VARIANT fields, one per name; null unless ``text`` is exactly one object."""
+def parse_array(text: Column, field_names: list[str]) -> Column:
+    """``[text]`` parsed as an array of objects with VARIANT fields, one per name;
+    null when that is not valid JSON."""
     item = T.StructType([T.StructField(n, T.VariantType()) for n in field_names])
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item))
+
+
+def single_object(parsed: Column, text: Column) -> Column:
+    """The one object of ``parse_array``'s result; null unless ``text`` is exactly one object."""
     one_object = (F.size(parsed) == 1) & F.btrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{")
     return F.when(one_object, F.get(parsed, 0))
 
 
+def parse_object(text: Column, field_names: list[str]) -> Column:
+    """Struct of VARIANT fields, one per name; null unless ``text`` is exactly one object."""
+    return single_object(parse_array(text, field_names), text)
+
+
 def variant_type(v: Column) -> Column:
     """Type name of a JSON value: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID, ..."""
     return F.schema_of_variant(v)
@@ -64,27 +74,29 @@ def _is_integer(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES)
 
 
-def field_kind(v: Column) -> Column:
-    """'absent' (missing or JSON null), 'number', or 'bad' (any other JSON type)."""
-    t = variant_type(v)
-    return (F.when(v.isNull() | (t == "VOID"), F.lit("absent"))
-            .when(_is_number(t), F.lit("number"))
-            .otherwise(F.lit("bad")))
+def is_absent(t: Column) -> Column:
+    """Field missing (no type) or JSON null, from its ``variant_type``."""
+    return t.isNull() | (t == "VOID")
+
+
+def is_bad(t: Column) -> Column:
+    """Field present with a JSON type other than number."""
+    return ~is_absent(t) & ~_is_number(t)
 
 
-def number_value(v: Column) -> Column:
+def number_value(v: Column, t: Column) -> Column:
     """Any JSON number as double; null for every other type."""
-    return F.when(_is_number(variant_type(v)), F.try_variant_get(v, "$", "double"))
+    return F.when(_is_number(t), F.try_variant_get(v, "$", "double"))
 
 
-def integer_value(v: Column) -> Column:
+def integer_value(v: Column, t: Column) -> Column:
     """A JSON integer as int; null for fractions, text and numbers out of range."""
-    return F.when(_is_integer(variant_type(v)), F.try_variant_get(v, "$", "int"))
+    return F.when(_is_integer(t), F.try_variant_get(v, "$", "int"))
 
 
-def text_value(v: Column) -> Column:
+def text_value(v: Column, t: Column) -> Column:
     """A JSON string; null for every other type."""
-    return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def iso_timestamp(s: Column) -> Column:
@@ -94,41 +106,45 @@ def iso_timestamp(s: Column) -> Column:
     return F.when(s.rlike(_ISO_TIMESTAMP), zoned.try_cast("timestamp"))
 
 
-def timestamp_value(v: Column) -> Column:
+def timestamp_value(v: Column, t: Column) -> Column:
     """ISO-8601 text as above, or a JSON integer of epoch seconds; else null."""
-    t = variant_type(v)
     secs = F.try_variant_get(v, "$", "bigint")
     in_range = secs.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     return (F.when(t == "STRING", iso_timestamp(F.try_variant_get(v, "$", "string")))
             .when(_is_integer(t) & in_range, F.timestamp_seconds(secs)))
 
 
-def typed_value(v: Column, data_type: T.DataType) -> Column:
-    """Decode one field to its declared type."""
+def typed_value(v: Column, t: Column, data_type: T.DataType) -> Column:
+    """Decode one field, whose ``variant_type`` is ``t``, to its declared type."""
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return number_value(v)
+        return number_value(v, t)
     if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType)):
-        return integer_value(v).cast(data_type)
+        return integer_value(v, t).cast(data_type)
     if isinstance(data_type, T.TimestampType):
-        return timestamp_value(v)
+        return timestamp_value(v, t)
     if isinstance(data_type, T.StringType):
-        return text_value(v)
+        return text_value(v, t)
     raise TypeError(f"no JSON decoding for {data_type.simpleString()}")
 
 
+def _any(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return F.coalesce(out, F.lit(False))
+
+
 def record_status(value: Column, text: Column, obj: Column,
-                  kinds: Column, features: Column) -> Column:
+                  types: list[Column], values: list[Column]) -> Column:
     """First status that applies to a record; see ``STATUSES`` for the order.
 
-    ``kinds`` and ``features`` are arrays over the feature fields: their
-    ``field_kind`` and ``number_value``.
+    ``types`` are the ``variant_type`` of each feature field and ``values`` their
+    ``number_value``, in the same order.
     """
-    def not_finite(x):
-        return F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
-
     return (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(NULL_VALUE))
             .when(~F.is_valid_utf8(text) | obj.isNull(), F.lit(MALFORMED))
-            .when(F.exists(kinds, lambda k: k == "bad"), F.lit(BAD_TYPE))
-            .when(F.exists(kinds, lambda k: k == "absent"), F.lit(MISSING_FEATURE))
-            .when(F.exists(features, not_finite), F.lit(NON_FINITE))
+            .when(_any([is_bad(t) for t in types]), F.lit(BAD_TYPE))
+            .when(_any([is_absent(t) for t in types]), F.lit(MISSING_FEATURE))
+            .when(_any([F.isnan(x) | (F.abs(x) == F.lit(float("inf"))) for x in values]),
+                  F.lit(NON_FINITE))
             .otherwise(F.lit(VALID)))

@@ -34,12 +34,25 @@ def device_id(key: Column | None = None) -> Column:
     return (key if key is not None else F.col("key")).cast("string")
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    The optimizer inlines a projected expression into every filter or projection
+    that references it; for a JSON parse referenced by a dozen checks that means a
+    dozen parses per row. Columns produced by a generator are opaque to it, so they
+    are emitted through ``inline_outer`` over a one-element array: one output row per
+    input row, computed once.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline_outer(F.array(packed)))
+
+
 def decode_payload(df: DataFrame, schema: T.StructType, feature_fields: list[str],
                    output_names: dict[str, str] | None = None,
                    value_col: str = "value") -> DataFrame:
     """Add the decoded fields of ``value`` and the record's ``status``.
 
-    Adds ``features`` (array of doubles over ``feature_fields``, in order; null where
+    Adds ``feature_values`` (array of doubles over ``feature_fields``, in order; null where
     a value is missing or of the wrong type), one column per other declared field
     (typed as declared, named by ``output_names``) and ``status``.
     """
@@ -49,16 +62,22 @@ def decode_payload(df: DataFrame, schema: T.StructType, feature_fields: list[str
     missing = [n for n in feature_fields if n not in declared]
     if missing:
         raise ValueError(f"feature fields not in the schema: {missing[:5]}")
-    parsed = df.withColumn("_text", J.payload_text(F.col(value_col))).withColumn(
-        "_obj", J.parse_object(F.col("_text"), list(declared)))
+    names = list(declared)
+    tcol = {n: f"_t{i}" for i, n in enumerate(names)}
+    vcol = [f"_v{i}" for i in range(len(feature_fields))]
+    text = df.withColumn("_text", J.payload_text(F.col(value_col)))
+    parsed = computed_once(text, {"_arr": J.parse_array(F.col("_text"), names)}).withColumn(
+        "_obj", J.single_object(F.col("_arr"), F.col("_text")))
     obj = F.col("_obj")
-    kinds = F.array(*[J.field_kind(obj.getField(n)) for n in feature_fields])
-    feats = F.array(*[J.number_value(obj.getField(n)) for n in feature_fields])
-    others = [J.typed_value(obj.getField(name), dtype).alias(output_names.get(name, name))
-              for name, dtype in declared.items() if name not in feature_set]
-    decoded = parsed.select("*", kinds.alias("_kinds"), feats.alias("features"), *others)
-    status = J.record_status(F.col(value_col), F.col("_text"), obj, F.col("_kinds"), F.col("features"))
-    return decoded.withColumn("status", status).drop("_text", "_obj", "_kinds")
+    typed = computed_once(parsed, {tcol[n]: J.variant_type(obj.getField(n)) for n in names})
+    values = {v: J.number_value(obj.getField(n), F.col(tcol[n])) for v, n in zip(vcol, feature_fields)}
+    values.update({output_names.get(n, n): J.typed_value(obj.getField(n), F.col(tcol[n]), dtype)
+                   for n, dtype in declared.items() if n not in feature_set})
+    valued = computed_once(typed, values)
+    status = J.record_status(F.col(value_col), F.col("_text"), obj,
+                             [F.col(tcol[n]) for n in feature_fields], [F.col(v) for v in vcol])
+    decoded = valued.withColumns({"feature_values": F.array(*[F.col(v) for v in vcol]), "status": status})
+    return decoded.drop("_text", "_arr", "_obj", *tcol.values(), *vcol)
 
 
 def decode_accel(df: DataFrame) -> DataFrame:
@@ -66,7 +85,7 @@ def decode_accel(df: DataFrame) -> DataFrame:
     decoded = decode_payload(df, ACCEL_MESSAGE_SCHEMA, ACCEL_WIRE_FEATURES, ACCEL_OUTPUT_NAMES)
     return decoded.select(
         "*", device_id(F.col("key")).alias("device_id"),
-        *[F.get(F.col("features"), i).alias(n) for i, n in enumerate(NARROW_FEATURES)])
+        *[F.get(F.col("feature_values"), i).alias(n) for i, n in enumerate(NARROW_FEATURES)])
 
 
 def one_per_record(df: DataFrame) -> DataFrame:
