@@ -10,7 +10,12 @@ match case-sensitively and unknown keys are ignored.
 Wrapping the payload in ``[...]`` and parsing it as an array of one object makes
 the parser itself reject a byte-order mark, trailing text, truncated text and a
 second object, so no hand-written parser or Python UDF is involved; the whole
-decode stays inside Spark's generated code and runs the same on streams.
+decode runs as Spark expressions and the same way on streams.
+
+The per-field expressions are produced as SQL text: a wide message has hundreds
+of fields, and building each expression as a Python ``Column`` costs a round trip
+to the JVM per function call, while one SQL string per projection is parsed by
+the JVM in one go.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strideflow.functions.names import quoted
+
 # Status of a record, in the order the checks apply.
 NULL_VALUE = "null_value"
 MALFORMED = "malformed"
@@ -29,17 +36,19 @@ VALID = "valid"
 STATUSES = (NULL_VALUE, MALFORMED, BAD_TYPE, MISSING_FEATURE, NON_FINITE, VALID)
 
 _JSON_WHITE_SPACE = " \t\n\r"
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_FLOAT_TYPES = ("FLOAT", "DOUBLE")
+_INTEGER_TYPES = "'TINYINT','SMALLINT','INT','BIGINT'"
+_NUMBER_TYPES = _INTEGER_TYPES + ",'FLOAT','DOUBLE'"
 # Epoch seconds that give a timestamp in years 1..9999.
 _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
-_ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_ISO_TIMESTAMP = r"^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})?$"
+_HAS_ZONE = r"(Z|[+-]\\d{2}:\\d{2})$"
+# Beyond this many terms, any/all are one array_contains (see functions.logic).
+_PLAIN_LIMIT = 32
 
 
 def payload_text(value: Column) -> Column:
-    """The payload bytes as text (no copy of the bytes is validated here)."""
+    """The payload bytes as text (validity is checked separately)."""
     return value.cast("string")
 
 
@@ -61,90 +70,96 @@ def parse_object(text: Column, field_names: list[str]) -> Column:
     return single_object(parse_array(text, field_names), text)
 
 
-def variant_type(v: Column) -> Column:
-    """Type name of a JSON value: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID, ..."""
-    return F.schema_of_variant(v)
+# -- SQL text for one field: ``v`` is the field (a VARIANT), ``t`` its type name. -------
+
+def field_sql(obj: str, name: str) -> str:
+    """SQL for one field of a struct column, whatever characters its name holds."""
+    return f"{obj}.{quoted(name)}"
 
 
-def _is_number(t: Column) -> Column:
-    return t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
+def type_sql(v: str) -> str:
+    """Type name of a JSON value: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID, ...;
+    null when the field is absent."""
+    return f"schema_of_variant({v})"
 
 
-def _is_integer(t: Column) -> Column:
-    return t.isin(*_INTEGER_TYPES)
+def _is_number(t: str) -> str:
+    return f"({t} IN ({_NUMBER_TYPES}) OR startswith({t}, 'DECIMAL'))"
 
 
-def is_absent(t: Column) -> Column:
-    """Field missing (no type) or JSON null, from its ``variant_type``."""
-    return t.isNull() | (t == "VOID")
+def absent_sql(t: str) -> str:
+    """Field missing or JSON null."""
+    return f"({t} IS NULL OR {t} = 'VOID')"
 
 
-def is_bad(t: Column) -> Column:
+def bad_sql(t: str) -> str:
     """Field present with a JSON type other than number."""
-    return ~is_absent(t) & ~_is_number(t)
+    return f"({t} IS NOT NULL AND {t} <> 'VOID' AND NOT {_is_number(t)})"
 
 
-def number_value(v: Column, t: Column) -> Column:
+def number_sql(v: str, t: str) -> str:
     """Any JSON number as double; null for every other type."""
-    return F.when(_is_number(t), F.try_variant_get(v, "$", "double"))
+    return f"CASE WHEN {_is_number(t)} THEN try_variant_get({v}, '$', 'double') END"
 
 
-def integer_value(v: Column, t: Column) -> Column:
-    """A JSON integer as int; null for fractions, text and numbers out of range."""
-    return F.when(_is_integer(t), F.try_variant_get(v, "$", "int"))
+def integer_sql(v: str, t: str, sql_type: str = "int") -> str:
+    """A JSON integer; null for fractions, text and numbers out of range."""
+    return f"CASE WHEN {t} IN ({_INTEGER_TYPES}) THEN try_variant_get({v}, '$', '{sql_type}') END"
 
 
-def text_value(v: Column, t: Column) -> Column:
+def text_sql(v: str, t: str) -> str:
     """A JSON string; null for every other type."""
-    return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+    return f"CASE WHEN {t} = 'STRING' THEN try_variant_get({v}, '$', 'string') END"
 
 
-def iso_timestamp(s: Column) -> Column:
+def iso_timestamp_sql(s: str) -> str:
     """ISO-8601 text with T or space, up to 6 fraction digits, zone Z or +-hh:mm;
     without a zone the time is UTC whatever the session time zone."""
-    zoned = F.when(s.rlike(_HAS_ZONE), s).otherwise(F.concat(s, F.lit("Z")))
-    return F.when(s.rlike(_ISO_TIMESTAMP), zoned.try_cast("timestamp"))
+    zoned = f"CASE WHEN {s} RLIKE '{_HAS_ZONE}' THEN {s} ELSE concat({s}, 'Z') END"
+    return f"CASE WHEN {s} RLIKE '{_ISO_TIMESTAMP}' THEN try_cast({zoned} AS TIMESTAMP) END"
 
 
-def timestamp_value(v: Column, t: Column) -> Column:
+def timestamp_sql(v: str, t: str) -> str:
     """ISO-8601 text as above, or a JSON integer of epoch seconds; else null."""
-    secs = F.try_variant_get(v, "$", "bigint")
-    in_range = secs.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
-    return (F.when(t == "STRING", iso_timestamp(F.try_variant_get(v, "$", "string")))
-            .when(_is_integer(t) & in_range, F.timestamp_seconds(secs)))
+    text = f"try_variant_get({v}, '$', 'string')"
+    secs = f"try_variant_get({v}, '$', 'bigint')"
+    return (f"CASE WHEN {t} = 'STRING' THEN {iso_timestamp_sql(text)} "
+            f"WHEN {t} IN ({_INTEGER_TYPES}) AND {secs} BETWEEN {_MIN_EPOCH_SECONDS} AND {_MAX_EPOCH_SECONDS} "
+            f"THEN timestamp_seconds({secs}) END")
 
 
-def typed_value(v: Column, t: Column, data_type: T.DataType) -> Column:
-    """Decode one field, whose ``variant_type`` is ``t``, to its declared type."""
+def typed_sql(v: str, t: str, data_type: T.DataType) -> str:
+    """Decode one field, of type name ``t``, to its declared type."""
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return number_value(v, t)
-    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType)):
-        return integer_value(v, t).cast(data_type)
+        return number_sql(v, t)
+    if isinstance(data_type, T.IntegerType):
+        return integer_sql(v, t, "int")
+    if isinstance(data_type, T.LongType):
+        return integer_sql(v, t, "bigint")
     if isinstance(data_type, T.TimestampType):
-        return timestamp_value(v, t)
+        return timestamp_sql(v, t)
     if isinstance(data_type, T.StringType):
-        return text_value(v, t)
+        return text_sql(v, t)
     raise TypeError(f"no JSON decoding for {data_type.simpleString()}")
 
 
-def _any(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return F.coalesce(out, F.lit(False))
+def any_sql(terms: list[str]) -> str:
+    """True when some term is true, false otherwise (never null)."""
+    if len(terms) <= _PLAIN_LIMIT:
+        return f"coalesce(({' OR '.join(terms)}), false)"
+    return f"coalesce(array_contains(array({', '.join(terms)}), true), false)"
 
 
-def record_status(value: Column, text: Column, obj: Column,
-                  types: list[Column], values: list[Column]) -> Column:
+def status_sql(value: str, text: str, obj: str, types: list[str], values: list[str]) -> str:
     """First status that applies to a record; see ``STATUSES`` for the order.
 
-    ``types`` are the ``variant_type`` of each feature field and ``values`` their
-    ``number_value``, in the same order.
+    ``types`` are the type names of the feature fields and ``values`` their
+    decoded doubles, in the same order.
     """
-    return (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(NULL_VALUE))
-            .when(~F.is_valid_utf8(text) | obj.isNull(), F.lit(MALFORMED))
-            .when(_any([is_bad(t) for t in types]), F.lit(BAD_TYPE))
-            .when(_any([is_absent(t) for t in types]), F.lit(MISSING_FEATURE))
-            .when(_any([F.isnan(x) | (F.abs(x) == F.lit(float("inf"))) for x in values]),
-                  F.lit(NON_FINITE))
-            .otherwise(F.lit(VALID)))
+    not_finite = [f"(isnan({x}) OR abs({x}) = double('inf'))" for x in values]
+    return (f"CASE WHEN {value} IS NULL OR octet_length({value}) = 0 THEN '{NULL_VALUE}' "
+            f"WHEN NOT is_valid_utf8({text}) OR {obj} IS NULL THEN '{MALFORMED}' "
+            f"WHEN {any_sql([bad_sql(t) for t in types])} THEN '{BAD_TYPE}' "
+            f"WHEN {any_sql([absent_sql(t) for t in types])} THEN '{MISSING_FEATURE}' "
+            f"WHEN {any_sql(not_finite)} THEN '{NON_FINITE}' "
+            f"ELSE '{VALID}' END")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strideflow.functions import json_decode as J
+from strideflow.functions.names import quoted
 
 COORDINATES = ["topic", "partition", "offset"]
 ACCEL_WIRE_FEATURES = [f"acceleration_x{i}" for i in range(1, 13)]
@@ -34,8 +35,8 @@ def device_id(key: Column | None = None) -> Column:
     return (key if key is not None else F.col("key")).cast("string")
 
 
-def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns that are evaluated exactly once per row.
+def computed_once(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add columns, given as SQL expressions, that are evaluated exactly once per row.
 
     The optimizer inlines a projected expression into every filter or projection
     that references it; for a JSON parse referenced by a dozen checks that means a
@@ -43,8 +44,8 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     are emitted through ``inline_outer`` over a one-element array: one output row per
     input row, computed once.
     """
-    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
-    return df.select("*", F.inline_outer(F.array(packed)))
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
+    return df.select("*", F.expr(f"inline_outer(array(named_struct({fields})))"))
 
 
 def decode_payload(df: DataFrame, schema: T.StructType, feature_fields: list[str],
@@ -52,9 +53,9 @@ def decode_payload(df: DataFrame, schema: T.StructType, feature_fields: list[str
                    value_col: str = "value") -> DataFrame:
     """Add the decoded fields of ``value`` and the record's ``status``.
 
-    Adds ``feature_values`` (array of doubles over ``feature_fields``, in order; null where
-    a value is missing or of the wrong type), one column per other declared field
-    (typed as declared, named by ``output_names``) and ``status``.
+    Adds ``feature_values`` (array of doubles over ``feature_fields``, in order; null
+    where a value is missing or of the wrong type), one column per other declared
+    field (typed as declared, named by ``output_names``) and ``status``.
     """
     output_names = output_names or {}
     feature_set = set(feature_fields)
@@ -66,17 +67,18 @@ def decode_payload(df: DataFrame, schema: T.StructType, feature_fields: list[str
     tcol = {n: f"_t{i}" for i, n in enumerate(names)}
     vcol = [f"_v{i}" for i in range(len(feature_fields))]
     text = df.withColumn("_text", J.payload_text(F.col(value_col)))
-    parsed = computed_once(text, {"_arr": J.parse_array(F.col("_text"), names)}).withColumn(
-        "_obj", J.single_object(F.col("_arr"), F.col("_text")))
-    obj = F.col("_obj")
-    typed = computed_once(parsed, {tcol[n]: J.variant_type(obj.getField(n)) for n in names})
-    values = {v: J.number_value(obj.getField(n), F.col(tcol[n])) for v, n in zip(vcol, feature_fields)}
-    values.update({output_names.get(n, n): J.typed_value(obj.getField(n), F.col(tcol[n]), dtype)
+    # The parse, each field's type and each decoded value are computed once per row.
+    parsed = text.select("*", F.inline_outer(F.array(F.struct(
+        J.parse_array(F.col("_text"), names).alias("_arr")))))
+    parsed = parsed.withColumn("_obj", J.single_object(F.col("_arr"), F.col("_text")))
+    typed = computed_once(parsed, {tcol[n]: J.type_sql(J.field_sql("_obj", n)) for n in names})
+    values = {v: J.number_sql(J.field_sql("_obj", n), tcol[n]) for v, n in zip(vcol, feature_fields)}
+    values.update({output_names.get(n, n): J.typed_sql(J.field_sql("_obj", n), tcol[n], dtype)
                    for n, dtype in declared.items() if n not in feature_set})
     valued = computed_once(typed, values)
-    status = J.record_status(F.col(value_col), F.col("_text"), obj,
-                             [F.col(tcol[n]) for n in feature_fields], [F.col(v) for v in vcol])
-    decoded = valued.withColumns({"feature_values": F.array(*[F.col(v) for v in vcol]), "status": status})
+    status = J.status_sql(quoted(value_col), "_text", "_obj", [tcol[n] for n in feature_fields], vcol)
+    decoded = valued.select("*", F.expr(f"array({', '.join(vcol)})").alias("feature_values"),
+                            F.expr(status).alias("status"))
     return decoded.drop("_text", "_arr", "_obj", *tcol.values(), *vcol)
 
 

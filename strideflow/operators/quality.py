@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strideflow.functions.logic import all_of, any_of
+from strideflow.functions.names import quoted
+
 NARROW_FEATURES = [f"ax{i}" for i in range(1, 13)]
 
 
 def _all(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)
+    return all_of(conds)
 
 
 def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds)
+    return any_of(conds)
 
 
 def any_null(features: list[str]) -> Column:
@@ -36,9 +37,18 @@ def usable_window(features: list[str] = NARROW_FEATURES, label: str = "activity"
     return features_present(features) & F.col(label).isin(0, 1)
 
 
+def features_present_sql(features: list[str]) -> str:
+    """SQL: every feature non-null and not NaN, as one expression for any number of columns."""
+    gaps = ", ".join(f"({quoted(c)} IS NULL OR isnan({quoted(c)}))" for c in features)
+    return f"NOT array_contains(array({gaps}), true)"
+
+
 def usable_sample(features: list[str], label: str = "activity") -> Column:
-    """A wide sample the multiclass model can use: features present, label non-null."""
-    return features_present(features) & F.col(label).isNotNull()
+    """A wide sample the multiclass model can use: features present, label non-null.
+
+    Built as SQL text: hundreds of per-column conditions cost one call to the JVM.
+    """
+    return F.expr(features_present_sql(features)) & F.col(label).isNotNull()
 
 
 def window_reason(features: list[str] = NARROW_FEATURES, label: str = "activity") -> Column:
