@@ -33,8 +33,8 @@ def features_present(features: list[str]) -> Column:
 
 
 def usable_window(features: list[str] = NARROW_FEATURES, label: str = "activity") -> Column:
-    """A narrow window the binary model can use: features present, label 0 or 1."""
-    return features_present(features) & F.col(label).isin(0, 1)
+    """A narrow window the binary model can use: features present, label 0 or 1 (never null)."""
+    return F.coalesce(features_present(features) & F.col(label).isin(0, 1), F.lit(False))
 
 
 def features_present_sql(features: list[str]) -> str:
@@ -48,7 +48,7 @@ def usable_sample(features: list[str], label: str = "activity") -> Column:
 
     Built as SQL text: hundreds of per-column conditions cost one call to the JVM.
     """
-    return F.expr(features_present_sql(features)) & F.col(label).isNotNull()
+    return F.coalesce(F.expr(features_present_sql(features)) & F.col(label).isNotNull(), F.lit(False))
 
 
 def window_reason(features: list[str] = NARROW_FEATURES, label: str = "activity") -> Column:

@@ -20,12 +20,12 @@ from strideflow.operators import metrics as M
 from strideflow.operators import model as ML
 from strideflow.operators import quality as Q
 from strideflow.operators.decode import COORDINATES, decode_payload, one_per_record
-from strideflow.plans.streams import StreamRun, new_run, parity
+from strideflow.plans.streams import StreamRun, ddl_schema, new_run, outputs, parity
 from strideflow.sources.manifest import (manifest_names, manifest_types, wide_feature_names,
                                          wide_message_schema)
 from strideflow.sources.tables import feature_manifest, har_test, har_train, wide_feature_columns
 from strideflow.sources.topic import har_topic_path, read_export, stream_export
-from strideflow.streaming.runner import distinct_records, read_output, run_to_table, run_to_tables
+from strideflow.streaming.runner import read_output
 from strideflow.workspace import dataset_tag, fresh_path, path_exists, work_path
 
 LABEL = "activity"
@@ -236,8 +236,8 @@ def quarantine_har_messages(spark: SparkSession, data_dir: str, quarantine_path:
 
 
 def _har_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
-    stream = source if source is not None else stream_export(spark, har_topic_path(data_dir))
-    return decode_har(distinct_records(stream), manifest_names(spark, data_dir))
+    """The wide topic as a stream of raw records (copies are dropped when they land)."""
+    return source if source is not None else stream_export(spark, har_topic_path(data_dir))
 
 
 _DECODED_HAR = [*COORDINATES, "broker_time", "subject", "Activity", "ActivityName", "feature_values", "status"]
@@ -247,9 +247,17 @@ def decode_har_stream(spark: SparkSession, data_dir: str, run: StreamRun | None
     """Every wide record once, decoded: coordinates, broker time, subject, Activity,
     ActivityName, the 561 features in manifest order and the decode status."""
     run = run or new_run(spark, "har_landing")
-    decoded = _har_stream(spark, data_dir).withColumnRenamed("timestamp", "broker_time").select(*_DECODED_HAR)
-    run_to_table(decoded, run.table("decoded"), run.checkpoint)
-    return read_output(spark, run.table("decoded"), decoded.schema)
+    names = manifest_names(spark, data_dir)
+
+    @outputs("decoded")
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        decoded = decode_har(batch, names).withColumnRenamed("timestamp", "broker_time")
+        return {"decoded": decoded.select(*_DECODED_HAR)}
+
+    run.land(_har_stream(spark, data_dir), split)
+    schema = ("topic string, partition int, offset bigint, broker_time timestamp, subject int, Activity int, "
+              "ActivityName string, feature_values array<double>, status string")
+    return read_output(spark, run.table("decoded"), ddl_schema(spark, schema))
 
 
 def _model_rows(decoded: DataFrame, features: list[str]) -> DataFrame:
@@ -269,14 +277,15 @@ def run_har_scoring(spark: SparkSession, data_dir: str, model: PipelineModel,
     """Score the wide stream: valid records to ``scores``, the rest to ``rejected``."""
     run = run or new_run(spark, "har_scoring")
     features = _manifest_ordered_features(spark, data_dir)
-    decoded = _har_stream(spark, data_dir, source)
+    names = manifest_names(spark, data_dir)
 
+    @outputs("scores", "rejected")
     def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"scores": _score_har_rows(model, _model_rows(batch, features)),
-                "rejected": _rejected_har(batch)}
+        decoded = decode_har(batch, names)
+        return {"scores": _score_har_rows(model, _model_rows(decoded, features)),
+                "rejected": _rejected_har(decoded)}
 
-    run_to_tables(decoded, {"scores": run.table("scores"), "rejected": run.table("rejected")},
-                  split, run.checkpoint)
+    run.land(_har_stream(spark, data_dir, source), split)
     return run
 
 
@@ -286,10 +295,9 @@ _HAR_SCORES = "topic string, partition int, offset bigint, Activity int, probabi
 def score_har_stream(spark: SparkSession, data_dir: str, model_path: str | None = None,
                      run: StreamRun | None = None) -> DataFrame:
     """Score each valid wide stream record with the saved six-activity model."""
-    from pyspark.sql.types import _parse_datatype_string
     model = saved_har_model(spark, data_dir, model_path)
     run = run_har_scoring(spark, data_dir, model, run)
-    return read_output(spark, run.table("scores"), _parse_datatype_string(_HAR_SCORES))
+    return read_output(spark, run.table("scores"), ddl_schema(spark, _HAR_SCORES))
 
 
 def har_stream_batch_parity(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -309,3 +317,28 @@ def har_stream_live_accuracy(spark: SparkSession, data_dir: str, model_path: str
                     F.count_if(F.col("prediction") == F.col("Activity").cast("double")).alias("correct")).select(
         "labelled_rows", "correct",
         F.when(F.col("labelled_rows") > 0, F.col("correct") / F.col("labelled_rows")).alias("accuracy"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating what
+# the deterministic jobs above return; the tests compare each job with its statement.
+
+MESSAGE_SCHEMA_SQL = """
+SELECT CAST(position AS INTEGER) AS position, column_name,
+       CASE WHEN column_name IN ('subject', 'Activity') THEN 'int'
+            WHEN column_name = 'ActivityName' THEN 'string' ELSE 'double' END AS data_type
+FROM feature_manifest
+"""
+
+ACTIVITY_NAMES_SQL = """
+SELECT activity, upper(regexp_replace(activity_name, '^\\s+|\\s+$', '', 'g')) AS activity_name, count(*) AS rows
+FROM (SELECT activity, activity_name FROM har_train UNION ALL SELECT activity, activity_name FROM har_test)
+WHERE activity_name IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SUBJECT_OVERLAP_SQL = """
+SELECT subject, count(*) FILTER (WHERE part = 'train') AS train_rows,
+       count(*) FILTER (WHERE part = 'test') AS test_rows
+FROM (SELECT subject, 'train' AS part FROM har_train UNION ALL SELECT subject, 'test' FROM har_test)
+GROUP BY subject
+"""

@@ -10,6 +10,8 @@ arrive, with no watermark dropping them.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -23,7 +25,7 @@ from strideflow.operators.decode import COORDINATES, NARROW_FEATURES, decode_acc
 from strideflow.plans import activity as A
 from strideflow.plans.messages import DECODED_COLUMNS, decode_accel_messages, rejected_accel_records
 from strideflow.sources.topic import accel_topic_path, stream_export
-from strideflow.streaming.runner import distinct_records, read_output, run_to_table, run_to_tables
+from strideflow.streaming.runner import read_output, run_records
 from strideflow.workspace import fresh_path
 
 SCORE_COLUMNS = [*COORDINATES, "activity", "probability", "prediction"]
@@ -44,9 +46,25 @@ class StreamRun:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def keys(self) -> str:
+        return f"{self.root}/landed_keys"
+
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def land(self, stream: DataFrame, split: Callable[[DataFrame], dict[str, DataFrame]],
+             trigger_once: bool = True) -> None:
+        """Run ``stream`` (raw topic records) into this run's tables, each record once;
+        ``split`` names its tables with the ``outputs`` decorator."""
+        run_records(stream, {n: self.table(n) for n in split.outputs}, split, self.checkpoint,
+                    self.keys, trigger_once=trigger_once)
+
+
+def ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
+    """A schema from DDL text such as 'id bigint, name string'."""
+    return spark.createDataFrame([], ddl).schema
+
 
 def new_run(spark: SparkSession, name: str) -> StreamRun:
     return StreamRun(fresh_path(spark, "streams", name))
@@ -54,13 +72,22 @@ def new_run(spark: SparkSession, name: str) -> StreamRun:
 
 def accel_stream(spark: SparkSession, data_dir: str, topic: str | None = None,
                  starts: dict[int, int] | None = None, source: DataFrame | None = None) -> DataFrame:
-    """The narrow topic as a stream, one row per record, from the given offsets.
+    """The narrow topic as a stream of raw records from the given offsets (copies are
+    dropped when the records land).
 
     ``source`` may be any stream with the Kafka source's columns (``stream_kafka``);
     by default the topic export of ``data_dir`` is replayed.
     """
     stream = source if source is not None else stream_export(spark, accel_topic_path(data_dir), topic)
-    return distinct_records(with_starting_offsets(stream, starts))
+    return with_starting_offsets(stream, starts)
+
+
+def outputs(*names: str):
+    """Mark a batch-splitting function with the names of the tables it produces."""
+    def mark(fn):
+        fn.outputs = names
+        return fn
+    return mark
 
 
 # -- landing -----------------------------------------------------------------------------
@@ -70,7 +97,12 @@ def read_accel_topic(spark: SparkSession, data_dir: str, topic: str | None = Non
     """Every record of the narrow topic once, with the source's seven columns unchanged."""
     run = run or new_run(spark, "accel_topic")
     stream = accel_stream(spark, data_dir, topic, starts)
-    run_to_table(stream, run.table("records"), run.checkpoint)
+
+    @outputs("records")
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"records": batch}
+
+    run.land(stream, split)
     return read_output(spark, run.table("records"), stream.schema)
 
 
@@ -78,19 +110,29 @@ def land_accel_stream(spark: SparkSession, data_dir: str, topic: str | None = No
                       starts: dict[int, int] | None = None, run: StreamRun | None = None) -> DataFrame:
     """Every narrow record once as a typed row with its decode status (invalid ones kept)."""
     run = run or new_run(spark, "accel_landing")
-    landed = decode_accel(accel_stream(spark, data_dir, topic, starts)).select(*_landed_columns())
-    run_to_table(landed, run.table("landed"), run.checkpoint)
-    return read_output(spark, run.table("landed"), landed.schema)
+    stream = accel_stream(spark, data_dir, topic, starts)
+
+    @outputs("landed")
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"landed": decode_accel(batch).select(*_landed_columns())}
+
+    run.land(stream, split)
+    return read_output(spark, run.table("landed"), _LANDED_SCHEMA)
 
 
 def accel_stream_features(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Valid narrow records with their assembled feature array, before scoring."""
     run = run or new_run(spark, "accel_features")
-    decoded = decode_accel(accel_stream(spark, data_dir))
-    out = decoded.where(F.col("status") == VALID).select(
-        *COORDINATES, F.array(*[F.col(c) for c in NARROW_FEATURES]).alias("features"), "activity")
-    run_to_table(out, run.table("features"), run.checkpoint)
-    return read_output(spark, run.table("features"), out.schema)
+
+    @outputs("features")
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        decoded = decode_accel(batch).where(F.col("status") == VALID)
+        return {"features": decoded.select(
+            *COORDINATES, F.array(*[F.col(c) for c in NARROW_FEATURES]).alias("features"), "activity")}
+
+    run.land(accel_stream(spark, data_dir), split)
+    schema = "topic string, partition int, offset bigint, features array<double>, activity int"
+    return read_output(spark, run.table("features"), ddl_schema(spark, schema))
 
 
 # -- scoring -----------------------------------------------------------------------------
@@ -101,6 +143,13 @@ _SCORED_SCHEMA = T.StructType([
     T.StructField("probability", T.ArrayType(T.DoubleType())), T.StructField("prediction", T.DoubleType()),
     T.StructField("device_id", T.StringType()), T.StructField("event_time", T.TimestampType()),
     T.StructField("broker_time", T.TimestampType())])
+_LANDED_SCHEMA = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+     T.StructField("offset", T.LongType()), T.StructField("broker_time", T.TimestampType()),
+     T.StructField("device_id", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in NARROW_FEATURES]
+    + [T.StructField("activity", T.IntegerType()), T.StructField("event_time", T.TimestampType()),
+       T.StructField("status", T.StringType())])
 _REJECTED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("broker_time", T.TimestampType()),
@@ -122,13 +171,13 @@ def run_activity_scoring(spark: SparkSession, data_dir: str, model: PipelineMode
                          trigger_once: bool = True) -> StreamRun:
     """Score the narrow stream: valid records to ``scores``, the rest to ``rejected``."""
     run = run or new_run(spark, "accel_scoring")
-    decoded = decode_accel(accel_stream(spark, data_dir, topic, starts, source))
 
+    @outputs("scores", "rejected")
     def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"scores": score_decoded(model, batch), "rejected": rejected_accel_records(batch)}
+        decoded = decode_accel(batch)
+        return {"scores": score_decoded(model, decoded), "rejected": rejected_accel_records(decoded)}
 
-    run_to_tables(decoded, {"scores": run.table("scores"), "rejected": run.table("rejected")},
-                  split, run.checkpoint, trigger_once=trigger_once)
+    run.land(accel_stream(spark, data_dir, topic, starts, source), split, trigger_once)
     return run
 
 
@@ -165,21 +214,27 @@ def halt_stream_on_invalid(spark: SparkSession, data_dir: str, model_path: str |
     the stop, and the error that stopped it."""
     model = A.saved_activity_model(spark, data_dir, model_path)
     run = run or new_run(spark, "accel_strict")
-    decoded = decode_accel(accel_stream(spark, data_dir))
-    bad = F.col("status") != VALID
-    failure = F.raise_error(F.concat(
-        F.lit("invalid record "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
-        F.lit("/"), F.col("offset").cast("string"), F.lit(": "), F.col("status")))
-    # The first feature of an invalid record raises, so the model never sees it.
-    checked = decoded.withColumn(NARROW_FEATURES[0], F.when(bad, failure).otherwise(F.col(NARROW_FEATURES[0])))
-    scored = model.transform(checked).select(
-        *COORDINATES, "activity", vector_to_array("probability").alias("probability"), "prediction")
+
+    @outputs("scores")
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        decoded = decode_accel(batch)
+        bad = F.col("status") != VALID
+        failure = F.raise_error(F.concat(
+            F.lit("invalid record "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
+            F.lit("/"), F.col("offset").cast("string"), F.lit(": "), F.col("status")))
+        # The first feature of an invalid record raises, so the model never sees it.
+        checked = decoded.withColumn(NARROW_FEATURES[0],
+                                     F.when(bad, failure).otherwise(F.col(NARROW_FEATURES[0])))
+        return {"scores": model.transform(checked).select(
+            *COORDINATES, "activity", vector_to_array("probability").alias("probability"), "prediction")}
+
     error = None
     try:
-        run_to_table(scored, run.table("scores"), run.checkpoint)
+        run.land(accel_stream(spark, data_dir), split)
     except Exception as exc:  # the stream stops with the first invalid record
-        error = str(exc).split("\n")[0][:500]
-    written = read_output(spark, run.table("scores"), scored.schema)
+        found = re.search(r"invalid record [^:\s]+: [a-z_]+", str(exc))
+        error = found.group(0) if found else str(exc).split("\n")[0][:500]
+    written = read_output(spark, run.table("scores"), T.StructType(_SCORED_SCHEMA.fields[:6]))
     return written.agg(F.count(F.lit(1)).alias("scored_rows")).select(
         F.lit(error is not None).alias("halted"), "scored_rows", F.lit(error).cast("string").alias("error"))
 

@@ -88,3 +88,66 @@ def read_windows_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     inference pass): UTF-8, header row, empty fields for null, NaN as text and ISO
     timestamps with microseconds and zone, as ``sources.csv.write_csv`` writes them."""
     return csv_source.read_csv(spark, csv_path, WINDOWS_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating what
+# the deterministic jobs above return; the tests compare each job with its statement.
+
+WINDOW_COUNT_SQL = "SELECT count(*) AS rows FROM accel_windows"
+
+FIRST_WINDOWS_SQL = "SELECT * FROM accel_windows ORDER BY window_id LIMIT 3"
+
+_USABLE = ("(" + " AND ".join(f"ax{i} IS NOT NULL AND NOT isnan(ax{i})" for i in range(1, 13))
+           + " AND activity IN (0, 1))")
+_ANY_NULL = "(" + " OR ".join(f"ax{i} IS NULL" for i in range(1, 13)) + ")"
+_ANY_NAN = "(" + " OR ".join(f"coalesce(isnan(ax{i}), false)" for i in range(1, 13)) + ")"
+_ALL_BUT_ID = "device_id, window_start, " + ", ".join(f"ax{i}" for i in range(1, 13)) + ", activity"
+
+WINDOWS_QUALITY_SQL = f"""
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE {_USABLE}) AS usable_rows,
+       count(*) FILTER (WHERE {_USABLE} AND activity = 1) AS moving_rows,
+       count(*) FILTER (WHERE {_USABLE} AND activity = 0) AS still_rows,
+       count(*) FILTER (WHERE {_ANY_NULL}) AS null_feature_rows,
+       count(*) FILTER (WHERE {_ANY_NAN}) AS nan_feature_rows,
+       count(*) FILTER (WHERE activity IS NULL) AS unlabelled_rows,
+       count(*) FILTER (WHERE activity IS NOT NULL AND activity NOT IN (0, 1)) AS bad_label_rows,
+       count(*) FILTER (WHERE device_id IS NULL) AS no_device_rows,
+       (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM accel_windows
+                                              GROUP BY {_ALL_BUT_ID})) AS repeated_rows
+FROM accel_windows
+"""
+
+REJECTED_WINDOWS_SQL = f"""
+SELECT window_id, CASE WHEN activity IS NULL THEN 'missing_label'
+                       WHEN activity NOT IN (0, 1) THEN 'bad_label'
+                       WHEN {_ANY_NULL} THEN 'null_feature'
+                       ELSE 'nan_feature' END AS reason
+FROM accel_windows WHERE NOT coalesce({_USABLE}, false)
+"""
+
+DUPLICATE_WINDOWS_SQL = f"""
+SELECT min(window_id) AS first_window_id, count(*) AS copies, device_id, window_start
+FROM accel_windows GROUP BY {_ALL_BUT_ID} HAVING count(*) >= 2
+"""
+
+WINDOWS_PER_DEVICE_SQL = f"""
+SELECT device_id, count(*) AS windows,
+       count(*) FILTER (WHERE {_USABLE}) AS usable_windows,
+       count(*) FILTER (WHERE {_USABLE} AND activity = 1) AS moving_windows,
+       min(window_start) AS first_start, max(window_start) AS last_start
+FROM accel_windows GROUP BY device_id
+"""
+
+KEYED_SPLIT_SQL = f"""
+SELECT window_id, bucket, CASE WHEN bucket >= 85 THEN 'test' ELSE 'train' END AS part
+FROM (SELECT window_id,
+             CAST(CAST('0x' || substr(md5('100:' || CAST(window_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 AS INTEGER)
+               AS bucket
+      FROM accel_windows WHERE {_USABLE})
+"""
+
+WINDOW_FEATURES_SQL = f"""
+SELECT window_id, [{", ".join(f"ax{i}" for i in range(1, 13))}] AS features, activity
+FROM accel_windows WHERE {_USABLE}
+"""

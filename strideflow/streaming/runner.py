@@ -1,17 +1,24 @@
-"""Run streaming plans into tables with checkpoints.
+"""Run streaming plans into tables with checkpoints, each record once.
 
-A job builds a streaming DataFrame with the same functions as its batch twin and
-hands it to one of these runners:
+A job reads a topic as a stream (Kafka, or an export of it replayed as files) and
+hands the raw records to ``run_records`` with a function that turns one batch of
+distinct records into its output tables (scores and rejected records, say).
 
-* ``run_to_table`` appends to one Parquet table through Spark's file sink, whose
-  commit log makes each micro-batch land exactly once across restarts.
-* ``run_to_tables`` writes several outputs per micro-batch (scores and rejected
-  records, say) through ``foreachBatch``; each batch goes to its own folder with
-  overwrite, so a batch replayed after a failure replaces its earlier attempt.
+Per micro-batch, through ``foreachBatch``:
+
+1. copies of a record (same topic, partition and offset) inside the batch are
+   dropped, and so are records already landed by earlier batches: an anti-join
+   against the run's table of landed coordinates, read only for the partitions
+   and offset range the batch touches (file statistics prune the rest);
+2. every output is written to its own ``batch_id=N`` folder with overwrite, and
+   the batch's coordinates last, so a batch replayed after a failure replaces
+   its earlier attempt and a restart neither loses nor repeats a record.
+
+No watermark is involved, so records arriving in any order are all kept, and no
+state grows in the stream: what was landed is the state.
 
 ``trigger_once=True`` (the default) processes what is available and stops, which
-suits scheduled runs and tests; ``False`` runs continuously with the given
-processing-time trigger until stopped.
+suits scheduled runs and tests; ``False`` runs with a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -19,74 +26,65 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from strideflow.functions.logic import any_of
 from strideflow.operators.decode import COORDINATES
 from strideflow.workspace import path_exists
 
 BATCH_FOLDER = "batch_id"
-
-
-def distinct_records(stream: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Drop copies of a record (same topic, partition and offset) from a stream.
-
-    State is kept per record until the broker-time watermark passes it by ``delay``;
-    copies share their broker time, so a copy arriving within ``delay`` of the
-    newest broker time seen is dropped, and state stays bounded.
-    """
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(COORDINATES)
-
-
-def _start(writer, trigger_once: bool, processing_time: str):
-    if trigger_once:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=processing_time)
-
-
-def run_to_table(stream: DataFrame, path: str, checkpoint: str, trigger_once: bool = True,
-                 processing_time: str = "10 seconds", query_name: str | None = None,
-                 wait: bool = True) -> StreamingQuery:
-    """Append a stream to a Parquet table, exactly once per micro-batch."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", path))
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = _start(writer, trigger_once, processing_time).start()
-    if wait:
-        query.awaitTermination()
-    return query
-
-
-def run_to_tables(stream: DataFrame, outputs: dict[str, str],
-                  split: Callable[[DataFrame], dict[str, DataFrame]], checkpoint: str,
-                  trigger_once: bool = True, processing_time: str = "10 seconds",
-                  query_name: str | None = None, wait: bool = True) -> StreamingQuery:
-    """Write several tables per micro-batch; ``split`` maps a batch to one DataFrame per output.
-
-    The batch is persisted while its outputs are written, so the source is read
-    and decoded once per batch.
-    """
+KEYS = "_landed_keys"
+
+
+def _landed_before(spark: SparkSession, keys_path: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """Coordinates landed by earlier batches, limited to what this batch could repeat."""
+    if not path_exists(spark, keys_path):
+        return None
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    bounds = ranges.collect()  # one row per topic partition in the batch: bounded by the topic's layout
+    if not bounds:
+        return None
+    touched = any_of([(F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                      & F.col("offset").between(r["lo"], r["hi"]) for r in bounds])
+    landed = spark.read.parquet(keys_path)
+    return landed.where((F.col(BATCH_FOLDER) != batch_id) & touched).select(*COORDINATES)
+
+
+def run_records(stream: DataFrame, outputs: dict[str, str],
+                split: Callable[[DataFrame], dict[str, DataFrame]], checkpoint: str, keys_path: str,
+                trigger_once: bool = True, processing_time: str = "10 seconds",
+                query_name: str | None = None, wait: bool = True) -> StreamingQuery:
+    """Land each record of a raw topic stream once; ``split`` maps a batch of distinct
+    raw records to one DataFrame per output table."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(COORDINATES)
+        landed = _landed_before(spark, keys_path, fresh, batch_id)
+        if landed is not None:
+            fresh = fresh.join(landed, COORDINATES, "left_anti")
+        fresh = fresh.persist()
         try:
-            parts = split(batch)
+            parts = split(fresh)
             for name, path in outputs.items():
                 parts[name].write.mode("overwrite").parquet(f"{path}/{BATCH_FOLDER}={batch_id}")
+            fresh.select(*COORDINATES).write.mode("overwrite").parquet(f"{keys_path}/{BATCH_FOLDER}={batch_id}")
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    query = _start(writer, trigger_once, processing_time).start()
+    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=processing_time)
+    query = writer.start()
     if wait:
         query.awaitTermination()
     return query
 
 
 def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by either runner, without the batch folder column."""
+    """A table written by ``run_records``, without the batch folder column."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
