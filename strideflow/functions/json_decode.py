@@ -1,21 +1,30 @@
 """Strict, JVM-side decoding of JSON message payloads.
 
 A payload must be UTF-8 text holding exactly one JSON object, white space around it
-allowed. Every declared field is read as a VARIANT, so the JSON type of each value
-is known exactly: a number in a float field is read straight to double (``0.1``
-stays ``0.1``), while text, booleans, objects and arrays are type errors even when
-they look numeric. The bare ``NaN`` and ``Infinity`` tokens are numbers. Names
-match case-sensitively and unknown keys are ignored.
-
-Wrapping the payload in ``[...]`` and parsing it as an array of one object makes
-the parser itself reject a byte-order mark, trailing text, truncated text and a
-second object, so no hand-written parser or Python UDF is involved; the whole
-decode runs as Spark expressions and the same way on streams.
-
-The per-field expressions are produced as SQL text: a wide message has hundreds
-of fields, and building each expression as a Python ``Column`` costs a round trip
-to the JVM per function call, while one SQL string per projection is parsed by
-the JVM in one go.
+allowed. Names match case-sensitively and unknown keys are ignored. A number in a
+float field is read straight to double (``0.1`` stays ``0.1``), while text,
+booleans, objects and arrays are type errors even when they look numeric; the bare
+``NaN`` and ``Infinity`` tokens are numbers.
+
+Each payload is parsed twice by ``from_json``, both times wrapped in ``[...]`` and
+read as an array of one object, which makes the parser itself reject a byte-order
+mark, trailing text, truncated text and a second object:
+
+* a *typed* parse reads each field as its declared type (double, int, bigint); a
+  value of another JSON type comes back null, the other fields are kept;
+* a *text* parse reads each field as a string: the raw JSON of numbers, objects and
+  arrays, the content of strings, and null only when the field is absent or null.
+
+A field is then a number when the typed value is set, except that the typed parse
+also turns the strings "NaN" and "Infinity" into doubles: those are told apart by
+the text form, which the parser writes quoted only for the bare tokens. So each
+field is classified with null tests and a string comparison, no hand-written
+parser or Python UDF; the decode runs the same on streams.
+
+The per-field expressions are produced as SQL text: a wide message has hundreds of
+fields, and building each expression as a Python ``Column`` costs a round trip to
+the JVM per function call, while one SQL string per projection is parsed by the
+JVM in one go.
 """
 
 from __future__ import annotations
@@ -36,8 +45,8 @@ VALID = "valid"
 STATUSES = (NULL_VALUE, MALFORMED, BAD_TYPE, MISSING_FEATURE, NON_FINITE, VALID)
 
 _JSON_WHITE_SPACE = " \t\n\r"
-_INTEGER_TYPES = "'TINYINT','SMALLINT','INT','BIGINT'"
-_NUMBER_TYPES = _INTEGER_TYPES + ",'FLOAT','DOUBLE'"
+# How the text parse writes the bare non-finite number tokens.
+_QUOTED_SPECIALS = "'\"NaN\"', '\"Infinity\"', '\"-Infinity\"'"
 # Epoch seconds that give a timestamp in years 1..9999.
 _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
@@ -46,70 +55,56 @@ _HAS_ZONE = r"(Z|[+-]\\d{2}:\\d{2})$"
 # Beyond this many terms, any/all are one array_contains (see functions.logic).
 _PLAIN_LIMIT = 32
 
+# Kinds of a field value.
+NUMBER, ABSENT, BAD = 0, 1, 2
+
 
 def payload_text(value: Column) -> Column:
     """The payload bytes as text (validity is checked separately)."""
     return value.cast("string")
 
 
-def parse_array(text: Column, field_names: list[str]) -> Column:
-    """``[text]`` parsed as an array of objects with VARIANT fields, one per name;
-    null when that is not valid JSON."""
-    item = T.StructType([T.StructField(n, T.VariantType()) for n in field_names])
+def _wire_type(data_type: T.DataType) -> T.DataType:
+    """The type a field is parsed as: timestamps arrive as epoch seconds or text."""
+    return T.LongType() if isinstance(data_type, T.TimestampType) else data_type
+
+
+def parse_typed(text: Column, schema: T.StructType) -> Column:
+    """``[text]`` parsed with each field as its declared type; null if not valid JSON."""
+    item = T.StructType([T.StructField(f.name, _wire_type(f.dataType)) for f in schema.fields])
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item))
 
 
-def single_object(parsed: Column, text: Column) -> Column:
-    """The one object of ``parse_array``'s result; null unless ``text`` is exactly one object."""
-    one_object = (F.size(parsed) == 1) & F.btrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{")
-    return F.when(one_object, F.get(parsed, 0))
+def parse_text(text: Column, field_names: list[str]) -> Column:
+    """``[text]`` parsed with every field as a string; null if not valid JSON."""
+    item = T.StructType([T.StructField(n, T.StringType()) for n in field_names])
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item))
 
 
-def parse_object(text: Column, field_names: list[str]) -> Column:
-    """Struct of VARIANT fields, one per name; null unless ``text`` is exactly one object."""
-    return single_object(parse_array(text, field_names), text)
+def one_object(parsed: Column, text: Column) -> Column:
+    """True when ``text`` is exactly one JSON object (``parsed``: either parse of it)."""
+    return F.coalesce((F.size(parsed) == 1)
+                      & F.btrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{"), F.lit(False))
 
 
-# -- SQL text for one field: ``v`` is the field (a VARIANT), ``t`` its type name. -------
+# -- SQL text for one field: ``ty`` its typed value, ``tx`` its text form. -----------
 
 def field_sql(obj: str, name: str) -> str:
     """SQL for one field of a struct column, whatever characters its name holds."""
     return f"{obj}.{quoted(name)}"
 
 
-def type_sql(v: str) -> str:
-    """Type name of a JSON value: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID, ...;
-    null when the field is absent."""
-    return f"schema_of_variant({v})"
-
-
-def _is_number(t: str) -> str:
-    return f"({t} IN ({_NUMBER_TYPES}) OR startswith({t}, 'DECIMAL'))"
-
-
-def absent_sql(t: str) -> str:
-    """Field missing or JSON null."""
-    return f"({t} IS NULL OR {t} = 'VOID')"
-
+def kind_sql(ty: str, tx: str) -> str:
+    """NUMBER, ABSENT (missing or JSON null) or BAD (any other JSON type) for a float field."""
+    finite = f"NOT isnan({ty}) AND abs({ty}) <> double('inf')"
+    return (f"CASE WHEN {tx} IS NULL THEN {ABSENT} "
+            f"WHEN {ty} IS NOT NULL AND ({finite} OR {tx} IN ({_QUOTED_SPECIALS})) THEN {NUMBER} "
+            f"ELSE {BAD} END")
 
-def bad_sql(t: str) -> str:
-    """Field present with a JSON type other than number."""
-    return f"({t} IS NOT NULL AND {t} <> 'VOID' AND NOT {_is_number(t)})"
 
-
-def number_sql(v: str, t: str) -> str:
-    """Any JSON number as double; null for every other type."""
-    return f"CASE WHEN {_is_number(t)} THEN try_variant_get({v}, '$', 'double') END"
-
-
-def integer_sql(v: str, t: str, sql_type: str = "int") -> str:
-    """A JSON integer; null for fractions, text and numbers out of range."""
-    return f"CASE WHEN {t} IN ({_INTEGER_TYPES}) THEN try_variant_get({v}, '$', '{sql_type}') END"
-
-
-def text_sql(v: str, t: str) -> str:
-    """A JSON string; null for every other type."""
-    return f"CASE WHEN {t} = 'STRING' THEN try_variant_get({v}, '$', 'string') END"
+def number_sql(ty: str, kind: str) -> str:
+    """The field's number as double; null unless its kind is NUMBER."""
+    return f"CASE WHEN {kind} = {NUMBER} THEN {ty} END"
 
 
 def iso_timestamp_sql(s: str) -> str:
@@ -119,28 +114,26 @@ def iso_timestamp_sql(s: str) -> str:
     return f"CASE WHEN {s} RLIKE '{_ISO_TIMESTAMP}' THEN try_cast({zoned} AS TIMESTAMP) END"
 
 
-def timestamp_sql(v: str, t: str) -> str:
-    """ISO-8601 text as above, or a JSON integer of epoch seconds; else null."""
-    text = f"try_variant_get({v}, '$', 'string')"
-    secs = f"try_variant_get({v}, '$', 'bigint')"
-    return (f"CASE WHEN {t} = 'STRING' THEN {iso_timestamp_sql(text)} "
-            f"WHEN {t} IN ({_INTEGER_TYPES}) AND {secs} BETWEEN {_MIN_EPOCH_SECONDS} AND {_MAX_EPOCH_SECONDS} "
-            f"THEN timestamp_seconds({secs}) END")
+def timestamp_sql(ty: str, tx: str) -> str:
+    """A JSON integer of epoch seconds, or ISO-8601 text (a JSON string); else null."""
+    return (f"CASE WHEN {ty} BETWEEN {_MIN_EPOCH_SECONDS} AND {_MAX_EPOCH_SECONDS} "
+            f"THEN timestamp_seconds({ty}) "
+            f"WHEN {ty} IS NULL AND {tx} IS NOT NULL THEN {iso_timestamp_sql(tx)} END")
 
 
-def typed_sql(v: str, t: str, data_type: T.DataType) -> str:
-    """Decode one field, of type name ``t``, to its declared type."""
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return number_sql(v, t)
-    if isinstance(data_type, T.IntegerType):
-        return integer_sql(v, t, "int")
-    if isinstance(data_type, T.LongType):
-        return integer_sql(v, t, "bigint")
+def typed_sql(ty: str, tx: str, data_type: T.DataType) -> str:
+    """A non-feature field decoded to its declared type; null when of another JSON type.
+
+    Numbers come from the typed parse (a JSON integer for int fields, any number for
+    doubles); strings from the text parse, when the typed parse did not see a number.
+    """
     if isinstance(data_type, T.TimestampType):
-        return timestamp_sql(v, t)
+        return timestamp_sql(ty, tx)
     if isinstance(data_type, T.StringType):
-        return text_sql(v, t)
-    raise TypeError(f"no JSON decoding for {data_type.simpleString()}")
+        return f"CASE WHEN {tx} IS NOT NULL AND NOT startswith({tx}, '{{') AND NOT startswith({tx}, '[') THEN {ty} END"
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return number_sql(ty, f"({kind_sql(ty, tx)})")
+    return ty
 
 
 def any_sql(terms: list[str]) -> str:
@@ -150,16 +143,22 @@ def any_sql(terms: list[str]) -> str:
     return f"coalesce(array_contains(array({', '.join(terms)}), true), false)"
 
 
-def status_sql(value: str, text: str, obj: str, types: list[str], values: list[str]) -> str:
+def status_sql(value: str, text: str, ok: str, kinds: list[str], values: list[str]) -> str:
     """First status that applies to a record; see ``STATUSES`` for the order.
 
-    ``types`` are the type names of the feature fields and ``values`` their
-    decoded doubles, in the same order.
+    ``ok`` says the payload is one object, ``kinds`` are the feature fields' kinds and
+    ``values`` their decoded doubles, in the same order.
     """
-    not_finite = [f"(isnan({x}) OR abs({x}) = double('inf'))" for x in values]
+    if len(kinds) <= _PLAIN_LIMIT:
+        has_bad = any_sql([f"{k} = {BAD}" for k in kinds])
+        has_absent = any_sql([f"{k} = {ABSENT}" for k in kinds])
+    else:
+        has_bad = f"array_contains(array({', '.join(kinds)}), {BAD})"
+        has_absent = f"array_contains(array({', '.join(kinds)}), {ABSENT})"
+    not_finite = any_sql([f"(isnan({x}) OR abs({x}) = double('inf'))" for x in values])
     return (f"CASE WHEN {value} IS NULL OR octet_length({value}) = 0 THEN '{NULL_VALUE}' "
-            f"WHEN NOT is_valid_utf8({text}) OR {obj} IS NULL THEN '{MALFORMED}' "
-            f"WHEN {any_sql([bad_sql(t) for t in types])} THEN '{BAD_TYPE}' "
-            f"WHEN {any_sql([absent_sql(t) for t in types])} THEN '{MISSING_FEATURE}' "
-            f"WHEN {any_sql(not_finite)} THEN '{NON_FINITE}' "
+            f"WHEN NOT is_valid_utf8({text}) OR NOT {ok} THEN '{MALFORMED}' "
+            f"WHEN {has_bad} THEN '{BAD_TYPE}' "
+            f"WHEN {has_absent} THEN '{MISSING_FEATURE}' "
+            f"WHEN {not_finite} THEN '{NON_FINITE}' "
             f"ELSE '{VALID}' END")

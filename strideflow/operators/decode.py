@@ -64,22 +64,31 @@ def decode_payload(df: DataFrame, schema: T.StructType, feature_fields: list[str
     if missing:
         raise ValueError(f"feature fields not in the schema: {missing[:5]}")
     names = list(declared)
-    tcol = {n: f"_t{i}" for i, n in enumerate(names)}
+    kcol = [f"_k{i}" for i in range(len(feature_fields))]
     vcol = [f"_v{i}" for i in range(len(feature_fields))]
     text = df.withColumn("_text", J.payload_text(F.col(value_col)))
-    # The parse, each field's type and each decoded value are computed once per row.
+    # Both parses, the fields' kinds and the decoded values are computed once per row.
     parsed = text.select("*", F.inline_outer(F.array(F.struct(
-        J.parse_array(F.col("_text"), names).alias("_arr")))))
-    parsed = parsed.withColumn("_obj", J.single_object(F.col("_arr"), F.col("_text")))
-    typed = computed_once(parsed, {tcol[n]: J.type_sql(J.field_sql("_obj", n)) for n in names})
-    values = {v: J.number_sql(J.field_sql("_obj", n), tcol[n]) for v, n in zip(vcol, feature_fields)}
-    values.update({output_names.get(n, n): J.typed_sql(J.field_sql("_obj", n), tcol[n], dtype)
+        J.parse_typed(F.col("_text"), schema).alias("_tya"),
+        J.parse_text(F.col("_text"), names).alias("_txa")))))
+    parsed = parsed.select("*", J.one_object(F.col("_txa"), F.col("_text")).alias("_ok"),
+                           F.get(F.col("_tya"), 0).alias("_ty"), F.get(F.col("_txa"), 0).alias("_tx"))
+
+    def ty(n: str) -> str:
+        return J.field_sql("_ty", n)
+
+    def tx(n: str) -> str:
+        return J.field_sql("_tx", n)
+
+    kinds = computed_once(parsed, {k: J.kind_sql(ty(n), tx(n)) for k, n in zip(kcol, feature_fields)})
+    values = {v: J.number_sql(ty(n), k) for v, k, n in zip(vcol, kcol, feature_fields)}
+    values.update({output_names.get(n, n): J.typed_sql(ty(n), tx(n), dtype)
                    for n, dtype in declared.items() if n not in feature_set})
-    valued = computed_once(typed, values)
-    status = J.status_sql(quoted(value_col), "_text", "_obj", [tcol[n] for n in feature_fields], vcol)
+    valued = computed_once(kinds, values)
+    status = J.status_sql(quoted(value_col), "_text", "_ok", kcol, vcol)
     decoded = valued.select("*", F.expr(f"array({', '.join(vcol)})").alias("feature_values"),
                             F.expr(status).alias("status"))
-    return decoded.drop("_text", "_arr", "_obj", *tcol.values(), *vcol)
+    return decoded.drop("_text", "_tya", "_txa", "_ok", "_ty", "_tx", *kcol, *vcol)
 
 
 def decode_accel(df: DataFrame) -> DataFrame:

@@ -60,7 +60,11 @@ def run_records(stream: DataFrame, outputs: dict[str, str],
     raw records to one DataFrame per output table."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(COORDINATES)
+        # Hash on the coordinates into as many tasks as the cluster has cores: the copy
+        # removal needs exactly this shuffle, and the decode after it then runs on all
+        # cores instead of the few partitions adaptive execution would coalesce to.
+        spread = batch.repartition(spark.sparkContext.defaultParallelism, *COORDINATES)
+        fresh = spread.dropDuplicates(COORDINATES)
         landed = _landed_before(spark, keys_path, fresh, batch_id)
         if landed is not None:
             fresh = fresh.join(landed, COORDINATES, "left_anti")
