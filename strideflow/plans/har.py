@@ -250,11 +250,10 @@ def decode_har_stream(spark: SparkSession, data_dir: str, run: StreamRun | None
     names = manifest_names(spark, data_dir)
 
     @outputs("decoded")
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        decoded = decode_har(batch, names).withColumnRenamed("timestamp", "broker_time")
-        return {"decoded": decoded.select(*_DECODED_HAR)}
+    def split(decoded: DataFrame) -> dict[str, DataFrame]:
+        return {"decoded": decoded.withColumnRenamed("timestamp", "broker_time").select(*_DECODED_HAR)}
 
-    run.land(_har_stream(spark, data_dir), split)
+    run.land(_har_stream(spark, data_dir), split, prepare=lambda batch: decode_har(batch, names))
     schema = ("topic string, partition int, offset bigint, broker_time timestamp, subject int, Activity int, "
               "ActivityName string, feature_values array<double>, status string")
     return read_output(spark, run.table("decoded"), ddl_schema(spark, schema))
@@ -280,12 +279,11 @@ def run_har_scoring(spark: SparkSession, data_dir: str, model: PipelineModel,
     names = manifest_names(spark, data_dir)
 
     @outputs("scores", "rejected")
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        decoded = decode_har(batch, names)
+    def split(decoded: DataFrame) -> dict[str, DataFrame]:
         return {"scores": _score_har_rows(model, _model_rows(decoded, features)),
                 "rejected": _rejected_har(decoded)}
 
-    run.land(_har_stream(spark, data_dir, source), split)
+    run.land(_har_stream(spark, data_dir, source), split, prepare=lambda batch: decode_har(batch, names))
     return run
 
 

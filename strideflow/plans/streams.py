@@ -54,11 +54,12 @@ class StreamRun:
         return f"{self.root}/{name}"
 
     def land(self, stream: DataFrame, split: Callable[[DataFrame], dict[str, DataFrame]],
-             trigger_once: bool = True) -> None:
+             trigger_once: bool = True, prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Run ``stream`` (raw topic records) into this run's tables, each record once;
-        ``split`` names its tables with the ``outputs`` decorator."""
+        ``split`` names its tables with the ``outputs`` decorator, ``prepare`` (the
+        decode) runs once per batch before it."""
         run_records(stream, {n: self.table(n) for n in split.outputs}, split, self.checkpoint,
-                    self.keys, trigger_once=trigger_once)
+                    self.keys, trigger_once=trigger_once, prepare=prepare)
 
 
 def ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
@@ -113,10 +114,10 @@ def land_accel_stream(spark: SparkSession, data_dir: str, topic: str | None = No
     stream = accel_stream(spark, data_dir, topic, starts)
 
     @outputs("landed")
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"landed": decode_accel(batch).select(*_landed_columns())}
+    def split(decoded: DataFrame) -> dict[str, DataFrame]:
+        return {"landed": decoded.select(*_landed_columns())}
 
-    run.land(stream, split)
+    run.land(stream, split, prepare=decode_accel)
     return read_output(spark, run.table("landed"), _LANDED_SCHEMA)
 
 
@@ -125,12 +126,11 @@ def accel_stream_features(spark: SparkSession, data_dir: str, run: StreamRun | N
     run = run or new_run(spark, "accel_features")
 
     @outputs("features")
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        decoded = decode_accel(batch).where(F.col("status") == VALID)
-        return {"features": decoded.select(
+    def split(decoded: DataFrame) -> dict[str, DataFrame]:
+        return {"features": decoded.where(F.col("status") == VALID).select(
             *COORDINATES, F.array(*[F.col(c) for c in NARROW_FEATURES]).alias("features"), "activity")}
 
-    run.land(accel_stream(spark, data_dir), split)
+    run.land(accel_stream(spark, data_dir), split, prepare=decode_accel)
     schema = "topic string, partition int, offset bigint, features array<double>, activity int"
     return read_output(spark, run.table("features"), ddl_schema(spark, schema))
 
@@ -173,11 +173,10 @@ def run_activity_scoring(spark: SparkSession, data_dir: str, model: PipelineMode
     run = run or new_run(spark, "accel_scoring")
 
     @outputs("scores", "rejected")
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        decoded = decode_accel(batch)
+    def split(decoded: DataFrame) -> dict[str, DataFrame]:
         return {"scores": score_decoded(model, decoded), "rejected": rejected_accel_records(decoded)}
 
-    run.land(accel_stream(spark, data_dir, topic, starts, source), split, trigger_once)
+    run.land(accel_stream(spark, data_dir, topic, starts, source), split, trigger_once, prepare=decode_accel)
     return run
 
 
@@ -216,8 +215,7 @@ def halt_stream_on_invalid(spark: SparkSession, data_dir: str, model_path: str |
     run = run or new_run(spark, "accel_strict")
 
     @outputs("scores")
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        decoded = decode_accel(batch)
+    def split(decoded: DataFrame) -> dict[str, DataFrame]:
         bad = F.col("status") != VALID
         failure = F.raise_error(F.concat(
             F.lit("invalid record "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
@@ -230,7 +228,7 @@ def halt_stream_on_invalid(spark: SparkSession, data_dir: str, model_path: str |
 
     error = None
     try:
-        run.land(accel_stream(spark, data_dir), split)
+        run.land(accel_stream(spark, data_dir), split, prepare=decode_accel)
     except Exception as exc:  # the stream stops with the first invalid record
         found = re.search(r"invalid record [^:\s]+: [a-z_]+", str(exc))
         error = found.group(0) if found else str(exc).split("\n")[0][:500]

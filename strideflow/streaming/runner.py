@@ -55,9 +55,14 @@ def _landed_before(spark: SparkSession, keys_path: str, batch: DataFrame, batch_
 def run_records(stream: DataFrame, outputs: dict[str, str],
                 split: Callable[[DataFrame], dict[str, DataFrame]], checkpoint: str, keys_path: str,
                 trigger_once: bool = True, processing_time: str = "10 seconds",
-                query_name: str | None = None, wait: bool = True) -> StreamingQuery:
-    """Land each record of a raw topic stream once; ``split`` maps a batch of distinct
-    raw records to one DataFrame per output table."""
+                query_name: str | None = None, wait: bool = True,
+                prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Land each record of a raw topic stream once.
+
+    ``prepare`` (decoding, say) turns a batch of distinct raw records into the rows
+    all outputs share; it runs once per batch and its result is kept in memory while
+    ``split`` maps it to one DataFrame per output table.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Hash on the coordinates into as many tasks as the cluster has cores: the copy
@@ -68,14 +73,14 @@ def run_records(stream: DataFrame, outputs: dict[str, str],
         landed = _landed_before(spark, keys_path, fresh, batch_id)
         if landed is not None:
             fresh = fresh.join(landed, COORDINATES, "left_anti")
-        fresh = fresh.persist()
+        rows = (prepare(fresh) if prepare else fresh).persist()
         try:
-            parts = split(fresh)
+            parts = split(rows)
             for name, path in outputs.items():
                 parts[name].write.mode("overwrite").parquet(f"{path}/{BATCH_FOLDER}={batch_id}")
-            fresh.select(*COORDINATES).write.mode("overwrite").parquet(f"{keys_path}/{BATCH_FOLDER}={batch_id}")
+            rows.select(*COORDINATES).write.mode("overwrite").parquet(f"{keys_path}/{BATCH_FOLDER}={batch_id}")
         finally:
-            fresh.unpersist()
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:
