@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from strideflow.functions.json_decode import VALID
 from strideflow.operators.decode import COORDINATES, NARROW_FEATURES, decode_accel, with_starting_offsets
+from strideflow.operators import model as ML
 from strideflow.plans import activity as A
 from strideflow.plans.messages import DECODED_COLUMNS, decode_accel_messages, rejected_accel_records
 from strideflow.sources.topic import accel_topic_path, stream_export
@@ -199,9 +200,16 @@ def score_activity_stream(spark: SparkSession, data_dir: str, model_path: str |
 
 def train_and_serve_activity_stream(spark: SparkSession, data_dir: str,
                                     run: StreamRun | None = None) -> DataFrame:
-    """Train the binary forest on the train part, then score the stream with it in the same job."""
+    """Train the binary forest on the train part, then score the stream with it in the same job.
+
+    The feature step is fitted as its own pipeline and shared: it assembles the
+    training windows for the forest, and the same fitted step then assembles each
+    streamed batch before the in-memory forest scores it.
+    """
     train, _ = A.split_windows(spark, data_dir)
-    model = A.fit_activity_model(train)
+    prep = ML.feature_pipeline(NARROW_FEATURES).fit(train)
+    rf = ML.forest(A.LABEL, ML.BINARY_FOREST).fit(prep.transform(train))
+    model = PipelineModel(stages=[*prep.stages, rf])
     run = run_activity_scoring(spark, data_dir, model, run=run)
     return scored_rows(spark, run).select(*SCORE_COLUMNS)
 

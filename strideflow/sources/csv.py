@@ -31,3 +31,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
+
+
+def read_presplit(spark: SparkSession, base_path: str,
+                  files: tuple[str, str, str, str] = ("train_X.csv", "train.csv", "test_X.csv", "test.csv"),
+                  schema: T.StructType | None = None) -> dict[str, DataFrame]:
+    """A dataset kept as labelled and feature-only train/test CSV files under one folder.
+
+    Returns the four tables as ``trainx``, ``train``, ``testx`` and ``test``. Types are
+    inferred once, from the labelled training file, and reused for the test file;
+    the feature-only files take the feature columns of that schema. Nothing is read
+    until a table is used.
+    """
+    base = base_path.rstrip("/")
+    trainx_path, train_path, testx_path, test_path = (f"{base}/{f}" for f in files)
+    labelled = schema or read_csv(spark, train_path).schema
+    train = read_csv(spark, train_path, labelled)
+    test = read_csv(spark, test_path, labelled)
+    header = read_csv(spark, trainx_path).columns if schema is None else None
+    feature_schema = T.StructType([f for f in labelled.fields if header is None or f.name in header])
+    return {"trainx": read_csv(spark, trainx_path, feature_schema), "train": train,
+            "testx": read_csv(spark, testx_path, feature_schema), "test": test}

@@ -98,3 +98,18 @@ def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     return df.select(*schema.fieldNames())
+
+
+def show_stream(stream: DataFrame, trigger_once: bool = True, processing_time: str = "10 seconds",
+                wait: bool = True) -> StreamingQuery:
+    """Print each micro-batch to the driver's console (update mode, cells not cut).
+
+    The console collects every row to the driver: for inspection and small tests
+    only, never for production volumes.
+    """
+    writer = stream.writeStream.format("console").outputMode("update").option("truncate", False)
+    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=processing_time)
+    query = writer.start()
+    if wait:
+        query.awaitTermination()
+    return query
