@@ -24,7 +24,7 @@ from strideflow.plans.streams import StreamRun, ddl_schema, new_run, outputs, pa
 from strideflow.sources.manifest import (manifest_names, manifest_types, wide_feature_names,
                                          wide_message_schema)
 from strideflow.sources.tables import feature_manifest, har_test, har_train, wide_feature_columns
-from strideflow.sources.topic import har_topic_path, read_export, stream_export
+from strideflow.sources.topic import har_topic_path, read_export, spread, stream_export
 from strideflow.streaming.runner import read_output
 from strideflow.workspace import dataset_tag, fresh_path, path_exists, work_path
 
@@ -212,7 +212,7 @@ def decode_har(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _har_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_har(read_export(spark, har_topic_path(data_dir)), manifest_names(spark, data_dir))
+    return decode_har(spread(read_export(spark, har_topic_path(data_dir))), manifest_names(spark, data_dir))
 
 
 def har_decode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from strideflow.functions.floats import via_single_precision
 from strideflow.functions.json_decode import VALID
 from strideflow.operators.decode import (COORDINATES, NARROW_FEATURES, decode_accel,
                                          one_per_record, with_starting_offsets)
-from strideflow.sources.topic import accel_topic_path, read_export
+from strideflow.sources.topic import accel_topic_path, read_export, spread
 from strideflow.workspace import fresh_path
 
 DECODED_COLUMNS = [*COORDINATES, "device_id", *NARROW_FEATURES, "activity", "event_time"]
@@ -22,9 +22,10 @@ DECODED_COLUMNS = [*COORDINATES, "device_id", *NARROW_FEATURES, "activity", "eve
 
 def accel_records(spark: SparkSession, data_dir: str, topic: str | None = None,
                   starts: dict[int, int] | None = None) -> DataFrame:
-    """The narrow topic export decoded (copies not yet dropped)."""
+    """The narrow topic export decoded (copies not yet dropped); the decode is spread
+    over the cluster's cores when the export's files give fewer tasks."""
     raw = with_starting_offsets(read_export(spark, accel_topic_path(data_dir), topic), starts)
-    return decode_accel(raw)
+    return decode_accel(spread(raw))
 
 
 def decode_accel_messages(spark: SparkSession, data_dir: str, topic: str | None = None,
