@@ -23,8 +23,8 @@ from strideflow.operators.decode import COORDINATES, decode_payload, one_per_rec
 from strideflow.plans.streams import StreamRun, ddl_schema, new_run, outputs, parity
 from strideflow.sources.manifest import (manifest_names, manifest_types, wide_feature_names,
                                          wide_message_schema)
-from strideflow.sources.tables import feature_manifest, har_test, har_train, wide_feature_columns
-from strideflow.sources.topic import har_topic_path, read_export, spread, stream_export
+from strideflow.sources.tables import feature_manifest, har_test, har_train, spread, wide_feature_columns
+from strideflow.sources.topic import har_topic_path, read_export, stream_export
 from strideflow.streaming.runner import read_output
 from strideflow.workspace import dataset_tag, fresh_path, path_exists, work_path
 
@@ -212,7 +212,8 @@ def decode_har(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _har_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_har(spread(read_export(spark, har_topic_path(data_dir))), manifest_names(spark, data_dir))
+    raw = spread(read_export(spark, har_topic_path(data_dir)))
+    return decode_har(raw, manifest_names(spark, data_dir))
 
 
 def har_decode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,8 +263,8 @@ def decode_har_stream(spark: SparkSession, data_dir: str, run: StreamRun | None
 def _model_rows(decoded: DataFrame, features: list[str]) -> DataFrame:
     """Valid decoded records with the feature array spread into the model's columns."""
     valid = decoded.where(F.col("status") == VALID)
-    spread = [f"feature_values[{i}] AS {quoted(c)}" for i, c in enumerate(features)]
-    return valid.selectExpr(*COORDINATES, "Activity", *spread)
+    columns = [f"feature_values[{i}] AS {quoted(c)}" for i, c in enumerate(features)]
+    return valid.selectExpr(*COORDINATES, "Activity", *columns)
 
 
 def _score_har_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:

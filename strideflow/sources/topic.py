@@ -13,7 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.sources.tables import table_path
+from strideflow.sources.tables import spread, table_path
 from strideflow.workspace import is_directory
 
 SOURCE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -23,19 +23,6 @@ def _with_topic(df: DataFrame, topic: str | None) -> DataFrame:
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Decoding is CPU-bound and row-local; an export of few large row groups would
-    otherwise decode on a handful of cores. A large input already has a task per
-    file split, and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_export(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
     """A topic export as a batch DataFrame, optionally one topic of it."""
     return _with_topic(spark.read.parquet(path).select(*SOURCE_COLUMNS), topic)
