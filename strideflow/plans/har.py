@@ -341,3 +341,41 @@ SELECT subject, count(*) FILTER (WHERE part = 'train') AS train_rows,
 FROM (SELECT subject, 'train' AS part FROM har_train UNION ALL SELECT subject, 'test' FROM har_test)
 GROUP BY subject
 """
+
+_WIDE_FEATURES = "*COLUMNS(* EXCLUDE (sample_id, subject, activity, activity_name))"
+_WIDE_USABLE = "activity IS NOT NULL AND list_bool_and([x IS NOT NULL AND NOT isnan(x) FOR x IN features])"
+
+SPLIT_SUMMARY_SQL = f"""
+SELECT part, count(*) AS rows, count(*) FILTER (WHERE usable) AS usable_rows, 561 AS num_features,
+       count(DISTINCT activity) FILTER (WHERE usable) AS classes, count(DISTINCT subject) AS subjects
+FROM (SELECT part, subject, activity, coalesce({_WIDE_USABLE}, false) AS usable
+      FROM (SELECT 'train' AS part, subject, activity, [{_WIDE_FEATURES}] AS features FROM har_train
+            UNION ALL
+            SELECT 'test', subject, activity, [{_WIDE_FEATURES}] FROM har_test))
+GROUP BY part
+"""
+
+FEATURE_COLUMNS_SQL = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name
+FROM (SELECT column_name FROM (DESCRIBE har_train)
+      WHERE column_name NOT IN ('sample_id', 'subject', 'activity', 'activity_name'))
+"""
+
+ASSEMBLED_FEATURES_SQL = f"""
+SELECT part, sample_id, features, activity
+FROM (SELECT 'train' AS part, sample_id, [{_WIDE_FEATURES}] AS features, activity FROM har_train
+      UNION ALL
+      SELECT 'test', sample_id, [{_WIDE_FEATURES}], activity FROM har_test)
+WHERE {_WIDE_USABLE}
+"""
+
+DUPLICATE_SAMPLES_SQL = f"""
+SELECT min(sample_id) AS first_sample_id, count(*) AS copies,
+       count(*) FILTER (WHERE part = 'train') AS in_train, count(*) FILTER (WHERE part = 'test') AS in_test
+FROM (SELECT 'train' AS part, sample_id, [{_WIDE_FEATURES}] AS features, subject, activity, activity_name
+      FROM har_train
+      UNION ALL
+      SELECT 'test', sample_id, [{_WIDE_FEATURES}], subject, activity, activity_name FROM har_test)
+GROUP BY features, subject, activity, activity_name
+HAVING count(*) >= 2
+"""

@@ -9,7 +9,11 @@ from tests.conftest import duck, rows_of
 
 @pytest.mark.parametrize("job,sql", [(H.har_message_schema, H.MESSAGE_SCHEMA_SQL),
                                      (H.har_activity_names, H.ACTIVITY_NAMES_SQL),
-                                     (H.har_subject_overlap, H.SUBJECT_OVERLAP_SQL)])
+                                     (H.har_subject_overlap, H.SUBJECT_OVERLAP_SQL),
+                                     (H.har_split_summary, H.SPLIT_SUMMARY_SQL),
+                                     (H.har_feature_columns, H.FEATURE_COLUMNS_SQL),
+                                     (H.assemble_har_features, H.ASSEMBLED_FEATURES_SQL),
+                                     (H.har_duplicate_samples, H.DUPLICATE_SAMPLES_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
