@@ -72,7 +72,14 @@ def feature_pipeline(features: list[str]) -> Pipeline:
     return Pipeline(stages=[assembler(features)])
 
 
+class NoTrainingRows(ValueError):
+    """Raised when no usable row is left to fit a model on."""
+
+
 def fit(pipeline: Pipeline, training: DataFrame) -> PipelineModel:
+    """Fit a pipeline; fails with ``NoTrainingRows`` when ``training`` is empty."""
+    if training.isEmpty():
+        raise NoTrainingRows("no usable training rows: every row has a missing or NaN feature or no label")
     return pipeline.fit(training)
 
 

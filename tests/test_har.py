@@ -69,3 +69,9 @@ def test_model_quality_and_stream_parity(spark, sf1):
     parity = H.har_stream_batch_parity(spark, sf1).collect()[0]
     assert parity["stream_rows"] == parity["batch_rows"] > 0
     assert parity["missing_rows"] == 0 and parity["mismatched_predictions"] == 0
+
+
+def test_no_usable_rows_is_a_clear_error(spark, odd):
+    from strideflow.operators.model import NoTrainingRows
+    with pytest.raises(NoTrainingRows):
+        H.fit_har_model(spark, odd)
