@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strideflow.functions.logic import any_of
 from strideflow.operators.decode import COORDINATES
 from strideflow.workspace import path_exists
 
@@ -39,17 +38,26 @@ KEYS = "_landed_keys"
 
 
 def _landed_before(spark: SparkSession, keys_path: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
-    """Coordinates landed by earlier batches, limited to what this batch could repeat."""
+    """Coordinates landed by earlier batches, limited to what this batch could repeat.
+
+    The landed keys are stored by topic partition, so only the folders of the
+    partitions in the batch are listed; a coarse offset range lets row-group
+    statistics skip older files; the exact range per partition is applied by a join
+    with a table of one row per topic partition in the batch (broadcast: its size is
+    bounded by the topic's partition count).
+    """
     if not path_exists(spark, keys_path):
         return None
     ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    bounds = ranges.collect()  # one row per topic partition in the batch: bounded by the topic's layout
-    if not bounds:
+    bounds = ranges.agg(F.collect_set("partition").alias("parts"), F.min("lo").alias("lo"),
+                        F.max("hi").alias("hi")).collect()[0]
+    if not bounds["parts"]:
         return None
-    touched = any_of([(F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                      & F.col("offset").between(r["lo"], r["hi"]) for r in bounds])
-    landed = spark.read.parquet(keys_path)
-    return landed.where((F.col(BATCH_FOLDER) != batch_id) & touched).select(*COORDINATES)
+    landed = (spark.read.parquet(keys_path)
+              .where((F.col(BATCH_FOLDER) != batch_id) & F.col("partition").isin(*bounds["parts"])
+                     & F.col("offset").between(bounds["lo"], bounds["hi"])))
+    exact = landed.join(F.broadcast(ranges), ["topic", "partition"])
+    return exact.where(F.col("offset").between(F.col("lo"), F.col("hi"))).select(*COORDINATES)
 
 
 def run_records(stream: DataFrame, outputs: dict[str, str],
@@ -78,7 +86,8 @@ def run_records(stream: DataFrame, outputs: dict[str, str],
             parts = split(rows)
             for name, path in outputs.items():
                 parts[name].write.mode("overwrite").parquet(f"{path}/{BATCH_FOLDER}={batch_id}")
-            rows.select(*COORDINATES).write.mode("overwrite").parquet(f"{keys_path}/{BATCH_FOLDER}={batch_id}")
+            (rows.select(*COORDINATES).write.mode("overwrite").partitionBy("partition")
+             .parquet(f"{keys_path}/{BATCH_FOLDER}={batch_id}"))
         finally:
             rows.unpersist()
 

@@ -115,3 +115,30 @@ def test_hourly_counts_keep_late_records(spark, sf001):
     out = S.device_hourly_message_counts(spark, sf001)
     landed = S.land_accel_stream(spark, sf001).where("event_time IS NOT NULL")
     assert out.agg(F.sum("records")).collect()[0][0] == landed.count()
+
+
+def test_copies_in_later_batches_land_once(spark, sf001, tmp_path):
+    # A second export file repeats part of the first one (a re-export) and adds new records.
+    src = tmp_path / "topic"
+    src.mkdir()
+    raw = spark.read.parquet(f"{sf001}/accel_messages.parquet")
+    first = raw.where("partition < 5")
+    second = raw.where("partition >= 3")
+    first.coalesce(1).write.parquet(str(tmp_path / "a"))
+    second.coalesce(1).write.parquet(str(tmp_path / "b"))
+    shutil.copy(next((tmp_path / "a").glob("*.parquet")), src / "a.parquet")
+    from strideflow.sources.topic import stream_export
+    from strideflow.streaming.runner import read_output
+    run = StreamRun(fresh_path(spark, "streams", "copies-test"))
+
+    @S.outputs("records")
+    def split(batch):
+        return {"records": batch}
+
+    stream = stream_export(spark, str(src))
+    run.land(stream, split)
+    shutil.copy(next((tmp_path / "b").glob("*.parquet")), src / "b.parquet")
+    run.land(stream_export(spark, str(src)), split)
+    out = read_output(spark, run.table("records"), stream.schema)
+    assert out.count() == raw.select(*COORDS).distinct().count()
+    assert out.select(*COORDS).distinct().count() == out.count()
