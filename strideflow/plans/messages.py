@@ -67,10 +67,11 @@ def quarantine_accel_messages(spark: SparkSession, data_dir: str,
 def extract_accel_fields_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid narrow records with features by the single-precision wire route."""
     valid = accel_records(spark, data_dir).where(F.col("status") == VALID)
-    # The rounding runs after the shuffle that drops copies, in its own code stage.
-    rows = one_per_record(valid.select(*COORDINATES, *NARROW_FEATURES, "activity"))
-    return rows.select(*COORDINATES, *[via_single_precision(F.col(c)).alias(c) for c in NARROW_FEATURES],
-                       "activity")
+    # Copies of a record carry the same values, so the rounding runs before the
+    # shuffle that drops them, on all the tasks of the decode.
+    legacy = valid.select(*COORDINATES, *[via_single_precision(F.col(c)).alias(c) for c in NARROW_FEATURES],
+                          "activity")
+    return one_per_record(legacy)
 
 
 def redelivered_accel_messages(spark: SparkSession, data_dir: str) -> DataFrame:

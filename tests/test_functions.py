@@ -55,3 +55,13 @@ def test_wide_logic_matches_python(spark):
     for r, g in zip(rows, got):
         assert bool(g["o"]) == any(v for v in r if v is not None)
         assert bool(g["a"]) is False  # the null first column never makes all true
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(st.integers(min_value=-999999, max_value=999999), min_size=200, max_size=200),
+       st.lists(st.integers(min_value=-8, max_value=8), min_size=200, max_size=200))
+def test_single_precision_short_decimals(spark, mantissas, exponents):
+    values = [float(f"{m}e{e}") for m, e in zip(mantissas, exponents)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(via_single_precision(F.col("x"))).collect()]
+    assert got == [shortest_float32(v) for v in values]
