@@ -40,3 +40,11 @@ def test_console_sink_runs(spark, sf001):
     s = stream_export(spark, f"{sf001}/accel_messages.parquet").select("topic", "partition", "offset")
     q = show_stream(s.where("offset < 0"))
     assert q.lastProgress is not None or q.recentProgress is not None
+
+
+def test_kafka_starting_offsets():
+    import json
+
+    from strideflow.sources.topic import kafka_offsets
+    assert kafka_offsets("motion-accel", None) == "earliest"
+    assert json.loads(kafka_offsets("motion-accel", {1: 40, 0: 7})) == {"motion-accel": {"0": 7, "1": 40}}
