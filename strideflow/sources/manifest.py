@@ -27,14 +27,21 @@ def manifest_types(manifest: DataFrame) -> DataFrame:
                            field_type(F.col("column_name")).alias("data_type"))
 
 
+_NAMES: dict[tuple[str, str], list[str]] = {}
+
+
 def manifest_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The manifest's names in position order.
 
     The manifest is a fixed-size column list (one row per field of a wide message),
-    not data that grows, so it is read to the driver to build a schema.
+    not data that grows, so it is read to the driver to build a schema, once per
+    application and data folder.
     """
-    rows = feature_manifest(spark, data_dir).orderBy("position").select("column_name").collect()
-    return [r[0] for r in rows]
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _NAMES:
+        rows = feature_manifest(spark, data_dir).orderBy("position").select("column_name").collect()
+        _NAMES[key] = [r[0] for r in rows]
+    return list(_NAMES[key])
 
 
 def wide_message_schema(names: list[str]) -> T.StructType:
