@@ -75,3 +75,47 @@ def test_no_usable_rows_is_a_clear_error(spark, odd):
     from strideflow.operators.model import NoTrainingRows
     with pytest.raises(NoTrainingRows):
         H.fit_har_model(spark, odd)
+
+
+def _wide_status(value, features):
+    import json
+    import math
+    if value is None or len(value) == 0:
+        return "null_value"
+    try:
+        text = value.decode("utf-8").strip(" \t\n\r")
+        obj = json.loads(text) if text.startswith("{") else None
+    except (UnicodeDecodeError, ValueError):
+        obj = None
+    if not isinstance(obj, dict):
+        return "malformed"
+    fields = [obj.get(n) for n in features]
+
+    def number(v):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+    if any(v is not None and not number(v) for v in fields):
+        return "bad_type"
+    if any(v is None for v in fields):
+        return "missing_feature"
+    if any(math.isnan(float(v)) or math.isinf(float(v)) for v in fields):
+        return "non_finite"
+    return "valid"
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_wide_outcomes_match_python(spark, data_root, folder):
+    import pyarrow.parquet as pq
+    data_dir = f"{data_root}/{folder}"
+    names = [r["column_name"] for r in sorted(pq.read_table(f"{data_dir}/feature_manifest.parquet").to_pylist(),
+                                              key=lambda r: r["position"])]
+    features = [n for n in names if n not in ("subject", "Activity", "ActivityName")]
+    records = {}
+    for r in pq.read_table(f"{data_dir}/har_messages.parquet").to_pylist():
+        records.setdefault((r["topic"], r["partition"], r["offset"]), r)
+    want = {}
+    for rec in records.values():
+        s = _wide_status(rec["value"], features)
+        want[s] = want.get(s, 0) + 1
+    got = {r["status"]: r["records"] for r in H.har_decode_outcomes(spark, data_dir).collect()}
+    assert got == want
