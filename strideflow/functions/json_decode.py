@@ -55,10 +55,6 @@ _HAS_ZONE = r"(Z|[+-]\\d{2}:\\d{2})$"
 # Beyond this many terms, any/all are one array_contains (see functions.logic).
 _PLAIN_LIMIT = 32
 
-# Kinds of a field value.
-NUMBER, ABSENT, BAD = 0, 1, 2
-
-
 def payload_text(value: Column) -> Column:
     """The payload bytes as text (validity is checked separately)."""
     return value.cast("string")
@@ -94,17 +90,15 @@ def field_sql(obj: str, name: str) -> str:
     return f"{obj}.{quoted(name)}"
 
 
-def kind_sql(ty: str, tx: str) -> str:
-    """NUMBER, ABSENT (missing or JSON null) or BAD (any other JSON type) for a float field."""
-    finite = f"NOT isnan({ty}) AND abs({ty}) <> double('inf')"
-    return (f"CASE WHEN {tx} IS NULL THEN {ABSENT} "
-            f"WHEN {ty} IS NOT NULL AND ({finite} OR {tx} IN ({_QUOTED_SPECIALS})) THEN {NUMBER} "
-            f"ELSE {BAD} END")
-
+def number_sql(ty: str, tx: str) -> str:
+    """The field's JSON number as double; null when absent or of another JSON type.
 
-def number_sql(ty: str, kind: str) -> str:
-    """The field's number as double; null unless its kind is NUMBER."""
-    return f"CASE WHEN {kind} = {NUMBER} THEN {ty} END"
+    The typed value counts unless it is a non-finite double that the text parse
+    shows was a string ("NaN" as text rather than the bare NaN token).
+    """
+    finite = f"NOT isnan({ty}) AND abs({ty}) <> double('inf')"
+    return (f"CASE WHEN {tx} IS NOT NULL AND {ty} IS NOT NULL "
+            f"AND ({finite} OR {tx} IN ({_QUOTED_SPECIALS})) THEN {ty} END")
 
 
 def iso_timestamp_sql(s: str) -> str:
@@ -132,7 +126,7 @@ def typed_sql(ty: str, tx: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
         return f"CASE WHEN {tx} IS NOT NULL AND NOT startswith({tx}, '{{') AND NOT startswith({tx}, '[') THEN {ty} END"
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return number_sql(ty, f"({kind_sql(ty, tx)})")
+        return number_sql(ty, tx)
     return ty
 
 
@@ -143,22 +137,19 @@ def any_sql(terms: list[str]) -> str:
     return f"coalesce(array_contains(array({', '.join(terms)}), true), false)"
 
 
-def status_sql(value: str, text: str, ok: str, kinds: list[str], values: list[str]) -> str:
+def status_sql(value: str, text: str, ok: str, texts: list[str], values: list[str]) -> str:
     """First status that applies to a record; see ``STATUSES`` for the order.
 
-    ``ok`` says the payload is one object, ``kinds`` are the feature fields' kinds and
-    ``values`` their decoded doubles, in the same order.
+    ``ok`` says the payload is one object; ``texts`` are the feature fields' text
+    forms (null when absent or JSON null) and ``values`` their decoded numbers, in
+    the same order: a field with text but no number holds another JSON type.
     """
-    if len(kinds) <= _PLAIN_LIMIT:
-        has_bad = any_sql([f"{k} = {BAD}" for k in kinds])
-        has_absent = any_sql([f"{k} = {ABSENT}" for k in kinds])
-    else:
-        has_bad = f"array_contains(array({', '.join(kinds)}), {BAD})"
-        has_absent = f"array_contains(array({', '.join(kinds)}), {ABSENT})"
-    not_finite = any_sql([f"(isnan({x}) OR abs({x}) = double('inf'))" for x in values])
+    bad = [f"({t} IS NOT NULL AND {v} IS NULL)" for t, v in zip(texts, values)]
+    absent = [f"{t} IS NULL" for t in texts]
+    not_finite = [f"(isnan({v}) OR abs({v}) = double('inf'))" for v in values]
     return (f"CASE WHEN {value} IS NULL OR octet_length({value}) = 0 THEN '{NULL_VALUE}' "
             f"WHEN NOT is_valid_utf8({text}) OR NOT {ok} THEN '{MALFORMED}' "
-            f"WHEN {has_bad} THEN '{BAD_TYPE}' "
-            f"WHEN {has_absent} THEN '{MISSING_FEATURE}' "
-            f"WHEN {not_finite} THEN '{NON_FINITE}' "
+            f"WHEN {any_sql(bad)} THEN '{BAD_TYPE}' "
+            f"WHEN {any_sql(absent)} THEN '{MISSING_FEATURE}' "
+            f"WHEN {any_sql(not_finite)} THEN '{NON_FINITE}' "
             f"ELSE '{VALID}' END")

@@ -64,10 +64,9 @@ def decode_payload(df: DataFrame, schema: T.StructType, feature_fields: list[str
     if missing:
         raise ValueError(f"feature fields not in the schema: {missing[:5]}")
     names = list(declared)
-    kcol = [f"_k{i}" for i in range(len(feature_fields))]
     vcol = [f"_v{i}" for i in range(len(feature_fields))]
     text = df.withColumn("_text", J.payload_text(F.col(value_col)))
-    # Both parses, the fields' kinds and the decoded values are computed once per row.
+    # Both parses and the decoded values are computed once per row.
     parsed = text.select("*", F.inline_outer(F.array(F.struct(
         J.parse_typed(F.col("_text"), schema).alias("_tya"),
         J.parse_text(F.col("_text"), names).alias("_txa")))))
@@ -80,15 +79,14 @@ def decode_payload(df: DataFrame, schema: T.StructType, feature_fields: list[str
     def tx(n: str) -> str:
         return J.field_sql("_tx", n)
 
-    kinds = computed_once(parsed, {k: J.kind_sql(ty(n), tx(n)) for k, n in zip(kcol, feature_fields)})
-    values = {v: J.number_sql(ty(n), k) for v, k, n in zip(vcol, kcol, feature_fields)}
+    values = {v: J.number_sql(ty(n), tx(n)) for v, n in zip(vcol, feature_fields)}
     values.update({output_names.get(n, n): J.typed_sql(ty(n), tx(n), dtype)
                    for n, dtype in declared.items() if n not in feature_set})
-    valued = computed_once(kinds, values)
-    status = J.status_sql(quoted(value_col), "_text", "_ok", kcol, vcol)
+    valued = computed_once(parsed, values)
+    status = J.status_sql(quoted(value_col), "_text", "_ok", [tx(n) for n in feature_fields], vcol)
     decoded = valued.select("*", F.expr(f"array({', '.join(vcol)})").alias("feature_values"),
                             F.expr(status).alias("status"))
-    return decoded.drop("_text", "_tya", "_txa", "_ok", "_ty", "_tx", *kcol, *vcol)
+    return decoded.drop("_text", "_tya", "_txa", "_ok", "_ty", "_tx", *vcol)
 
 
 def decode_accel(df: DataFrame) -> DataFrame:

@@ -142,3 +142,24 @@ def test_copies_in_later_batches_land_once(spark, sf001, tmp_path):
     out = read_output(spark, run.table("records"), stream.schema)
     assert out.count() == raw.select(*COORDS).distinct().count()
     assert out.select(*COORDS).distinct().count() == out.count()
+
+
+def test_continuous_trigger_runs_until_stopped(spark, sf001):
+    from strideflow.sources.topic import stream_export
+    from strideflow.streaming.runner import read_output, run_records
+    run = StreamRun(fresh_path(spark, "streams", "continuous-test"))
+
+    def split(batch):
+        return {"records": batch}
+
+    stream = stream_export(spark, f"{sf001}/accel_messages.parquet")
+    query = run_records(stream, {"records": run.table("records")}, split, run.checkpoint, run.keys,
+                        trigger_once=False, processing_time="1 second", wait=False)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    out = read_output(spark, run.table("records"), stream.schema)
+    raw = spark.read.parquet(f"{sf001}/accel_messages.parquet")
+    assert out.count() == raw.select(*COORDS).distinct().count()
