@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strideflow.functions.logic import all_of, any_of
 from strideflow.functions.names import quoted
@@ -82,8 +83,8 @@ def windows_quality(df: DataFrame, id_col: str = "window_id") -> DataFrame:
         _count_if(act.isNull()).alias("unlabelled_rows"),
         _count_if(act.isNotNull() & ~act.isin(0, 1)).alias("bad_label_rows"),
         _count_if(F.col("device_id").isNull()).alias("no_device_rows"))
-    repeated = (df.groupBy(*[c for c in df.columns if c != id_col]).count()
-                .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("repeated_rows")))
+    repeated = (repeated_groups(df, id_col)
+                .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated_rows")))
     return profile.crossJoin(repeated)
 
 
@@ -93,17 +94,44 @@ def rejected_windows(df: DataFrame, id_col: str = "window_id") -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def repeated_groups(df: DataFrame, id_col: str, extra: dict[str, Column] | None = None) -> DataFrame:
+def _hash_key(df: DataFrame, keys: list[str]) -> Column:
+    """64-bit hash of the key columns; NaN and -0.0 are made canonical first, so rows
+    that grouping treats as equal hash alike."""
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+
+    def canonical(c: str) -> Column:
+        col = F.col(quoted(c))
+        if c in floating:
+            return F.when(F.isnan(col), F.lit(float("nan"))).otherwise(col + F.lit(0.0))
+        return col
+
+    return F.xxhash64(*[canonical(c) for c in keys])
+
+
+def repeated_groups(df: DataFrame, id_col: str | list[str], extra: dict[str, Column] | None = None,
+                    broadcast_rows: int = 2_000_000) -> DataFrame:
     """Groups of rows equal in every column but ``id_col`` (null = null, NaN = NaN).
 
-    Returns the group's columns plus ``first_id`` and ``copies`` for groups of two or
-    more. Grouping hashes the whole row, so even a device with a third of all rows
-    spreads over many reducers; partial aggregation runs before the shuffle.
+    Returns the group's columns plus ``first_id`` (smallest id), ``copies`` and the
+    ``extra`` aggregates, for groups of two or more.
+
+    Two passes keep the shuffle small: first only (row hash, count) pairs move,
+    pre-aggregated per task, to find hashes seen twice or more; then only rows with
+    such a hash are grouped exactly, so hash collisions cannot merge distinct rows.
+    The repeated hashes are broadcast when there are at most ``broadcast_rows`` of
+    them (counted first), and joined by shuffle otherwise.
     """
-    keys = [c for c in df.columns if c != id_col]
-    aggs = [F.min(id_col).alias("first_id"), F.count(F.lit(1)).alias("copies")]
+    ids = [id_col] if isinstance(id_col, str) else list(id_col)
+    keys = [c for c in df.columns if c not in ids]
+    hashed = df.withColumn("_row_hash", _hash_key(df, keys))
+    repeated = (hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_row_hash"))
+    side = F.broadcast(repeated) if repeated.count() <= broadcast_rows else repeated
+    candidates = hashed.join(side, "_row_hash", "left_semi").drop("_row_hash")
+    aggs = [F.min(ids[0]).alias("first_id"), F.count(F.lit(1)).alias("copies")]
     aggs += [v.alias(k) for k, v in (extra or {}).items()]
-    return df.groupBy(*keys).agg(*aggs).where(F.col("copies") >= 2)
+    return (candidates.groupBy(*[F.col(quoted(c)) for c in keys]).agg(*aggs)
+            .where(F.col("copies") >= 2))
 
 
 def per_device(df: DataFrame) -> DataFrame:

@@ -128,12 +128,9 @@ def har_subject_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def har_duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples stored more than once under different ids, within or across the tables."""
     both = _both_tables(spark, data_dir)
-    keys = [c for c in both.columns if c not in ("sample_id", "part")]
-    groups = both.groupBy(*[F.col(quoted(c)) for c in keys]).agg(
-        F.min("sample_id").alias("first_sample_id"), F.count(F.lit(1)).alias("copies"),
-        F.count_if(F.col("part") == TRAIN).alias("in_train"),
-        F.count_if(F.col("part") == TEST).alias("in_test"))
-    return groups.where(F.col("copies") >= 2).select("first_sample_id", "copies", "in_train", "in_test")
+    groups = Q.repeated_groups(both, ["sample_id", "part"], {
+        "in_train": F.count_if(F.col("part") == TRAIN), "in_test": F.count_if(F.col("part") == TEST)})
+    return groups.select(F.col("first_id").alias("first_sample_id"), "copies", "in_train", "in_test")
 
 
 # -- model -------------------------------------------------------------------------------
