@@ -108,8 +108,7 @@ def _hash_key(df: DataFrame, keys: list[str]) -> Column:
     return F.xxhash64(*[canonical(c) for c in keys])
 
 
-def repeated_groups(df: DataFrame, id_col: str | list[str], extra: dict[str, Column] | None = None,
-                    broadcast_rows: int = 2_000_000) -> DataFrame:
+def repeated_groups(df: DataFrame, id_col: str | list[str], extra: dict[str, Column] | None = None) -> DataFrame:
     """Groups of rows equal in every column but ``id_col`` (null = null, NaN = NaN).
 
     Returns the group's columns plus ``first_id`` (smallest id), ``copies`` and the
@@ -118,16 +117,15 @@ def repeated_groups(df: DataFrame, id_col: str | list[str], extra: dict[str, Col
     Two passes keep the shuffle small: first only (row hash, count) pairs move,
     pre-aggregated per task, to find hashes seen twice or more; then only rows with
     such a hash are grouped exactly, so hash collisions cannot merge distinct rows.
-    The repeated hashes are broadcast when there are at most ``broadcast_rows`` of
-    them (counted first), and joined by shuffle otherwise.
+    The semi-join against the repeated hashes is planned by adaptive execution once
+    their size is known: broadcast when small, joined by shuffle otherwise.
     """
     ids = [id_col] if isinstance(id_col, str) else list(id_col)
     keys = [c for c in df.columns if c not in ids]
     hashed = df.withColumn("_row_hash", _hash_key(df, keys))
     repeated = (hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= 2).select("_row_hash"))
-    side = F.broadcast(repeated) if repeated.count() <= broadcast_rows else repeated
-    candidates = hashed.join(side, "_row_hash", "left_semi").drop("_row_hash")
+    candidates = hashed.join(repeated, "_row_hash", "left_semi").drop("_row_hash")
     aggs = [F.min(ids[0]).alias("first_id"), F.count(F.lit(1)).alias("copies")]
     aggs += [v.alias(k) for k, v in (extra or {}).items()]
     return (candidates.groupBy(*[F.col(quoted(c)) for c in keys]).agg(*aggs)
