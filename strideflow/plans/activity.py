@@ -20,6 +20,19 @@ from strideflow.operators.split import TEST, TRAIN, with_keyed_part
 from strideflow.sources.tables import NARROW_FEATURES, windows
 from strideflow.workspace import dataset_tag, fresh_path, path_exists, work_path
 
+# The jobs of this module, each a function of (spark, data_dir).
+__all__ = [
+    "train_activity_model",
+    "evaluate_saved_activity_model",
+    "score_windows_batch",
+    "score_all_windows",
+    "prediction_preview",
+    "activity_confusion_counts",
+    "holdout_roc_auc",
+    "model_roundtrip_parity",
+    "model_parameters_report",
+]
+
 LABEL = "activity"
 
 

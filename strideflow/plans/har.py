@@ -28,6 +28,28 @@ from strideflow.sources.topic import har_topic_path, read_export, stream_export
 from strideflow.streaming.runner import read_output
 from strideflow.workspace import dataset_tag, fresh_path, path_exists, work_path
 
+# The jobs of this module, each a function of (spark, data_dir).
+__all__ = [
+    "har_message_schema",
+    "har_feature_columns",
+    "har_split_summary",
+    "assemble_har_features",
+    "har_feature_profile",
+    "har_activity_names",
+    "har_subject_overlap",
+    "har_duplicate_samples",
+    "train_har_model",
+    "score_har_test",
+    "evaluate_saved_har_model",
+    "har_confusion_counts",
+    "har_decode_outcomes",
+    "quarantine_har_messages",
+    "decode_har_stream",
+    "score_har_stream",
+    "har_stream_batch_parity",
+    "har_stream_live_accuracy",
+]
+
 LABEL = "activity"
 TRAIN, TEST = "train", "test"
 

@@ -17,6 +17,19 @@ from strideflow.operators.decode import (COORDINATES, NARROW_FEATURES, decode_ac
 from strideflow.sources.topic import accel_topic_path, read_export, spread
 from strideflow.workspace import fresh_path
 
+# The jobs of this module, each a function of (spark, data_dir).
+__all__ = [
+    "decode_accel_messages",
+    "decode_accel_from_offsets",
+    "accel_decode_outcomes",
+    "quarantine_accel_messages",
+    "extract_accel_fields_legacy",
+    "redelivered_accel_messages",
+    "late_message_report",
+    "message_latency_quantiles",
+    "distinct_devices_per_day",
+]
+
 DECODED_COLUMNS = [*COORDINATES, "device_id", *NARROW_FEATURES, "activity", "event_time"]
 
 

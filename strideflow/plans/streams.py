@@ -29,6 +29,22 @@ from strideflow.sources.topic import accel_topic_path, stream_export
 from strideflow.streaming.runner import read_output, run_records
 from strideflow.workspace import fresh_path
 
+# The jobs of this module, each a function of (spark, data_dir).
+__all__ = [
+    "read_accel_topic",
+    "land_accel_stream",
+    "accel_stream_features",
+    "score_activity_stream",
+    "train_and_serve_activity_stream",
+    "halt_stream_on_invalid",
+    "stream_batch_parity",
+    "stream_live_accuracy",
+    "stream_confusion_counts",
+    "stream_prediction_share_by_device",
+    "stream_invalid_rate_by_device",
+    "device_hourly_message_counts",
+]
+
 SCORE_COLUMNS = [*COORDINATES, "activity", "probability", "prediction"]
 
 

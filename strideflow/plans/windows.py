@@ -11,6 +11,21 @@ from strideflow.sources import csv as csv_source
 from strideflow.sources.tables import NARROW_FEATURES, WINDOWS_SCHEMA, windows
 from strideflow.workspace import fresh_path
 
+# The jobs of this module, each a function of (spark, data_dir).
+__all__ = [
+    "count_windows",
+    "preview_windows",
+    "read_windows_csv",
+    "windows_quality_report",
+    "validate_training_windows",
+    "duplicate_windows",
+    "windows_per_device",
+    "keyed_split_windows",
+    "random_split_windows",
+    "assemble_window_features",
+    "window_feature_quantiles",
+]
+
 
 def count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the narrow table, invalid and repeated windows included."""
