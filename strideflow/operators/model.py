@@ -135,8 +135,3 @@ def forest_params(model: PipelineModel) -> list[tuple[int, str, str, str]]:
             rows += [(i, "forest", "numFeatures", text(stage.numFeatures)),
                      (i, "forest", "numClasses", text(stage.numClasses))]
     return rows
-
-
-def with_features_array(df: DataFrame, features: list[str], name: str = "features") -> DataFrame:
-    """Features as an ordered array<double> column (the output form of a vector)."""
-    return df.withColumn(name, F.array(*[F.col(quoted(c)).cast("double") for c in features]))
