@@ -34,29 +34,34 @@ DECODED_COLUMNS = [*COORDINATES, "device_id", *NARROW_FEATURES, "activity", "eve
 
 
 def accel_records(spark: SparkSession, data_dir: str, topic: str | None = None,
-                  starts: dict[int, int] | None = None) -> DataFrame:
-    """The narrow topic export decoded (copies not yet dropped); the decode is spread
-    over the cluster's cores when the export's files give fewer tasks."""
-    raw = with_starting_offsets(read_export(spark, accel_topic_path(data_dir), topic), starts)
-    return decode_accel(spread(raw))
+                  starts: dict[int, int] | None = None, source: DataFrame | None = None) -> DataFrame:
+    """The narrow topic decoded (copies not yet dropped); the decode is spread over
+    the cluster's cores when the input's files give fewer tasks.
+
+    ``source`` may be any batch DataFrame with the Kafka source's columns (for
+    example ``sources.topic.read_kafka``); by default the export in ``data_dir``.
+    """
+    raw = source if source is not None else read_export(spark, accel_topic_path(data_dir), topic)
+    return decode_accel(spread(with_starting_offsets(raw, starts)))
 
 
 def decode_accel_messages(spark: SparkSession, data_dir: str, topic: str | None = None,
-                          starts: dict[int, int] | None = None) -> DataFrame:
+                          starts: dict[int, int] | None = None, source: DataFrame | None = None) -> DataFrame:
     """Valid narrow records as typed model rows, one per record."""
-    rec = accel_records(spark, data_dir, topic, starts)
+    rec = accel_records(spark, data_dir, topic, starts, source)
     return one_per_record(rec.where(F.col("status") == VALID).select(*DECODED_COLUMNS))
 
 
 def decode_accel_from_offsets(spark: SparkSession, data_dir: str,
-                              starts: dict[int, int] | None = None, topic: str | None = None) -> DataFrame:
+                              starts: dict[int, int] | None = None, topic: str | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """Valid narrow records from given starting offsets per partition (a replay)."""
-    return decode_accel_messages(spark, data_dir, topic, starts)
+    return decode_accel_messages(spark, data_dir, topic, starts, source)
 
 
-def accel_decode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def accel_decode_outcomes(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
     """Distinct records per decode outcome."""
-    rec = accel_records(spark, data_dir).select(*COORDINATES, "status")
+    rec = accel_records(spark, data_dir, source=source).select(*COORDINATES, "status")
     return one_per_record(rec).groupBy("status").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -68,10 +73,10 @@ def rejected_accel_records(df: DataFrame) -> DataFrame:
         F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"))
 
 
-def quarantine_accel_messages(spark: SparkSession, data_dir: str,
-                              quarantine_path: str | None = None) -> DataFrame:
+def quarantine_accel_messages(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """Every narrow record that cannot be scored, with its reason, in its own table."""
-    rejected = one_per_record(rejected_accel_records(accel_records(spark, data_dir)))
+    rejected = one_per_record(rejected_accel_records(accel_records(spark, data_dir, source=source)))
     path = quarantine_path or fresh_path(spark, "tables", "accel_quarantine")
     rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -67,6 +67,21 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load().select(*SOURCE_COLUMNS)
 
 
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
+               starts: dict[int, int] | None = None, ends: dict[int, int] | None = None,
+               options: dict[str, str] | None = None) -> DataFrame:
+    """A bounded range of a Kafka topic as a batch DataFrame (needs the connector):
+    from ``starts`` (earliest by default) to ``ends`` (latest by default, exclusive)."""
+    reader = (spark.read.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", kafka_offsets(topic, starts))
+              .option("endingOffsets", "latest" if not ends else kafka_offsets(topic, ends)))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(*SOURCE_COLUMNS)
+
+
 def accel_topic_path(data_dir: str) -> str:
     return table_path(data_dir, "accel_messages")
 

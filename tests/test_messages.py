@@ -138,3 +138,12 @@ def test_devices_per_day(spark, case):
     assert set(got) == set(days)
     for day, keys in days.items():
         assert abs(got[day] - len(keys)) <= 0.05 * len(keys)
+
+
+def test_any_kafka_shaped_source(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/accel_messages.parquet")
+    first = raw.where("partition = 0")
+    got = Mg.decode_accel_messages(spark, "/unused", source=first)
+    assert got.select("partition").distinct().collect() == [] or \
+        {r[0] for r in got.select("partition").distinct().collect()} == {0}
+    assert got.count() == Mg.decode_accel_messages(spark, sf001).where("partition = 0").count()
