@@ -14,7 +14,8 @@ from strideflow.functions.floats import via_single_precision
 from strideflow.functions.json_decode import VALID
 from strideflow.operators.decode import (COORDINATES, NARROW_FEATURES, decode_accel,
                                          one_per_record, with_starting_offsets)
-from strideflow.sources.topic import accel_topic_path, read_export, spread
+from strideflow.sources.tables import spread
+from strideflow.sources.topic import accel_topic_path, read_export
 from strideflow.workspace import fresh_path
 
 # The jobs of this module, each a function of (spark, data_dir).

@@ -24,7 +24,7 @@ from strideflow.functions.json_decode import VALID
 from strideflow.operators.decode import COORDINATES, NARROW_FEATURES, decode_accel, with_starting_offsets
 from strideflow.operators import model as ML
 from strideflow.plans import activity as A
-from strideflow.plans.messages import DECODED_COLUMNS, decode_accel_messages, rejected_accel_records
+from strideflow.plans.messages import decode_accel_messages, rejected_accel_records
 from strideflow.sources.topic import accel_topic_path, stream_export
 from strideflow.streaming.runner import read_output, run_records
 from strideflow.workspace import fresh_path
