@@ -7,7 +7,8 @@ distinct records into its output tables (scores and rejected records, say).
 Per micro-batch, through ``foreachBatch``:
 
 1. copies of a record (same topic, partition and offset) inside the batch are
-   dropped, and so are records already landed by earlier batches: an anti-join
+   dropped (pre-aggregated per task before the shuffle), and so are records
+   already landed by earlier batches: an anti-join
    against the run's table of landed coordinates, read only for the partitions
    and offset range the batch touches (file statistics prune the rest);
 2. every output is written to its own ``batch_id=N`` folder with overwrite, and
@@ -73,11 +74,10 @@ def run_records(stream: DataFrame, outputs: dict[str, str],
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Hash on the coordinates into as many tasks as the cluster has cores: the copy
-        # removal needs exactly this shuffle, and the decode after it then runs on all
-        # cores instead of the few partitions adaptive execution would coalesce to.
-        spread = batch.repartition(spark.sparkContext.defaultParallelism, *COORDINATES)
-        fresh = spread.dropDuplicates(COORDINATES)
+        # Copies are dropped within each task before the shuffle (partial aggregation),
+        # so even a record repeated across a third of the batch reaches one reducer
+        # once per task, never as a third of the rows.
+        fresh = batch.dropDuplicates(COORDINATES)
         landed = _landed_before(spark, keys_path, fresh, batch_id)
         if landed is not None:
             fresh = fresh.join(landed, COORDINATES, "left_anti")
