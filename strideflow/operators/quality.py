@@ -84,8 +84,8 @@ def windows_quality(df: DataFrame, id_col: str = "window_id") -> DataFrame:
         _count_if(act.isNotNull() & ~act.isin(0, 1)).alias("bad_label_rows"),
         _count_if(F.col("device_id").isNull()).alias("no_device_rows"))
     repeated = (repeated_groups(df, id_col)
-                .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated_rows")))
-    return profile.crossJoin(repeated)
+                .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint")))
+    return profile.select("*", repeated.scalar().alias("repeated_rows"))
 
 
 def rejected_windows(df: DataFrame, id_col: str = "window_id") -> DataFrame:

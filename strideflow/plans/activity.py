@@ -101,11 +101,11 @@ def train_activity_model(spark: SparkSession, data_dir: str, model_path: str | N
     _, test = split_windows(spark, data_dir)
     auc = M.roc_auc(_scores(saved, test), "raw_1", LABEL).select("auc")
     rf = ML.forest_stage(saved)
-    return counts.crossJoin(auc).select(
+    return counts.select(
         "train_rows", "test_rows", "rejected_rows",
         F.lit(rf.numFeatures).cast("int").alias("num_features"),
         F.lit(rf.numClasses).cast("int").alias("num_classes"),
-        F.lit(rf.getNumTrees).cast("int").alias("num_trees"), "auc")
+        F.lit(rf.getNumTrees).cast("int").alias("num_trees"), auc.scalar().alias("auc"))
 
 
 def evaluate_saved_activity_model(spark: SparkSession, data_dir: str,

@@ -197,11 +197,11 @@ def train_har_model(spark: SparkSession, data_dir: str, model_path: str | None =
                       F.count_if(~F.col("usable")).alias("rejected_rows"))
     acc = M.accuracy(_scored_test(spark, data_dir, saved), LABEL).select("accuracy")
     rf = ML.forest_stage(saved)
-    return counts.crossJoin(acc).select(
+    return counts.select(
         "train_rows", "test_rows", "rejected_rows",
         F.lit(rf.numFeatures).cast("int").alias("num_features"),
         F.lit(rf.numClasses).cast("int").alias("num_classes"),
-        F.lit(rf.getNumTrees).cast("int").alias("num_trees"), "accuracy")
+        F.lit(rf.getNumTrees).cast("int").alias("num_trees"), acc.scalar().alias("accuracy"))
 
 
 def score_har_test(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
