@@ -48,3 +48,11 @@ def test_kafka_starting_offsets():
     from strideflow.sources.topic import kafka_offsets
     assert kafka_offsets("motion-accel", None) == "earliest"
     assert json.loads(kafka_offsets("motion-accel", {1: 40, 0: 7})) == {"motion-accel": {"0": 7, "1": 40}}
+
+
+def test_command_line_runner(spark, sf001, tmp_path):
+    from strideflow.__main__ import jobs, main
+    assert "train_activity_model" in jobs() and "score_har_stream" in jobs()
+    out = str(tmp_path / "count")
+    main(["count_windows", sf001, "--output", out])
+    assert spark.read.parquet(out).collect()[0]["rows"] == spark.read.parquet(f"{sf001}/accel_windows.parquet").count()
