@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,7 @@ __all__ = [
     "stream_prediction_share_by_device",
     "stream_invalid_rate_by_device",
     "device_hourly_message_counts",
+    "stream_hourly_prediction_share",
 ]
 
 SCORE_COLUMNS = [*COORDINATES, "activity", "probability", "prediction"]
@@ -317,6 +318,26 @@ def stream_prediction_share_by_device(spark: SparkSession, data_dir: str,
         "device_id", "scored", "predicted_moving", (F.col("predicted_moving") / F.col("scored")).alias("moving_share"))
 
 
+def _event_hour() -> Column:
+    """Event time truncated to the hour in UTC, whatever the session time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros("event_time") / hour) * hour)
+
+
+def stream_hourly_prediction_share(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per device and event-time hour: live scored records and the share predicted moving.
+
+    Watches each device's predictions drift over time; late records count in their
+    own hour, and records without an event time are left out.
+    """
+    live = _live_scores(spark, data_dir, model_path).where(F.col("event_time").isNotNull())
+    return live.groupBy("device_id", _event_hour().alias("event_hour")).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.count_if(F.col("prediction") == 1.0).alias("predicted_moving")).select(
+        "device_id", "event_hour", "scored", "predicted_moving",
+        (F.col("predicted_moving") / F.col("scored")).alias("moving_share"))
+
+
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_accel_stream(spark, data_dir)
 
@@ -333,8 +354,7 @@ def stream_invalid_rate_by_device(spark: SparkSession, data_dir: str) -> DataFra
 def device_hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per device and event-time hour (UTC); late records count in their own hour."""
     landed = _landed(spark, data_dir).where(F.col("event_time").isNotNull())
-    hour = F.timestamp_micros(F.floor(F.unix_micros("event_time") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
-    return landed.groupBy("device_id", hour.alias("event_hour")).agg(
+    return landed.groupBy("device_id", _event_hour().alias("event_hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("status") == VALID).alias("valid"),
         F.count_if(F.col("activity") == 1).alias("labelled_moving"))

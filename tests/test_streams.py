@@ -163,3 +163,12 @@ def test_continuous_trigger_runs_until_stopped(spark, sf001):
     out = read_output(spark, run.table("records"), stream.schema)
     raw = spark.read.parquet(f"{sf001}/accel_messages.parquet")
     assert out.count() == raw.select(*COORDS).distinct().count()
+
+
+def test_hourly_prediction_share_adds_up(spark, sf001):
+    out = S.stream_hourly_prediction_share(spark, sf001).collect()
+    timed_valid = Mg.decode_accel_messages(spark, sf001).where("event_time IS NOT NULL").count()
+    assert sum(r["scored"] for r in out) == timed_valid
+    for r in out:
+        assert r["event_hour"].minute == 0 and r["event_hour"].second == 0
+        assert abs(r["moving_share"] - r["predicted_moving"] / r["scored"]) < 1e-12
