@@ -1,0 +1,36 @@
+"""Connected components of large graphs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strideflow.workspace import checkpoint_root
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The smallest node reachable from each linked node.
+
+    ``links`` has two columns of one ordered type; direction and repeats do not matter,
+    and links of a node to itself are ignored. Returns ``node`` and ``component``; nodes
+    without a link to another node are absent. Each step turns neighbourhoods into stars
+    around their smallest node, so long chains shrink fast. Steps are checkpointed in the
+    shared folder, and only a count and a checksum reach the driver.
+    """
+    checkpoint_root(links.sparkSession)
+    a, b = (F.col(c) for c in links.columns)
+    edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .where("u != v").distinct().checkpoint())
+    seen = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = (both.join(lowest, "u").where("v > u")
+                 .select(F.col("v").alias("u"), F.least("u", "m").alias("v")))
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
+        edges = small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        seen = state
