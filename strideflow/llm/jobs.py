@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.llm import decontaminate, embedding_dedup, simhash_dedup
+from strideflow.llm import decontaminate, embedding_dedup, simhash_dedup, toxicity
 from strideflow.sources.tables import read_table
 
 
+def remainder(parts: int) -> Column:
+    """Which of ``parts`` equal shares a document falls in, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: fingerprint in hex and smallest connected id."""
     groups = simhash_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -29,3 +34,12 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "found.items"), 256).alias("items_sha256"),
                         (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents; a fifth of the labelled ones is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels"), learn=remainder(5) != 0)
+    scored = toxicity.score(docs, model, keep=["doc_id"]).select("row.doc_id", "found.score", "found.spans")
+    return scored.select("doc_id", F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
