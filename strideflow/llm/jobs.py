@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.llm import decontaminate, embedding_dedup, simhash_dedup, toxicity
+from strideflow.llm import decontaminate, embedding_dedup, mixing, pii, simhash_dedup, toxicity
 from strideflow.sources.tables import read_table
 
 
@@ -43,3 +43,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score(docs, model, keep=["doc_id"]).select("row.doc_id", "found.score", "found.spans")
     return scored.select("doc_id", F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents: counts and digest of well-formed cases, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.scan_personal_data(docs, pii.train(docs), keep=["doc_id"])
+    spans = F.transform(F.arrays_zip("found.kinds", "found.starts", "found.ends"),
+                        lambda s: F.concat_ws(":", s["kinds"], s["starts"].cast("string"), s["ends"].cast("string")))
+    rows = found.select("row.doc_id", "found.kinds", "found.fixed", spans.alias("spans"))
+    kept = lambda column: F.transform("fixed", lambda k: F.get(column, k.cast("int")))
+    total = F.size(kept("kinds"))
+    counts = [(total - F.size(F.array_remove(kept("kinds"), kind))).cast("long").alias(f"n_{kind}")
+              for kind in pii.KINDS]
+    return rows.select("doc_id", *counts, F.sha2(F.concat_ws(",", kept("spans")), 256).alias("base_sha256"),
+                       F.concat_ws(",", "spans").alias("spans"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the source mix takes."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return mixed.select("row.doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.col("copies")).cast("long").alias("taken"))
