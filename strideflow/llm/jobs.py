@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.llm import decontaminate, embedding_dedup, mixing, pii, simhash_dedup, toxicity
+from strideflow.llm import (decontaminate, embedding_dedup, html_text, language_model, mixing, pii, quality, simhash_dedup,
+                            toxicity)
 from strideflow.sources.tables import read_table
+from strideflow.workspace import checkpoint_root
 
 
 def remainder(parts: int) -> Column:
@@ -65,3 +67,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     return mixed.select("row.doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).cast("long").alias("taken"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of all pages."""
+    return html_text.extract(read_table(spark, data_dir, "pages"), keep=["page_id", "url"]).select("row.*", "found.text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of all documents; a third of the labelled ones is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    forest = quality.train(docs, read_table(spark, data_dir, "labels"), learn=remainder(3) != 1)
+    scored = quality.score(docs, forest, keep=["doc_id"]).select("row.doc_id", "found.score")
+    return scored.select("doc_id", F.coalesce(remainder(3) == 1, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of all documents; a tenth is held out of the training corpus."""
+    checkpoint_root(spark)
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(remainder(10) == 0, F.lit(False))
+    corpus = docs.where(~held_out)
+    counts = language_model.count_words(corpus, "text").checkpoint()
+    model = language_model.train(corpus, counts)
+    totals = language_model.totals(counts, corpus.count(), model)
+    scored = language_model.score(docs, counts, model, totals)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")

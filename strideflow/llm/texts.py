@@ -68,7 +68,7 @@ def split_words(texts: pa.Array, letters: np.ndarray = NOT_SPACE) -> Words:
     return Words(words, starts, np.searchsorted(starts, bounds))
 
 
-def _blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """(first row, rows) of consecutive blocks of at most BLOCK_BYTES, or of one row."""
     _, bounds = text_bytes(texts)
     row = 0
@@ -99,7 +99,7 @@ def scan(docs: DataFrame, text: str, keep: list[str], found: StructType,
             rows = batch.column(0)
             texts = batch.column(1) if place is None else rows.field(place)
             texts = pc.fill_null(texts.cast(pa.string()), "")
-            for first, count in _blocks(texts):
+            for first, count in blocks(texts):
                 more = [rows.slice(first, count)] if with_rows else []
                 values = [v if isinstance(v, pa.Array) else pa.array(v, f.type)
                           for v, f in zip(find(texts.slice(first, count), *more), kind, strict=True)]
