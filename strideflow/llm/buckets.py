@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 4096
 
 
-def pair_blocks(rows: DataFrame, keys: list[str], member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def pair_blocks(rows: DataFrame, keys: list[str], member: str, full: DataFrame | None = None,
+                block_rows: int | None = None) -> DataFrame:
     """Lay out rows so that every two rows of a bucket meet in exactly one block.
 
-    Buckets are the distinct values of ``keys``; those with one row are dropped, as they
-    hold no pair. Adds ``own`` (the row's part of its bucket), ``part_a`` and ``part_b``
-    (the two parts that the block compares) and ``block``. A full bucket spreads over many
-    blocks of bounded size, and no pair is left out.
+    Buckets are the distinct values of ``keys``. Adds ``own`` (the row's part of its
+    bucket), ``part_a`` and ``part_b`` (the two parts that the block compares) and
+    ``block``. A full bucket spreads over many blocks of bounded size, and no pair is left
+    out. ``full`` may name the buckets that need more than one part, with their
+    ``bucket_rows``; otherwise buckets are counted, and those with one row dropped.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("bucket_rows")).where("bucket_rows > 1")
-    parts = F.ceil(F.col("bucket_rows") / block_rows).cast("int")
-    return (rows.join(sizes, keys)
-            .withColumn("own", F.pmod(F.xxhash64(member), parts).cast("int"))
+    if full is None:
+        sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("bucket_rows")).where("bucket_rows > 1")
+        sized = rows.join(sizes, keys)
+    else:
+        sized = rows.join(full, keys, "left")
+    parts = F.ceil(F.coalesce("bucket_rows", F.lit(1)) / (block_rows or BLOCK_ROWS)).cast("int")
+    return (sized.withColumn("own", F.pmod(F.xxhash64(member), parts).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
             .withColumn("part_a", F.least("own", "other"))
             .withColumn("part_b", F.greatest("own", "other"))

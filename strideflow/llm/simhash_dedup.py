@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -76,12 +76,30 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_word
     return rows.select(F.col("row")[id_column].alias("id"), "found.fingerprint")
 
 
-def _variant_masks(max_bits: int) -> list[int]:
-    """One mask per bit: the segment that holds the bit, without the bit, as a signed long."""
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _segments(max_bits: int) -> list[tuple[int, int]]:
+    """First and last bit (exclusive) of so few segments that one differs in at most one bit."""
     cuts = np.linspace(0, 64, max_bits // 2 + 2).astype(int).tolist()
-    masks = [((1 << high) - (1 << low)) & ~(1 << bit)
-             for low, high in zip(cuts, cuts[1:]) for bit in range(low, high)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+    return list(zip(cuts, cuts[1:]))
+
+
+def _full_buckets(prints: DataFrame, segments: list[tuple[int, int]], variants: Column) -> DataFrame:
+    """The variants with more fingerprints than a block holds, with a bound on their number.
+
+    A variant unites two values of its segment, so one of them alone fills half a block:
+    counting segment values finds all candidates with three rows per fingerprint, not 64.
+    """
+    half = buckets.BLOCK_ROWS // 2
+    values = F.array(*[F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"),
+                                F.col("fingerprint").bitwiseAND(F.lit(_signed((1 << high) - (1 << low)))).alias("value"))
+                       for low, high in segments])
+    many = (prints.select(F.explode(values).alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > half).select("s.*", "n", variants.alias("bit", "mask")).where("bit >= low and bit < high"))
+    return (many.groupBy("bit", F.col("value").bitwiseAND(F.col("mask")).alias("rest"))
+            .agg((F.sum("n") + half).alias("bucket_rows")))
 
 
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -90,8 +108,12 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     Within a block of a bucket each group of linked fingerprints is returned as a star, so
     a dense group yields as many links as members, not as many as pairs.
     """
-    variants = F.posexplode(F.array(*[F.lit(m).cast("long") for m in _variant_masks(max_bits)]))
-    rows = (prints.select("fingerprint", variants.alias("bit", "mask"))
+    segments = _segments(max_bits)
+    masks = [((1 << high) - (1 << low)) & ~(1 << bit) for low, high in segments for bit in range(low, high)]
+    variants = F.posexplode(F.array(*[F.lit(_signed(m)).cast("long") for m in masks]))
+    # 64 rows will come of each, so they are spread first
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    rows = (spread.select("fingerprint", variants.alias("bit", "mask"))
             .select("bit", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("rest"), "fingerprint"))
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +127,8 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
             pair = np.unique(np.stack([bits[tied], bits[label[tied]]]), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], names=["a", "b"])
 
-    blocks = buckets.pair_blocks(rows, ["bit", "rest"], "fingerprint").select("block", "fingerprint")
+    blocks = buckets.pair_blocks(rows, ["bit", "rest"], "fingerprint",
+                                 _full_buckets(prints, segments, variants)).select("block", "fingerprint")
     return buckets.gathered(blocks).mapInArrow(stars, "a long, b long")
 
 
