@@ -12,8 +12,8 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node.
 
     ``links`` has two columns of one ordered type; direction and repeats do not matter,
-    and links of a node to itself are ignored. Returns ``node`` and ``component``; nodes
-    without a link to another node are absent. Each step turns neighbourhoods into stars
+    and links of a node to itself are ignored. Returns ``node`` and ``component`` for
+    every node that reaches a smaller one; the others are their own component. Each step turns neighbourhoods into stars
     around their smallest node, so long chains shrink fast. Steps are checkpointed in the
     shared folder, and only a count and a checksum reach the driver.
     """

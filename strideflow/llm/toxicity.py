@@ -28,6 +28,8 @@ SAMPLE_PER_LABEL = 2000
 PREFIXES = (4, 5, 6, 7, 8)
 #: How far a feature's share of toxic contexts must lie between the overall share (0) and all (1).
 LEAST_PURITY = 0.6
+#: Less likely tokens don't count towards a document's score, or long texts would add up to toxic ones.
+LEAST_MARGINAL = 0.05
 #: Tokens around a labelled token that training looks at.
 CONTEXT = 4
 #: Training also looks at one stretch of ordinary text in so many tokens.
@@ -132,7 +134,7 @@ def _expected(model: Model, split: Words) -> tuple[np.ndarray, np.ndarray]:
     for feature in _features(coded.dictionary):
         scores += model.weights[pc.fill_null(pc.index_in(feature, model.vocabulary), len(model.vocabulary)).to_numpy()]
     p = crf.marginals(scores[coded.indices.to_numpy()], _first(split), model.change)
-    total = np.concatenate([[0.0], np.cumsum(p)])
+    total = np.concatenate([[0.0], np.cumsum(np.where(p < LEAST_MARGINAL, 0, p))])
     return np.maximum(total[split.bounds[1:]] - total[split.bounds[:-1]], 0), p
 
 
