@@ -29,12 +29,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print the first N rows")
     args = parser.parse_args(argv)
+    if not args.output and not args.show:
+        parser.error("say where the result goes: --output PATH, --show N, or both")
     spark = SparkSession.builder.appName(f"strideflow-{args.job}").getOrCreate()
     result = available[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
-    if args.show or not args.output:
-        result.show(args.show or 20, truncate=False)
+    if args.show:
+        result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

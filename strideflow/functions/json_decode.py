@@ -6,9 +6,10 @@ float field is read straight to double (``0.1`` stays ``0.1``), while text,
 booleans, objects and arrays are type errors even when they look numeric; the bare
 ``NaN`` and ``Infinity`` tokens are numbers.
 
-Each payload is parsed twice by ``from_json``, both times wrapped in ``[...]`` and
-read as an array of one object, which makes the parser itself reject a byte-order
-mark, trailing text, truncated text and a second object:
+Each payload is parsed twice by ``from_json``, both times as the first element of an
+array whose second and last element is a marker. The parser itself then rejects a
+byte-order mark, trailing text and truncated text, and a payload that closes the array
+early or holds a second object leaves the marker in another place:
 
 * a *typed* parse reads each field as its declared type (double, int, bigint); a
   value of another JSON type comes back null, the other fields are kept;
@@ -47,13 +48,14 @@ STATUSES = (NULL_VALUE, MALFORMED, BAD_TYPE, MISSING_FEATURE, NON_FINITE, VALID)
 _JSON_WHITE_SPACE = " \t\n\r"
 # How the text parse writes the bare non-finite number tokens.
 _QUOTED_SPECIALS = "'\"NaN\"', '\"Infinity\"', '\"-Infinity\"'"
-# Epoch seconds that give a timestamp in years 1..9999.
-_MIN_EPOCH_SECONDS = -62135596800
-_MAX_EPOCH_SECONDS = 253402300799
-_ISO_TIMESTAMP = r"^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\\d{2}:\\d{2})$"
-# Beyond this many terms, any/all are one array_contains (see functions.logic).
-_PLAIN_LIMIT = 32
+# Epoch seconds that a timestamp can hold (microseconds in 64 bits).
+_MIN_EPOCH_SECONDS = -9223372036854
+_MAX_EPOCH_SECONDS = 9223372036854
+# Stands after the payload in the parsed array; seeing it there shows that the payload closed all it opened.
+_END_FIELD = "#end of payload"
+_STRICT = {"allowSingleQuotes": "false"}
+_ISO_TIMESTAMP = r"^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})?\\z"
+_HAS_ZONE = r"(Z|[+-]\\d{2}:\\d{2})\\z"
 
 def payload_text(value: Column) -> Column:
     """The payload bytes as text (validity is checked separately)."""
@@ -67,19 +69,24 @@ def _wire_type(data_type: T.DataType) -> T.DataType:
 
 def parse_typed(text: Column, schema: T.StructType) -> Column:
     """``[text]`` parsed with each field as its declared type; null if not valid JSON."""
-    item = T.StructType([T.StructField(f.name, _wire_type(f.dataType)) for f in schema.fields])
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item))
+    return _parse(text, [T.StructField(f.name, _wire_type(f.dataType)) for f in schema.fields])
 
 
 def parse_text(text: Column, field_names: list[str]) -> Column:
     """``[text]`` parsed with every field as a string; null if not valid JSON."""
-    item = T.StructType([T.StructField(n, T.StringType()) for n in field_names])
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item))
+    return _parse(text, [T.StructField(n, T.StringType()) for n in field_names])
+
+
+def _parse(text: Column, fields: list[T.StructField]) -> Column:
+    """``[text, end marker]`` parsed as an array of objects, single-quoted names refused."""
+    item = T.StructType([*fields, T.StructField(_END_FIELD, T.StringType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":"1"}}]')), T.ArrayType(item), _STRICT)
 
 
 def one_object(parsed: Column, text: Column) -> Column:
     """True when ``text`` is exactly one JSON object (``parsed``: either parse of it)."""
-    return F.coalesce((F.size(parsed) == 1)
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0))[_END_FIELD].isNull()
+                      & (F.get(parsed, F.lit(1))[_END_FIELD] == "1") & F.is_valid_utf8(text)
                       & F.btrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{"), F.lit(False))
 
 
@@ -132,8 +139,6 @@ def typed_sql(ty: str, tx: str, data_type: T.DataType) -> str:
 
 def any_sql(terms: list[str]) -> str:
     """True when some term is true, false otherwise (never null)."""
-    if len(terms) <= _PLAIN_LIMIT:
-        return f"coalesce(({' OR '.join(terms)}), false)"
     return f"coalesce(array_contains(array({', '.join(terms)}), true), false)"
 
 

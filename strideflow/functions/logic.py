@@ -2,43 +2,21 @@
 
 The optimizer splits a filter into its conjuncts and rebuilds them as a left-nested
 chain, so 561 ANDs become 561 levels of nesting that overflow the stack of code
-generation. Beyond a few dozen terms the conditions are therefore packed into one
-array and tested with a single ``array_contains``; short lists stay plain ANDs/ORs,
-which keep per-term pushdown into the scan.
+generation. The conditions are therefore packed into one array and tested with a
+single ``array_contains``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_LIMIT = 32
-
-
-def _balanced(items: list[Column], op: Callable[[Column, Column], Column]) -> Column:
-    if not items:
-        raise ValueError("no columns to combine")
-    while len(items) > 1:
-        paired = [op(items[i], items[i + 1]) for i in range(0, len(items) - 1, 2)]
-        if len(items) % 2:
-            paired.append(items[-1])
-        items = paired
-    return items[0]
-
 
 def all_of(conds: list[Column]) -> Column:
     """True when every condition is true; null or false otherwise (as AND)."""
-    conds = list(conds)
-    if len(conds) <= _PLAIN_LIMIT:
-        return _balanced(conds, lambda a, b: a & b)
     return ~F.array_contains(F.array(*conds), F.lit(False))
 
 
 def any_of(conds: list[Column]) -> Column:
     """True when some condition is true; null or false otherwise (as OR)."""
-    conds = list(conds)
-    if len(conds) <= _PLAIN_LIMIT:
-        return _balanced(conds, lambda a, b: a | b)
     return F.array_contains(F.array(*conds), F.lit(True))

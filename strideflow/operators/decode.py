@@ -62,7 +62,7 @@ def decode_payload(df: DataFrame, schema: T.StructType, feature_fields: list[str
     declared = {f.name: f.dataType for f in schema.fields}
     missing = [n for n in feature_fields if n not in declared]
     if missing:
-        raise ValueError(f"feature fields not in the schema: {missing[:5]}")
+        raise ValueError(f"feature fields not in the schema: {missing}")
     names = list(declared)
     vcol = [f"_v{i}" for i in range(len(feature_fields))]
     text = df.withColumn("_text", J.payload_text(F.col(value_col)))
@@ -70,8 +70,10 @@ def decode_payload(df: DataFrame, schema: T.StructType, feature_fields: list[str
     parsed = text.select("*", F.inline_outer(F.array(F.struct(
         J.parse_typed(F.col("_text"), schema).alias("_tya"),
         J.parse_text(F.col("_text"), names).alias("_txa")))))
-    parsed = parsed.select("*", J.one_object(F.col("_txa"), F.col("_text")).alias("_ok"),
-                           F.get(F.col("_tya"), 0).alias("_ty"), F.get(F.col("_txa"), 0).alias("_tx"))
+    parsed = parsed.select("*", J.one_object(F.col("_txa"), F.col("_text")).alias("_ok"))
+    # a payload that is not one object has no fields at all
+    parsed = parsed.select("*", *[F.when(F.col("_ok"), F.get(F.col(a), F.lit(0))).alias(b)
+                                  for a, b in (("_tya", "_ty"), ("_txa", "_tx"))])
 
     def ty(n: str) -> str:
         return J.field_sql("_ty", n)
@@ -109,12 +111,12 @@ def one_per_record(df: DataFrame) -> DataFrame:
 def with_starting_offsets(df: DataFrame, starts: dict[int, int] | None) -> DataFrame:
     """Keep records at or after their partition's starting offset.
 
-    A partition not listed starts at its first record. The offsets become a literal
-    map in the plan (one entry per partition), so the filter runs in the scan stage.
+    A partition not listed starts at its first record. The condition compares plain
+    columns with literals, so Parquet skips row groups by it.
     """
     if not starts:
         return df
-    start_map = F.create_map(*[x for p, o in sorted(starts.items())
-                               for x in (F.lit(int(p)), F.lit(int(o)).cast("bigint"))])
-    start = F.try_element_at(start_map, F.col("partition"))
-    return df.where(start.isNull() | (F.col("offset") >= start))
+    wanted = ~F.col("partition").isin(*[int(p) for p in starts])
+    for p, o in sorted(starts.items()):
+        wanted |= (F.col("partition") == int(p)) & (F.col("offset") >= int(o))
+    return df.where(wanted)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from strideflow.functions.names import quoted
-from strideflow.workspace import path_exists
+from strideflow.workspace import current_path, fresh_path, move, path_exists, record_current
 
 
 @dataclass(frozen=True)
@@ -83,13 +85,19 @@ def fit(pipeline: Pipeline, training: DataFrame) -> PipelineModel:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str, overwrite: bool = False) -> str:
-    """Write a fitted pipeline; refuse to replace an existing one unless asked."""
+    """Write a fitted pipeline; refuse to replace an existing one unless asked.
+
+    A new model appears under its path only when it is complete.
+    """
     if path_exists(spark, path) and not overwrite:
         raise FileExistsError(f"a model already exists at {path}; pass overwrite=True to replace it")
-    writer = model.write()
     if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
+        model.write().overwrite().save(path)
+        return path
+    unfinished = f"{path.rstrip('/')}.unfinished-{uuid.uuid4().hex[:12]}"
+    model.write().save(unfinished)
+    if not move(spark, unfinished, path):
+        raise FileExistsError(f"a model was saved at {path} meanwhile; this one is at {unfinished}")
     return path
 
 
@@ -97,6 +105,26 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def saved_model(spark: SparkSession, name: str, path: str | None, train: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model at ``path``, which must exist, or else the current one of its name.
+
+    Without a path and a current model, one is trained, saved and made current.
+    """
+    if path:
+        if not path_exists(spark, f"{path}/metadata"):
+            raise FileNotFoundError(f"there is no saved model at {path}")
+        return load_model(path)
+    current = current_path(spark, name)
+    return load_model(current or save_current(spark, name, train()))
+
+
+def save_current(spark: SparkSession, name: str, model: PipelineModel) -> str:
+    """Save to a new path and make that the current model of its name."""
+    path = save_model(spark, model, fresh_path(spark, "models", name))
+    record_current(spark, name, path)
+    return path
+
+
 def forest_stage(model: PipelineModel) -> RandomForestClassificationModel:
     for stage in model.stages:
         if isinstance(stage, RandomForestClassificationModel):

@@ -18,7 +18,7 @@ from strideflow.operators import model as ML
 from strideflow.operators import quality as Q
 from strideflow.operators.split import TEST, TRAIN, with_keyed_part
 from strideflow.sources.tables import NARROW_FEATURES, windows
-from strideflow.workspace import dataset_tag, fresh_path, path_exists, work_path
+from strideflow.workspace import dataset_tag, fresh_path, path_exists
 
 # The jobs of this module, each a function of (spark, data_dir).
 __all__ = [
@@ -36,9 +36,9 @@ __all__ = [
 LABEL = "activity"
 
 
-def activity_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the binary model of a data folder is kept."""
-    return work_path(spark, "models", f"activity-{dataset_tag(data_dir)}")
+def activity_model_name(data_dir: str) -> str:
+    """The name under which a data folder's binary models are kept."""
+    return f"activity-{dataset_tag(data_dir)}"
 
 
 def labelled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,22 +57,10 @@ def fit_activity_model(train: DataFrame, settings: ML.ForestSettings = ML.BINARY
     return ML.fit(ML.forest_pipeline(NARROW_FEATURES, LABEL, settings), train)
 
 
-def _train_and_save(spark: SparkSession, data_dir: str, path: str, overwrite: bool) -> PipelineModel:
-    train, _ = split_windows(spark, data_dir)
-    model = fit_activity_model(train)
-    ML.save_model(spark, model, path, overwrite=overwrite)
-    return ML.load_model(path)
-
-
 def saved_activity_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:
-    """The saved binary model of a data folder; trained and saved first if absent."""
-    path = path or activity_model_path(spark, data_dir)
-    if path_exists(spark, f"{path}/metadata"):
-        return ML.load_model(path)
-    try:
-        return _train_and_save(spark, data_dir, path, overwrite=False)
-    except FileExistsError:
-        return ML.load_model(path)
+    """The binary model at ``path``, or the current one of a data folder, trained first if there is none."""
+    return ML.saved_model(spark, activity_model_name(data_dir), path,
+                          lambda: fit_activity_model(split_windows(spark, data_dir)[0]))
 
 
 def _scores(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -83,17 +71,19 @@ def _scores(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def train_activity_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                         overwrite: bool = True) -> DataFrame:
+                         overwrite: bool = False) -> DataFrame:
     """Train on the usable train part, save, reload, and report the saved model's held-out
     ROC AUC with the row counts and model shape. Unusable rows are counted, not fatal.
 
     ``overwrite`` replaces a model already at ``model_path``; without it an existing
-    model makes the job fail before anything is written.
+    model makes the job fail before anything is written. Without a path the model is saved
+    to a new one and becomes the data folder's current model.
     """
-    path = model_path or activity_model_path(spark, data_dir)
-    if path_exists(spark, path) and not overwrite:
-        raise FileExistsError(f"a model already exists at {path}; pass overwrite=True to replace it")
-    saved = _train_and_save(spark, data_dir, path, overwrite=overwrite)
+    if model_path and path_exists(spark, model_path) and not overwrite:
+        raise FileExistsError(f"a model already exists at {model_path}; pass overwrite=True to replace it")
+    fitted = fit_activity_model(split_windows(spark, data_dir)[0])
+    saved = ML.load_model(ML.save_model(spark, fitted, model_path, overwrite=overwrite) if model_path
+                          else ML.save_current(spark, activity_model_name(data_dir), fitted))
     lw = labelled_windows(spark, data_dir)
     counts = lw.agg(F.count_if(F.col("usable") & (F.col("part") == TRAIN)).alias("train_rows"),
                     F.count_if(F.col("usable") & (F.col("part") == TEST)).alias("test_rows"),

@@ -23,10 +23,10 @@ from strideflow.operators.decode import COORDINATES, decode_payload, one_per_rec
 from strideflow.plans.streams import StreamRun, ddl_schema, new_run, outputs, parity
 from strideflow.sources.manifest import (manifest_names, manifest_types, wide_feature_names,
                                          wide_message_schema)
-from strideflow.sources.tables import feature_manifest, har_test, har_train, spread, wide_feature_columns
+from strideflow.sources.tables import feature_manifest, har_test, har_train, wide_feature_columns
 from strideflow.sources.topic import har_topic_path, read_export, stream_export
 from strideflow.streaming.runner import read_output
-from strideflow.workspace import dataset_tag, fresh_path, path_exists, work_path
+from strideflow.workspace import dataset_tag, fresh_path, path_exists
 
 # The jobs of this module, each a function of (spark, data_dir).
 __all__ = [
@@ -59,8 +59,9 @@ def feature_columns(spark: SparkSession, data_dir: str) -> list[str]:
     return wide_feature_columns(har_train(spark, data_dir).columns)
 
 
-def har_model_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "models", f"har-{dataset_tag(data_dir)}")
+def har_model_name(data_dir: str) -> str:
+    """The name under which a data folder's six-activity models are kept."""
+    return f"har-{dataset_tag(data_dir)}"
 
 
 def _usable(df: DataFrame, features: list[str]) -> DataFrame:
@@ -104,7 +105,7 @@ def _manifest_ordered_features(spark: SparkSession, data_dir: str) -> list[str]:
     ordered = [by_plain.get(plain_name(n)) for n in wide_feature_names(manifest_names(spark, data_dir))]
     missing = [n for n, c in zip(wide_feature_names(manifest_names(spark, data_dir)), ordered) if c is None]
     if missing:
-        raise ValueError(f"manifest features without a table column: {missing[:5]}")
+        raise ValueError(f"manifest features without a table column: {missing}")
     return ordered
 
 
@@ -127,9 +128,12 @@ def har_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = ", ".join(f"named_struct('position', {i + 1}, 'column_name', '{c}', "
                       f"'v', nanvl({quoted(c)}, CAST(NULL AS DOUBLE)))" for i, c in enumerate(cols))
     long = har_train(spark, data_dir).select(F.expr(f"inline(array({pairs}))"))
-    return long.groupBy("position", "column_name").agg(
+    profile = long.groupBy("position").agg(
         F.count("v").alias("present"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"), F.max("v").alias("max"))
+    # an empty table still has its features
+    names = spark.createDataFrame([(i + 1, c) for i, c in enumerate(cols)], "position int, column_name string")
+    return names.join(profile, "position", "left").withColumn("present", F.coalesce("present", F.lit(0)))
 
 
 def har_activity_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,15 +169,8 @@ def fit_har_model(spark: SparkSession, data_dir: str,
 
 
 def saved_har_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:
-    """The saved six-activity model of a data folder; trained and saved first if absent."""
-    path = path or har_model_path(spark, data_dir)
-    if path_exists(spark, f"{path}/metadata"):
-        return ML.load_model(path)
-    try:
-        ML.save_model(spark, fit_har_model(spark, data_dir), path)
-    except FileExistsError:
-        pass
-    return ML.load_model(path)
+    """The six-activity model at ``path``, or the current one of a data folder, trained first if there is none."""
+    return ML.saved_model(spark, har_model_name(data_dir), path, lambda: fit_har_model(spark, data_dir))
 
 
 def _scored_test(spark: SparkSession, data_dir: str, model: PipelineModel) -> DataFrame:
@@ -182,13 +179,17 @@ def _scored_test(spark: SparkSession, data_dir: str, model: PipelineModel) -> Da
 
 
 def train_har_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                    overwrite: bool = True) -> DataFrame:
-    """Train on usable training rows, save, reload, report accuracy on the test table."""
-    path = model_path or har_model_path(spark, data_dir)
-    if path_exists(spark, path) and not overwrite:
-        raise FileExistsError(f"a model already exists at {path}; pass overwrite=True to replace it")
-    ML.save_model(spark, fit_har_model(spark, data_dir), path, overwrite=overwrite)
-    saved = ML.load_model(path)
+                    overwrite: bool = False) -> DataFrame:
+    """Train on usable training rows, save, reload, report accuracy on the test table.
+
+    An existing model at ``model_path`` is replaced only with ``overwrite``. Without a path
+    the model is saved to a new one and becomes the data folder's current model.
+    """
+    if model_path and path_exists(spark, model_path) and not overwrite:
+        raise FileExistsError(f"a model already exists at {model_path}; pass overwrite=True to replace it")
+    fitted = fit_har_model(spark, data_dir)
+    saved = ML.load_model(ML.save_model(spark, fitted, model_path, overwrite=overwrite) if model_path
+                          else ML.save_current(spark, har_model_name(data_dir), fitted))
     features = feature_columns(spark, data_dir)
     usable = Q.usable_sample(features)
     both = _both_tables(spark, data_dir).select("part", usable.alias("usable"))
@@ -231,7 +232,7 @@ def decode_har(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _har_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = spread(read_export(spark, har_topic_path(data_dir)))
+    raw = read_export(spark, har_topic_path(data_dir))
     return decode_har(raw, manifest_names(spark, data_dir))
 
 

@@ -14,7 +14,6 @@ from strideflow.functions.floats import via_single_precision
 from strideflow.functions.json_decode import VALID
 from strideflow.operators.decode import (COORDINATES, NARROW_FEATURES, decode_accel,
                                          one_per_record, with_starting_offsets)
-from strideflow.sources.tables import spread
 from strideflow.sources.topic import accel_topic_path, read_export
 from strideflow.workspace import fresh_path
 
@@ -43,7 +42,7 @@ def accel_records(spark: SparkSession, data_dir: str, topic: str | None = None,
     example ``sources.topic.read_kafka``); by default the export in ``data_dir``.
     """
     raw = source if source is not None else read_export(spark, accel_topic_path(data_dir), topic)
-    return decode_accel(spread(with_starting_offsets(raw, starts)))
+    return decode_accel(with_starting_offsets(raw, starts))
 
 
 def decode_accel_messages(spark: SparkSession, data_dir: str, topic: str | None = None,

@@ -256,7 +256,9 @@ def halt_stream_on_invalid(spark: SparkSession, data_dir: str, model_path: str |
         run.land(accel_stream(spark, data_dir), split, prepare=decode_accel)
     except Exception as exc:  # the stream stops with the first invalid record
         found = re.search(r"invalid record [^:\s]+: [a-z_]+", str(exc))
-        error = found.group(0) if found else str(exc).split("\n")[0][:500]
+        if not found:
+            raise
+        error = found.group(0)
     written = read_output(spark, run.table("scores"), T.StructType(_SCORED_SCHEMA.fields[:6]))
     return written.agg(F.count(F.lit(1)).alias("scored_rows")).select(
         F.lit(error is not None).alias("halted"), "scored_rows", F.lit(error).cast("string").alias("error"))

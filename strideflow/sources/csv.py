@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# What the reader makes of a field with nothing in it, to tell it from a quoted empty text.
+NO_VALUE = "\x00null"
 # Timestamps keep microseconds and their zone across a CSV round trip.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -13,7 +15,8 @@ def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """UTF-8, header row, comma separator, empty fields for null, NaN as the text NaN."""
     (df.write.mode("overwrite" if overwrite else "errorifexists")
      .option("header", True).option("sep", ",").option("encoding", "UTF-8")
-     .option("nullValue", "").option("emptyValue", "\"\"")
+     .option("nullValue", "").option("emptyValue", "\"\"").option("escape", "\"")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
      .csv(path))
 
@@ -23,9 +26,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     With a schema no inference pass runs: the files are scanned once, by the query.
     Without one, types are inferred as a plain ``read.csv(header, inferSchema)`` does.
+    Texts may hold line breaks, so each file is read by one task: write large tables as
+    many files. A header that does not match the schema's names and order is an error.
     """
     reader = (spark.read.option("header", True).option("sep", ",")
-              .option("nullValue", "").option("nanValue", "NaN")
+              .option("nullValue", NO_VALUE).option("nanValue", "NaN")
+              .option("multiLine", True).option("escape", "\"").option("enforceSchema", False)
               .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
               .option("mode", "FAILFAST"))
     if schema is not None:
@@ -39,16 +45,16 @@ def read_presplit(spark: SparkSession, base_path: str,
     """A dataset kept as labelled and feature-only train/test CSV files under one folder.
 
     Returns the four tables as ``trainx``, ``train``, ``testx`` and ``test``. Types are
-    inferred once, from the labelled training file, and reused for the test file;
-    the feature-only files take the feature columns of that schema. Nothing is read
-    until a table is used.
+    inferred once, from the labelled training file, and go with the column names: each
+    file may have its columns in an order of its own. Only headers are read before a
+    table is used.
     """
-    base = base_path.rstrip("/")
-    trainx_path, train_path, testx_path, test_path = (f"{base}/{f}" for f in files)
-    labelled = schema or read_csv(spark, train_path).schema
-    train = read_csv(spark, train_path, labelled)
-    test = read_csv(spark, test_path, labelled)
-    header = read_csv(spark, trainx_path).columns if schema is None else None
-    feature_schema = T.StructType([f for f in labelled.fields if header is None or f.name in header])
-    return {"trainx": read_csv(spark, trainx_path, feature_schema), "train": train,
-            "testx": read_csv(spark, testx_path, feature_schema), "test": test}
+    paths = dict(zip(("trainx", "train", "testx", "test"), (f"{base_path.rstrip('/')}/{f}" for f in files)))
+    labelled = schema or read_csv(spark, paths["train"]).schema
+    fields = {f.name: f for f in labelled.fields}
+
+    def read(path: str) -> DataFrame:
+        header = spark.read.option("header", True).csv(path).columns
+        return read_csv(spark, path, T.StructType([fields[c] for c in header]))
+
+    return {name: read(path) for name, path in paths.items()}

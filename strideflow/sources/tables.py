@@ -19,19 +19,6 @@ WINDOWS_SCHEMA = T.StructType(
 WIDE_NON_FEATURES = ("sample_id", "subject", "activity", "activity_name")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Decoding and model fitting are CPU-bound; a table of few large row groups would
-    otherwise be worked on by a handful of cores. A large input already has a task
-    per file split and is left as it is, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,28 @@ def fresh_path(spark: SparkSession, kind: str, name: str) -> str:
     return work_path(spark, kind, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def record_current(spark: SparkSession, name: str, path: str) -> None:
+    """Note ``path`` as the current one of its name; earlier notes stay."""
+    (spark.createDataFrame([(time.time_ns(), path)], "noted_at long, path string").coalesce(1)
+     .write.mode("append").parquet(work_path(spark, "current", name)))
+
+
+def current_path(spark: SparkSession, name: str) -> str | None:
+    """The path last recorded under a name, if any."""
+    notes = work_path(spark, "current", name)
+    if not path_exists(spark, notes):
+        return None
+    last = spark.read.schema("noted_at long, path string").parquet(notes).orderBy("noted_at", ascending=False).first()
+    return last["path"] if last else None
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder that the caller has just written; False if the target is taken."""
+    fs, hpath = _hadoop_path(spark, source)
+    other = _hadoop_path(spark, target)[1]
+    return not fs.exists(other) and bool(fs.rename(hpath, other))
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

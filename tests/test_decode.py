@@ -108,3 +108,21 @@ def test_one_per_record_and_offsets(spark):
 
 def test_status_order_is_declared():
     assert J.STATUSES == ("null_value", "malformed", "bad_type", "missing_feature", "non_finite", "valid")
+
+
+def test_payloads_that_only_resemble_one_object_have_no_fields(spark):
+    # made-up payloads, each a valid message with something wrong around or inside it
+    good = "{" + ", ".join(f'"acceleration_x{i}": {i}.5' for i in range(1, 13)) + ', "activity": 1, "timestamp": 5}'
+    broken = [good + "]", good + "] trailing", good.replace('"', "'"), good + "," + good, "[" + good + "]",
+              good + ',{"#end of payload":"1"}']
+    rows = [(bytearray(b"dv-1"), bytearray(t.encode())) for t in [good, f" {good}\n", *broken]]
+    rows.append((None, bytearray(good.replace("1.5,", '1.5, "note": "').encode()[:60] + b'\xff"}')))
+    got = decode_accel(spark.createDataFrame(rows, "key binary, value binary")).collect()
+    assert [r["status"] for r in got] == ["valid"] * 2 + ["malformed"] * 7
+    assert all(r["ax1"] is None and r["activity"] is None and r["event_time"] is None for r in got[2:])
+
+
+def test_event_times_far_in_the_future_are_kept(spark):
+    rows = [(None, bytearray(f'{{"timestamp": {t}}}'.encode())) for t in ("253402300800", '"2026-03-02T00:00:00Z\\n"')]
+    got = decode_accel(spark.createDataFrame(rows, "key binary, value binary")).selectExpr("unix_micros(event_time) t").collect()
+    assert [r["t"] for r in got] == [253402300800 * 10**6, None]

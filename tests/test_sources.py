@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from strideflow.functions.positional import positional_fields, single_precision_fields, struct_text
-from strideflow.sources.csv import read_presplit, write_csv
+from strideflow.sources.csv import read_csv, read_presplit, write_csv
 from strideflow.streaming.runner import show_stream
 
 
@@ -56,3 +56,17 @@ def test_command_line_runner(spark, sf001, tmp_path):
     out = str(tmp_path / "count")
     main(["count_windows", sf001, "--output", out])
     assert spark.read.parquet(out).collect()[0]["rows"] == spark.read.parquet(f"{sf001}/accel_windows.parquet").count()
+
+
+def test_csv_keeps_empty_text_spaces_and_line_breaks(spark, tmp_path):
+    rows = [(1, ""), (2, None), (3, " lead"), (4, "trail "), (5, 'a "quoted", text\nwith a break'), (6, "back\\")]
+    table = spark.createDataFrame(rows, "id long, text string")
+    write_csv(table, str(tmp_path / "t"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "t"), table.schema).collect())) == rows
+
+
+def test_presplit_files_may_order_columns_differently(spark, tmp_path):
+    for name, columns in [("train_X.csv", ["b", "a"]), ("train.csv", ["a", "b", "y"]), ("test_X.csv", ["a", "b"]), ("test.csv", ["y", "b", "a"])]:
+        write_csv(spark.createDataFrame([(1.5, 2, "z")], "a double, b int, y string").select(columns), str(tmp_path / name))
+    for table in read_presplit(spark, str(tmp_path)).values():
+        assert tuple(table.select("a", "b").first()) == (1.5, 2)
