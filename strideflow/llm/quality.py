@@ -116,10 +116,11 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     marks = (labels.where(key.isNotNull() & F.col(quoted(label_column)).isNotNull())
              .where(F.lit(True) if learn is None else learn)
              .groupBy(key.alias("id")).agg(F.min(F.col(quoted(label_column)).cast("double")).alias("label")))
-    known = docs.select(key.alias("id"), F.col(quoted(text_column)).alias("text")).join(marks, "id")
     found = StructType([StructField("statistics", ArrayType(DoubleType()))])
-    rows = scan(known, "text", ["label"], found, lambda texts: [statistics(texts).tolist()])
-    rows = rows.select("row.label", array_to_vector("found.statistics").alias("features")).checkpoint()
+    # statistics come before the join, which then moves no texts
+    described = scan(docs, text_column, [id_column], found, lambda texts: [statistics(texts).tolist()])
+    rows = (described.select(F.col("row")[id_column].alias("id"), "found.statistics").join(marks, "id")
+            .select("label", array_to_vector("statistics").alias("features")).checkpoint())
     classes = {r["label"] for r in rows.select("label").distinct().collect()}
     if classes != {0.0, 1.0}:
         value = np.array([{1.0: 2.0, 0.0: -2.0}.get(next(iter(classes), None), 0.0)])
