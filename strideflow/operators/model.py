@@ -132,6 +132,14 @@ def forest_stage(model: PipelineModel) -> RandomForestClassificationModel:
     raise ValueError("the pipeline has no random-forest stage")
 
 
+def feature_names(model: PipelineModel) -> list[str]:
+    """The feature columns a pipeline was fitted on, in the order of its vector."""
+    for stage in model.stages:
+        if isinstance(stage, VectorAssembler):
+            return [c.strip("`") for c in stage.getInputCols()]
+    raise ValueError("the pipeline has no assembler stage")
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Append rawPrediction, probability and prediction; votes and probabilities
     also as arrays (``raw`` and ``prob``) for output and comparison."""

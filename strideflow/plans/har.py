@@ -10,7 +10,7 @@ forest of depth 13).
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +20,12 @@ from strideflow.operators import metrics as M
 from strideflow.operators import model as ML
 from strideflow.operators import quality as Q
 from strideflow.operators.decode import COORDINATES, decode_payload, one_per_record
-from strideflow.plans.streams import StreamRun, ddl_schema, new_run, outputs, parity
+from strideflow.plans.streams import parity
 from strideflow.sources.manifest import (manifest_names, manifest_types, wide_feature_names,
                                          wide_message_schema)
 from strideflow.sources.tables import feature_manifest, har_test, har_train, wide_feature_columns
 from strideflow.sources.topic import har_topic_path, read_export, stream_export
-from strideflow.streaming.runner import read_output
+from strideflow.streaming.runner import StreamRun, new_run, read_output
 from strideflow.workspace import dataset_tag, fresh_path, path_exists
 
 # The jobs of this module, each a function of (spark, data_dir).
@@ -154,7 +154,7 @@ def har_subject_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def har_duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples stored more than once under different ids, within or across the tables."""
     both = _both_tables(spark, data_dir)
-    groups = Q.repeated_groups(both, ["sample_id", "part"], {
+    groups = Q.repeated_groups(both, ["sample_id", "part"], extra={
         "in_train": F.count_if(F.col("part") == TRAIN), "in_test": F.count_if(F.col("part") == TEST)})
     return groups.select(F.col("first_id").alias("first_sample_id"), "copies", "in_train", "in_test")
 
@@ -256,82 +256,81 @@ def quarantine_har_messages(spark: SparkSession, data_dir: str, quarantine_path:
     return spark.read.parquet(path)
 
 
-def _har_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
-    """The wide topic as a stream of raw records (copies are dropped when they land)."""
-    return source if source is not None else stream_export(spark, har_topic_path(data_dir))
+def _har_stream(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
+    """The wide topic of a run, decoded, without payloads (copies are dropped when they land)."""
+    raw = run.source if run.source is not None else stream_export(spark, har_topic_path(data_dir))
+    return decode_har(raw, manifest_names(spark, data_dir)).select(
+        *COORDINATES, F.col("timestamp").alias("broker_time"), "subject", "Activity", "ActivityName",
+        "feature_values", "status", F.octet_length("value").cast("int").alias("value_bytes"))
 
 
-_DECODED_HAR = [*COORDINATES, "broker_time", "subject", "Activity", "ActivityName", "feature_values", "status"]
+_DECODED_HAR = ("topic string, partition int, offset bigint, broker_time timestamp, subject int, Activity int, "
+                "ActivityName string, feature_values array<double>, status string")
+_HAR_SCORES = "topic string, partition int, offset bigint, Activity int, probability array<double>, prediction double"
 
 
 def decode_har_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Every wide record once, decoded: coordinates, broker time, subject, Activity,
     ActivityName, the 561 features in manifest order and the decode status."""
     run = run or new_run(spark, "har_landing")
-    names = manifest_names(spark, data_dir)
-
-    @outputs("decoded")
-    def split(decoded: DataFrame) -> dict[str, DataFrame]:
-        return {"decoded": decoded.withColumnRenamed("timestamp", "broker_time").select(*_DECODED_HAR)}
-
-    run.land(_har_stream(spark, data_dir), split, prepare=lambda batch: decode_har(batch, names))
-    schema = ("topic string, partition int, offset bigint, broker_time timestamp, subject int, Activity int, "
-              "ActivityName string, feature_values array<double>, status string")
-    return read_output(spark, run.table("decoded"), ddl_schema(spark, schema))
-
+    run.land(_har_stream(spark, data_dir, run).drop("value_bytes"), {"decoded": lambda rows: rows})
+    return read_output(spark, run.table("decoded"), _DECODED_HAR)
 
-def _model_rows(decoded: DataFrame, features: list[str]) -> DataFrame:
-    """Valid decoded records with the feature array spread into the model's columns."""
-    valid = decoded.where(F.col("status") == VALID)
-    columns = [f"feature_values[{i}] AS {quoted(c)}" for i, c in enumerate(features)]
-    return valid.selectExpr(*COORDINATES, "Activity", *columns)
 
+def _score_har(model: PipelineModel, decoded: DataFrame, features: list[str]) -> DataFrame:
+    """Valid decoded records scored by the pipeline's forest.
 
-def _score_har_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(*COORDINATES, "Activity",
-                                        vector_to_array("probability").alias("probability"), "prediction")
+    The feature array becomes the forest's vector as it is, without a column per feature;
+    ``features`` names its entries, which are put in the order the model was fitted on.
+    """
+    wanted = ML.feature_names(model)
+    values = F.col("feature_values")
+    if wanted != features:
+        at = {name: i for i, name in enumerate(features)}
+        values = F.transform(F.lit([at[name] for name in wanted]), lambda i: F.get(F.col("feature_values"), i))
+    forest = ML.forest_stage(model)
+    rows = decoded.where(F.col("status") == VALID).select(
+        *COORDINATES, "Activity", array_to_vector(values).alias(forest.getFeaturesCol()))
+    return forest.transform(rows).select(*COORDINATES, "Activity",
+                                         vector_to_array("probability").alias("probability"), "prediction")
 
 
 def run_har_scoring(spark: SparkSession, data_dir: str, model: PipelineModel,
-                    run: StreamRun | None = None, source: DataFrame | None = None) -> StreamRun:
+                    run: StreamRun | None = None) -> StreamRun:
     """Score the wide stream: valid records to ``scores``, the rest to ``rejected``."""
     run = run or new_run(spark, "har_scoring")
     features = _manifest_ordered_features(spark, data_dir)
-    names = manifest_names(spark, data_dir)
-
-    @outputs("scores", "rejected")
-    def split(decoded: DataFrame) -> dict[str, DataFrame]:
-        return {"scores": _score_har_rows(model, _model_rows(decoded, features)),
-                "rejected": _rejected_har(decoded)}
-
-    run.land(_har_stream(spark, data_dir, source), split, prepare=lambda batch: decode_har(batch, names))
+    run.land(_har_stream(spark, data_dir, run), {
+        "scores": lambda rows: _score_har(model, rows, features),
+        "rejected": lambda rows: rows.where(F.col("status") != VALID).select(
+            *COORDINATES, "broker_time", "status", "value_bytes")})
     return run
 
 
-_HAR_SCORES = "topic string, partition int, offset bigint, Activity int, probability array<double>, prediction double"
-
-
 def score_har_stream(spark: SparkSession, data_dir: str, model_path: str | None = None,
                      run: StreamRun | None = None) -> DataFrame:
     """Score each valid wide stream record with the saved six-activity model."""
-    model = saved_har_model(spark, data_dir, model_path)
-    run = run_har_scoring(spark, data_dir, model, run)
-    return read_output(spark, run.table("scores"), ddl_schema(spark, _HAR_SCORES))
+    run = run_har_scoring(spark, data_dir, saved_har_model(spark, data_dir, model_path), run)
+    return read_output(spark, run.table("scores"), _HAR_SCORES)
 
 
 def har_stream_batch_parity(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Wide stream scores against batch scores of the same records."""
     model = saved_har_model(spark, data_dir, model_path)
-    stream = score_har_stream(spark, data_dir, model_path)
-    features = _manifest_ordered_features(spark, data_dir)
-    batch_rows = one_per_record(_model_rows(_har_records(spark, data_dir), features))
-    batch = _score_har_rows(model, batch_rows)
-    return parity(stream, batch)
+    stream = read_output(spark, run_har_scoring(spark, data_dir, model).table("scores"), _HAR_SCORES)
+    records = one_per_record(_har_records(spark, data_dir).select(*COORDINATES, "Activity", "feature_values", "status"))
+    return parity(stream, _score_har(model, records, _manifest_ordered_features(spark, data_dir)))
+
 
+def har_stream_live_accuracy(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                             run: StreamRun | None = None) -> DataFrame:
+    """How often live wide predictions match the Activity carried in the message.
 
-def har_stream_live_accuracy(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """How often live wide predictions match the Activity carried in the message."""
-    live = score_har_stream(spark, data_dir, model_path).where(F.col("Activity").isNotNull())
+    Given the ``run`` of a scoring job it only reads its scores; without one it makes a run first.
+    """
+    scores = (read_output(spark, run.table("scores"), _HAR_SCORES) if run
+              else score_har_stream(spark, data_dir, model_path))
+    live = scores.where(F.col("Activity").isNotNull())
     return live.agg(F.count(F.lit(1)).alias("labelled_rows"),
                     F.count_if(F.col("prediction") == F.col("Activity").cast("double")).alias("correct")).select(
         "labelled_rows", "correct",

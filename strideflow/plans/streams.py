@@ -1,24 +1,26 @@
 """Streaming jobs on the narrow topic: land, decode, score, and reports on what landed.
 
 Each job reads the topic as a stream (a Kafka subscription, or an export of the
-topic replayed as files), drops copies of a record, decodes it with the fixed
-14-field schema and writes to checkpointed tables, so a stop and restart neither
-loses nor repeats a record. Reports over live traffic aggregate the landed
-tables in batch, which counts late records in their own hour however late they
-arrive, with no watermark dropping them.
+topic replayed as files), decodes it with the fixed 14-field schema, drops copies
+of a record and writes to checkpointed tables, so a stop and restart neither
+loses nor repeats a record. ``run`` (a ``StreamRun``) names the folder to write to or
+resume in, the source and the time between batches; without it, a job replays the
+export in a new folder.
+
+Reports over live traffic aggregate landed tables in batch, which counts late
+records in their own hour however late they arrive. Given the ``run`` of a scoring or
+landing job they only read its tables; without one they make a run first.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strideflow.functions.json_decode import VALID
 from strideflow.operators.decode import COORDINATES, NARROW_FEATURES, decode_accel, with_starting_offsets
@@ -26,8 +28,7 @@ from strideflow.operators import model as ML
 from strideflow.plans import activity as A
 from strideflow.plans.messages import decode_accel_messages, rejected_accel_records
 from strideflow.sources.topic import accel_topic_path, stream_export
-from strideflow.streaming.runner import read_output, run_records
-from strideflow.workspace import fresh_path
+from strideflow.streaming.runner import StreamRun, new_run, read_output
 
 # The jobs of this module, each a function of (spark, data_dir).
 __all__ = [
@@ -48,65 +49,28 @@ __all__ = [
 
 SCORE_COLUMNS = [*COORDINATES, "activity", "probability", "prediction"]
 
+_FEATURES_DDL = ", ".join(f"{c} double" for c in NARROW_FEATURES)
+_LANDED = ("topic string, partition int, offset bigint, broker_time timestamp, device_id string, "
+           f"{_FEATURES_DDL}, activity int, event_time timestamp, status string")
+_FEATURE_ROWS = "topic string, partition int, offset bigint, features array<double>, activity int"
+_SCORED = ("topic string, partition int, offset bigint, activity int, probability array<double>, prediction double, "
+           "device_id string, event_time timestamp, broker_time timestamp")
+_REJECTED = ("topic string, partition int, offset bigint, broker_time timestamp, device_id string, status string, "
+             "value_bytes int, value_text string")
 
-def _landed_columns() -> list:
-    return [*COORDINATES, F.col("timestamp").alias("broker_time"), "device_id",
-            *NARROW_FEATURES, "activity", "event_time", "status"]
 
-
-@dataclass
-class StreamRun:
-    """Where one run of a streaming job keeps its outputs and checkpoint."""
-
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    @property
-    def keys(self) -> str:
-        return f"{self.root}/landed_keys"
-
-    def table(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def land(self, stream: DataFrame, split: Callable[[DataFrame], dict[str, DataFrame]],
-             trigger_once: bool = True, prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Run ``stream`` (raw topic records) into this run's tables, each record once;
-        ``split`` names its tables with the ``outputs`` decorator, ``prepare`` (the
-        decode) runs once per batch before it."""
-        run_records(stream, {n: self.table(n) for n in split.outputs}, split, self.checkpoint,
-                    self.keys, trigger_once=trigger_once, prepare=prepare)
-
-
-def ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
-    """A schema from DDL text such as 'id bigint, name string'."""
-    return spark.createDataFrame([], ddl).schema
-
-
-def new_run(spark: SparkSession, name: str) -> StreamRun:
-    return StreamRun(fresh_path(spark, "streams", name))
-
-
-def accel_stream(spark: SparkSession, data_dir: str, topic: str | None = None,
-                 starts: dict[int, int] | None = None, source: DataFrame | None = None) -> DataFrame:
-    """The narrow topic as a stream of raw records from the given offsets (copies are
-    dropped when the records land).
-
-    ``source`` may be any stream with the Kafka source's columns (``stream_kafka``);
-    by default the topic export of ``data_dir`` is replayed.
-    """
-    stream = source if source is not None else stream_export(spark, accel_topic_path(data_dir), topic)
+def accel_stream(spark: SparkSession, data_dir: str, run: StreamRun, topic: str | None = None,
+                 starts: dict[int, int] | None = None) -> DataFrame:
+    """The raw narrow topic of a run as a stream, from the given offsets (copies included)."""
+    stream = run.source if run.source is not None else stream_export(spark, accel_topic_path(data_dir), topic)
     return with_starting_offsets(stream, starts)
 
 
-def outputs(*names: str):
-    """Mark a batch-splitting function with the names of the tables it produces."""
-    def mark(fn):
-        fn.outputs = names
-        return fn
-    return mark
+def _decoded(stream: DataFrame) -> DataFrame:
+    """Decoded narrow records; only those that cannot be scored keep their payload."""
+    payload = F.when(F.col("status") != VALID, F.col("value")).alias("value")
+    return decode_accel(stream).select(*COORDINATES, "timestamp", "device_id", *NARROW_FEATURES, "activity",
+                                       "event_time", "status", payload)
 
 
 # -- landing -----------------------------------------------------------------------------
@@ -115,13 +79,8 @@ def read_accel_topic(spark: SparkSession, data_dir: str, topic: str | None = Non
                      starts: dict[int, int] | None = None, run: StreamRun | None = None) -> DataFrame:
     """Every record of the narrow topic once, with the source's seven columns unchanged."""
     run = run or new_run(spark, "accel_topic")
-    stream = accel_stream(spark, data_dir, topic, starts)
-
-    @outputs("records")
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"records": batch}
-
-    run.land(stream, split)
+    stream = accel_stream(spark, data_dir, run, topic, starts)
+    run.land(stream, {"records": lambda rows: rows})
     return read_output(spark, run.table("records"), stream.schema)
 
 
@@ -129,52 +88,27 @@ def land_accel_stream(spark: SparkSession, data_dir: str, topic: str | None = No
                       starts: dict[int, int] | None = None, run: StreamRun | None = None) -> DataFrame:
     """Every narrow record once as a typed row with its decode status (invalid ones kept)."""
     run = run or new_run(spark, "accel_landing")
-    stream = accel_stream(spark, data_dir, topic, starts)
+    records = _decoded(accel_stream(spark, data_dir, run, topic, starts)).drop("value")
+    run.land(records.withColumnRenamed("timestamp", "broker_time"), {"landed": lambda rows: rows})
+    return landed_rows(spark, run)
 
-    @outputs("landed")
-    def split(decoded: DataFrame) -> dict[str, DataFrame]:
-        return {"landed": decoded.select(*_landed_columns())}
 
-    run.land(stream, split, prepare=decode_accel)
-    return read_output(spark, run.table("landed"), _LANDED_SCHEMA)
+def landed_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """What ``land_accel_stream`` has landed in a run so far."""
+    return read_output(spark, run.table("landed"), _LANDED)
 
 
 def accel_stream_features(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Valid narrow records with their assembled feature array, before scoring."""
     run = run or new_run(spark, "accel_features")
-
-    @outputs("features")
-    def split(decoded: DataFrame) -> dict[str, DataFrame]:
-        return {"features": decoded.where(F.col("status") == VALID).select(
-            *COORDINATES, F.array(*[F.col(c) for c in NARROW_FEATURES]).alias("features"), "activity")}
-
-    run.land(accel_stream(spark, data_dir), split, prepare=decode_accel)
-    schema = "topic string, partition int, offset bigint, features array<double>, activity int"
-    return read_output(spark, run.table("features"), ddl_schema(spark, schema))
+    valid = decode_accel(accel_stream(spark, data_dir, run)).where(F.col("status") == VALID)
+    records = valid.select(*COORDINATES, F.col("feature_values").alias("features"), "activity")
+    run.land(records, {"features": lambda rows: rows})
+    return read_output(spark, run.table("features"), _FEATURE_ROWS)
 
 
 # -- scoring -----------------------------------------------------------------------------
 
-_SCORED_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("activity", T.IntegerType()),
-    T.StructField("probability", T.ArrayType(T.DoubleType())), T.StructField("prediction", T.DoubleType()),
-    T.StructField("device_id", T.StringType()), T.StructField("event_time", T.TimestampType()),
-    T.StructField("broker_time", T.TimestampType())])
-_LANDED_SCHEMA = T.StructType(
-    [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-     T.StructField("offset", T.LongType()), T.StructField("broker_time", T.TimestampType()),
-     T.StructField("device_id", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in NARROW_FEATURES]
-    + [T.StructField("activity", T.IntegerType()), T.StructField("event_time", T.TimestampType()),
-       T.StructField("status", T.StringType())])
-_REJECTED_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("broker_time", T.TimestampType()),
-    T.StructField("device_id", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("value_bytes", T.IntegerType()), T.StructField("value_text", T.StringType())])
-
-
 def score_decoded(model: PipelineModel, decoded: DataFrame) -> DataFrame:
     """Valid decoded records scored: probability as an array, with pass-through columns."""
     valid = decoded.where(F.col("status") == VALID)
@@ -185,25 +119,22 @@ def score_decoded(model: PipelineModel, decoded: DataFrame) -> DataFrame:
 
 def run_activity_scoring(spark: SparkSession, data_dir: str, model: PipelineModel,
                          topic: str | None = None, starts: dict[int, int] | None = None,
-                         run: StreamRun | None = None, source: DataFrame | None = None,
-                         trigger_once: bool = True) -> StreamRun:
+                         run: StreamRun | None = None) -> StreamRun:
     """Score the narrow stream: valid records to ``scores``, the rest to ``rejected``."""
     run = run or new_run(spark, "accel_scoring")
-
-    @outputs("scores", "rejected")
-    def split(decoded: DataFrame) -> dict[str, DataFrame]:
-        return {"scores": score_decoded(model, decoded), "rejected": rejected_accel_records(decoded)}
-
-    run.land(accel_stream(spark, data_dir, topic, starts, source), split, trigger_once, prepare=decode_accel)
+    run.land(_decoded(accel_stream(spark, data_dir, run, topic, starts)),
+             {"scores": lambda rows: score_decoded(model, rows), "rejected": rejected_accel_records})
     return run
 
 
 def scored_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return read_output(spark, run.table("scores"), _SCORED_SCHEMA)
+    """What a scoring run has scored so far."""
+    return read_output(spark, run.table("scores"), _SCORED)
 
 
 def rejected_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return read_output(spark, run.table("rejected"), _REJECTED_SCHEMA)
+    """What a scoring run could not score so far."""
+    return read_output(spark, run.table("rejected"), _REJECTED)
 
 
 def score_activity_stream(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -233,34 +164,39 @@ def train_and_serve_activity_stream(spark: SparkSession, data_dir: str,
 
 def halt_stream_on_invalid(spark: SparkSession, data_dir: str, model_path: str | None = None,
                            run: StreamRun | None = None) -> DataFrame:
-    """Score under the strict policy: the query stops at the first record whose
-    features are missing or not finite. One row: halted, scored_rows written before
-    the stop, and the error that stopped it."""
+    """Score under the strict policy: the stream stops at the first record whose features
+    are missing or not finite.
+
+    In the batch that stops the run, each topic partition is scored up to its first invalid
+    record. One row: halted, scored_rows, and the error that names one of those records.
+    """
     model = A.saved_activity_model(spark, data_dir, model_path)
     run = run or new_run(spark, "accel_strict")
 
-    @outputs("scores")
-    def split(decoded: DataFrame) -> dict[str, DataFrame]:
-        bad = F.col("status") != VALID
-        failure = F.raise_error(F.concat(
-            F.lit("invalid record "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
-            F.lit("/"), F.col("offset").cast("string"), F.lit(": "), F.col("status")))
-        # The first feature of an invalid record raises, so the model never sees it.
-        checked = decoded.withColumn(NARROW_FEATURES[0],
-                                     F.when(bad, failure).otherwise(F.col(NARROW_FEATURES[0])))
-        return {"scores": model.transform(checked).select(
-            *COORDINATES, "activity", vector_to_array("probability").alias("probability"), "prediction")}
+    def first_invalid(rows: DataFrame) -> DataFrame:  # one row per topic partition at most
+        return rows.where(F.col("status") != VALID).groupBy("topic", "partition").agg(
+            F.min("offset").alias("stop"), F.min_by("status", "offset").alias("reason"))
+
+    def before_invalid(rows: DataFrame) -> DataFrame:
+        stops = F.broadcast(first_invalid(rows).drop("reason"))
+        open_rows = rows.join(stops, ["topic", "partition"], "left").where("stop IS NULL OR offset < stop")
+        return score_decoded(model, open_rows)
+
+    def stop_if_invalid(rows: DataFrame) -> None:
+        bad = first_invalid(rows).orderBy("topic", "partition").first()
+        if bad:
+            raise ValueError(f"invalid record {bad['topic']}/{bad['partition']}/{bad['stop']}: {bad['reason']}")
 
     error = None
     try:
-        run.land(accel_stream(spark, data_dir), split, prepare=decode_accel)
-    except Exception as exc:  # the stream stops with the first invalid record
+        run.land(_decoded(accel_stream(spark, data_dir, run)).drop("value"), {"scores": before_invalid},
+                 then=stop_if_invalid)
+    except StreamingQueryException as exc:
         found = re.search(r"invalid record [^:\s]+: [a-z_]+", str(exc))
         if not found:
             raise
         error = found.group(0)
-    written = read_output(spark, run.table("scores"), T.StructType(_SCORED_SCHEMA.fields[:6]))
-    return written.agg(F.count(F.lit(1)).alias("scored_rows")).select(
+    return scored_rows(spark, run).agg(F.count(F.lit(1)).alias("scored_rows")).select(
         F.lit(error is not None).alias("halted"), "scored_rows", F.lit(error).cast("string").alias("error"))
 
 
@@ -289,31 +225,35 @@ def parity(stream: DataFrame, batch: DataFrame) -> DataFrame:
                     F.count_if(mismatch).alias("mismatched_predictions"))
 
 
-def _live_scores(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
-    model = A.saved_activity_model(spark, data_dir, model_path)
-    return scored_rows(spark, run_activity_scoring(spark, data_dir, model))
+def _live_scores(spark: SparkSession, data_dir: str, model_path: str | None, run: StreamRun | None) -> DataFrame:
+    """The scores of an existing run, or else of a new one."""
+    if run is None:
+        run = run_activity_scoring(spark, data_dir, A.saved_activity_model(spark, data_dir, model_path))
+    return scored_rows(spark, run)
 
 
-def stream_live_accuracy(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def stream_live_accuracy(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                         run: StreamRun | None = None) -> DataFrame:
     """How often live predictions match the label carried in the message (labels 0/1 only)."""
-    live = _live_scores(spark, data_dir, model_path).where(F.col("activity").isin(0, 1))
+    live = _live_scores(spark, data_dir, model_path, run).where(F.col("activity").isin(0, 1))
     return live.agg(F.count(F.lit(1)).alias("labelled_rows"),
                     F.count_if(F.col("prediction") == F.col("activity").cast("double")).alias("correct")).select(
         "labelled_rows", "correct",
         F.when(F.col("labelled_rows") > 0, F.col("correct") / F.col("labelled_rows")).alias("accuracy"))
 
 
-def stream_confusion_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def stream_confusion_counts(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                            run: StreamRun | None = None) -> DataFrame:
     """Live predictions by carried label (null its own group) and predicted class."""
-    live = _live_scores(spark, data_dir, model_path)
+    live = _live_scores(spark, data_dir, model_path, run)
     return live.groupBy("activity", F.col("prediction").cast("int").alias("prediction")).agg(
         F.count(F.lit(1)).alias("records"))
 
 
-def stream_prediction_share_by_device(spark: SparkSession, data_dir: str,
-                                      model_path: str | None = None) -> DataFrame:
+def stream_prediction_share_by_device(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                                      run: StreamRun | None = None) -> DataFrame:
     """Per device: scored records and the share predicted moving."""
-    live = _live_scores(spark, data_dir, model_path)
+    live = _live_scores(spark, data_dir, model_path, run)
     return live.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if(F.col("prediction") == 1.0).alias("predicted_moving")).select(
@@ -326,13 +266,14 @@ def _event_hour() -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros("event_time") / hour) * hour)
 
 
-def stream_hourly_prediction_share(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def stream_hourly_prediction_share(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                                   run: StreamRun | None = None) -> DataFrame:
     """Per device and event-time hour: live scored records and the share predicted moving.
 
     Watches each device's predictions drift over time; late records count in their
     own hour, and records without an event time are left out.
     """
-    live = _live_scores(spark, data_dir, model_path).where(F.col("event_time").isNotNull())
+    live = _live_scores(spark, data_dir, model_path, run).where(F.col("event_time").isNotNull())
     return live.groupBy("device_id", _event_hour().alias("event_hour")).agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if(F.col("prediction") == 1.0).alias("predicted_moving")).select(
@@ -340,22 +281,23 @@ def stream_hourly_prediction_share(spark: SparkSession, data_dir: str, model_pat
         (F.col("predicted_moving") / F.col("scored")).alias("moving_share"))
 
 
-def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return land_accel_stream(spark, data_dir)
+def _landed(spark: SparkSession, data_dir: str, run: StreamRun | None) -> DataFrame:
+    """The landed records of an existing run, or else of a new one."""
+    return landed_rows(spark, run) if run else land_accel_stream(spark, data_dir)
 
 
-def stream_invalid_rate_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_invalid_rate_by_device(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Per device: records, those that cannot be scored, and their share."""
-    landed = _landed(spark, data_dir)
+    landed = _landed(spark, data_dir, run)
     return landed.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("status") != VALID).alias("invalid")).select(
         "device_id", "records", "invalid", (F.col("invalid") / F.col("records")).alias("invalid_share"))
 
 
-def device_hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_hourly_message_counts(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Records per device and event-time hour (UTC); late records count in their own hour."""
-    landed = _landed(spark, data_dir).where(F.col("event_time").isNotNull())
+    landed = _landed(spark, data_dir, run).where(F.col("event_time").isNotNull())
     return landed.groupBy("device_id", _event_hour().alias("event_hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("status") == VALID).alias("valid"),

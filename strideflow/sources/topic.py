@@ -29,16 +29,14 @@ def read_export(spark: SparkSession, path: str, topic: str | None = None) -> Dat
 
 
 def stream_export(spark: SparkSession, path: str, topic: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
     """A topic export replayed as a stream: each file is read once per checkpoint.
 
     ``path`` is a folder of Parquet files or one file; new files dropped into the
-    folder are picked up by later micro-batches.
+    folder are picked up by later micro-batches, each of about ``max_bytes_per_trigger``.
     """
     schema = spark.read.parquet(path).select(*SOURCE_COLUMNS).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if is_directory(spark, path):
         df = reader.parquet(path)
     else:
@@ -47,39 +45,48 @@ def stream_export(spark: SparkSession, path: str, topic: str | None = None,
     return _with_topic(df.select(*SOURCE_COLUMNS), topic)
 
 
-def kafka_offsets(topic: str, starts: dict[int, int] | None) -> str:
-    """Kafka ``startingOffsets`` JSON: -2 (earliest) for partitions not listed is implied."""
-    if not starts:
-        return "earliest"
-    return json.dumps({topic: {str(p): int(o) for p, o in sorted(starts.items())}})
+# Kafka's markers for the first and the next record of a partition.
+EARLIEST, LATEST = -2, -1
+
+
+def kafka_offsets(topic: str, offsets: dict[int, int], partitions: int, others: int = EARLIEST) -> str:
+    """Offsets as the Kafka source takes them: every partition of the topic is listed, those
+    without an offset with ``others``."""
+    unknown = [p for p in offsets if not 0 <= p < partitions]
+    if unknown:
+        raise ValueError(f"{topic} has {partitions} partitions, offsets name {unknown}")
+    return json.dumps({topic: {str(p): int(offsets.get(p, others)) for p in range(partitions)}})
+
+
+def kafka_options(bootstrap_servers: str, topic: str, starts: dict[int, int] | None = None,
+                  partitions: int | None = None) -> dict[str, str]:
+    """Kafka source options to read a topic from ``starts`` (with the topic's number of
+    ``partitions``), by default from its first records."""
+    if starts and partitions is None:
+        raise ValueError("starting offsets need the topic's number of partitions")
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "failOnDataLoss": "true",
+            "startingOffsets": kafka_offsets(topic, starts, partitions) if starts else "earliest"}
 
 
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 starts: dict[int, int] | None = None, options: dict[str, str] | None = None) -> DataFrame:
+                 starts: dict[int, int] | None = None, partitions: int | None = None,
+                 max_records_per_trigger: int = 5_000_000, options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to a Kafka topic (needs the spark-sql-kafka connector on the classpath)."""
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", kafka_offsets(topic, starts))
-              .option("failOnDataLoss", "true"))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load().select(*SOURCE_COLUMNS)
+    every = kafka_options(bootstrap_servers, topic, starts, partitions) | {
+        "maxOffsetsPerTrigger": str(max_records_per_trigger)} | (options or {})
+    return spark.readStream.format("kafka").options(**every).load().select(*SOURCE_COLUMNS)
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                starts: dict[int, int] | None = None, ends: dict[int, int] | None = None,
-               options: dict[str, str] | None = None) -> DataFrame:
+               partitions: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """A bounded range of a Kafka topic as a batch DataFrame (needs the connector):
     from ``starts`` (earliest by default) to ``ends`` (latest by default, exclusive)."""
-    reader = (spark.read.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", kafka_offsets(topic, starts))
-              .option("endingOffsets", "latest" if not ends else kafka_offsets(topic, ends)))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load().select(*SOURCE_COLUMNS)
+    if ends and partitions is None:
+        raise ValueError("ending offsets need the topic's number of partitions")
+    every = kafka_options(bootstrap_servers, topic, starts, partitions) | {
+        "endingOffsets": kafka_offsets(topic, ends, partitions, LATEST) if ends else "latest"} | (options or {})
+    return spark.read.format("kafka").options(**every).load().select(*SOURCE_COLUMNS)
 
 
 def accel_topic_path(data_dir: str) -> str:

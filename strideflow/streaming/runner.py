@@ -1,124 +1,112 @@
 """Run streaming plans into tables with checkpoints, each record once.
 
-A job reads a topic as a stream (Kafka, or an export of it replayed as files) and
-hands the raw records to ``run_records`` with a function that turns one batch of
-distinct records into its output tables (scores and rejected records, say).
-
-Per micro-batch, through ``foreachBatch``:
-
-1. copies of a record (same topic, partition and offset) inside the batch are
-   dropped (pre-aggregated per task before the shuffle), and so are records
-   already landed by earlier batches: an anti-join
-   against the run's table of landed coordinates, read only for the partitions
-   and offset range the batch touches (file statistics prune the rest);
-2. every output is written to its own ``batch_id=N`` folder with overwrite, and
-   the batch's coordinates last, so a batch replayed after a failure replaces
-   its earlier attempt and a restart neither loses nor repeats a record.
-
-No watermark is involved, so records arriving in any order are all kept, and no
-state grows in the stream: what was landed is the state.
-
-``trigger_once=True`` (the default) processes what is available and stops, which
-suits scheduled runs and tests; ``False`` runs with a processing-time trigger.
+A job decodes a topic stream (Kafka, or an export of it replayed as files), keeps the
+columns its tables need and hands the rows to ``StreamRun.land``. Rows with the
+coordinates (topic, partition, offset) of an earlier one are dropped by a streaming
+``dropDuplicates``; only coordinates are kept as state. There is no watermark, so late
+records are never lost, and the state lives in RocksDB with a change log: a batch reads
+and writes what it touches, however many batches came before.
+
+Each micro-batch writes every table to its own ``batch_id=N`` folder with overwrite, so a
+batch replayed after a failure replaces its earlier attempt and a restart neither loses
+nor repeats a record.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strideflow.operators.decode import COORDINATES
-from strideflow.workspace import path_exists
+from strideflow.workspace import fresh_path, path_exists
 
 BATCH_FOLDER = "batch_id"
-KEYS = "_landed_keys"
 
+# Settings of the state of landed coordinates, used unless the session has its own.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def _landed_before(spark: SparkSession, keys_path: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
-    """Coordinates landed by earlier batches, limited to what this batch could repeat.
 
-    The landed keys are stored by topic partition, so only the folders of the
-    partitions in the batch are listed; a coarse offset range lets row-group
-    statistics skip older files; the exact range per partition is applied by a join
-    with a table of one row per topic partition in the batch (broadcast: its size is
-    bounded by the topic's partition count).
-    """
-    if not path_exists(spark, keys_path):
-        return None
-    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    bounds = ranges.agg(F.collect_set("partition").alias("parts"), F.min("lo").alias("lo"),
-                        F.max("hi").alias("hi")).collect()[0]
-    if not bounds["parts"]:
-        return None
-    landed = (spark.read.parquet(keys_path)
-              .where((F.col(BATCH_FOLDER) != batch_id) & F.col("partition").isin(*bounds["parts"])
-                     & F.col("offset").between(bounds["lo"], bounds["hi"])))
-    exact = landed.join(F.broadcast(ranges), ["topic", "partition"])
-    return exact.where(F.col("offset").between(F.col("lo"), F.col("hi"))).select(*COORDINATES)
-
-
-def run_records(stream: DataFrame, outputs: dict[str, str],
-                split: Callable[[DataFrame], dict[str, DataFrame]], checkpoint: str, keys_path: str,
-                trigger_once: bool = True, processing_time: str = "10 seconds",
-                query_name: str | None = None, wait: bool = True,
-                prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Land each record of a raw topic stream once.
-
-    ``prepare`` (decoding, say) turns a batch of distinct raw records into the rows
-    all outputs share; it runs once per batch and its result is kept in memory while
-    ``split`` maps it to one DataFrame per output table.
+@dataclass(frozen=True)
+class StreamRun:
+    """One run of a streaming job: where it writes, what it reads and how often.
+
+    ``root`` holds the tables and the checkpoint; a job given the same folder again resumes
+    there. ``source`` is any stream with the Kafka source's columns (``stream_kafka``), by
+    default a replay of the data folder's export. ``every`` is the time between batches of a
+    run that goes on until it is stopped ("10 seconds"); without it, the run processes what
+    is there and ends.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Copies are dropped within each task before the shuffle (partial aggregation),
-        # so even a record repeated across a third of the batch reaches one reducer
-        # once per task, never as a third of the rows.
-        fresh = batch.dropDuplicates(COORDINATES)
-        landed = _landed_before(spark, keys_path, fresh, batch_id)
-        if landed is not None:
-            fresh = fresh.join(landed, COORDINATES, "left_anti")
-        rows = (prepare(fresh) if prepare else fresh).persist()
+
+    root: str
+    source: DataFrame | None = None
+    every: str | None = None
+
+    def table(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def land(self, records: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]],
+             then: Callable[[DataFrame], None] | None = None) -> None:
+        """Write each distinct record of a stream to this run's tables; returns when the run ends."""
+        self.start(records, tables, then).awaitTermination()
+
+    def start(self, records: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]],
+              then: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+        """As ``land``, without waiting. ``tables`` makes each table's rows from those of a
+        batch; ``then`` sees the batch after they are written and may stop the run by raising."""
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            reused = len(tables) > 1 or then is not None
+            rows = batch.persist() if reused else batch
+            try:
+                for name, make in tables.items():
+                    make(rows).write.mode("overwrite").parquet(f"{self.table(name)}/{BATCH_FOLDER}={batch_id}")
+                if then:
+                    then(rows)
+            finally:
+                if reused:
+                    rows.unpersist()
+
+        writer = (records.dropDuplicates(COORDINATES).writeStream.foreachBatch(write_batch)
+                  .option("checkpointLocation", f"{self.root}/checkpoint"))
+        writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        # A query keeps the settings that its session has when it starts.
+        conf = records.sparkSession.conf
+        ours = {k: v for k, v in STATE_SETTINGS.items() if k not in conf.getAll}
+        for key, value in ours.items():
+            conf.set(key, value)
         try:
-            parts = split(rows)
-            for name, path in outputs.items():
-                parts[name].write.mode("overwrite").parquet(f"{path}/{BATCH_FOLDER}={batch_id}")
-            (rows.select(*COORDINATES).write.mode("overwrite").partitionBy("partition")
-             .parquet(f"{keys_path}/{BATCH_FOLDER}={batch_id}"))
+            return writer.start()
         finally:
-            rows.unpersist()
+            for key in ours:
+                conf.unset(key)
+
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    if wait:
-        query.awaitTermination()
-    return query
+def new_run(spark: SparkSession, name: str) -> StreamRun:
+    """A run in a new folder."""
+    return StreamRun(fresh_path(spark, "streams", name))
 
 
-def read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by ``run_records``, without the batch folder column."""
+def read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table written by a run, without the batch folder column; empty before the first batch."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
-    return df.select(*schema.fieldNames())
+    return df.drop(BATCH_FOLDER)
 
 
-def show_stream(stream: DataFrame, trigger_once: bool = True, processing_time: str = "10 seconds",
-                wait: bool = True) -> StreamingQuery:
+def show_stream(stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Print each micro-batch to the driver's console (update mode, cells not cut).
 
     The console collects every row to the driver: for inspection and small tests
     only, never for production volumes.
     """
     writer = stream.writeStream.format("console").outputMode("update").option("truncate", False)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    if wait:
-        query.awaitTermination()
-    return query
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()

@@ -1,5 +1,6 @@
 """CSV sources, positional extraction and the console sink."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from strideflow.functions.positional import positional_fields, single_precision_fields, struct_text
@@ -35,20 +36,38 @@ def test_struct_text_route(spark):
     assert df.select(struct_text(F.struct(F.lit(1), F.lit("z")))).collect()[0][0] == "{1, z}"
 
 
-def test_console_sink_runs(spark, sf001):
+def test_console_sink_prints_records(spark, sf001, capfd):
     from strideflow.sources.topic import stream_export
-    s = stream_export(spark, f"{sf001}/accel_messages.parquet").select("topic", "partition", "offset")
-    q = show_stream(s.where("offset < 0"))
-    assert q.lastProgress is not None or q.recentProgress is not None
+    stream = stream_export(spark, f"{sf001}/accel_messages.parquet").select("topic", "partition", "offset")
+    first = spark.read.parquet(f"{sf001}/accel_messages.parquet").selectExpr("min(struct(partition, offset)) m").first()["m"]
+    query = show_stream(stream.where(f"partition = {first['partition']} AND offset = {first['offset']}"))
+    assert query.awaitTermination(60)
+    assert f"|motion-accel|{first['partition']}" in capfd.readouterr().out
 
 
-def test_kafka_starting_offsets():
+def test_kafka_options_list_every_partition():
     import json
 
-    from strideflow.sources.topic import kafka_offsets
-    assert kafka_offsets("motion-accel", None) == "earliest"
-    assert json.loads(kafka_offsets("motion-accel", {1: 40, 0: 7})) == {"motion-accel": {"0": 7, "1": 40}}
-
+    from strideflow.sources.topic import LATEST, kafka_offsets, kafka_options
+    options = kafka_options("broker:9092", "motion-accel", {1: 40}, partitions=3)
+    assert json.loads(options["startingOffsets"]) == {"motion-accel": {"0": -2, "1": 40, "2": -2}}
+    assert json.loads(kafka_offsets("t", {0: 9}, 2, LATEST)) == {"t": {"0": 9, "1": -1}}
+    assert kafka_options("broker:9092", "motion-accel")["startingOffsets"] == "earliest"
+    for starts, partitions in (({1: 40}, None), ({3: 40}, 3)):
+        with pytest.raises(ValueError):
+            kafka_options("broker:9092", "motion-accel", starts, partitions)
+
+
+def test_command_line_options_fit_the_job():
+    from strideflow.__main__ import arguments
+    live = arguments(["score_activity_stream", "/data", "--run", "/runs/a", "--every", "10 seconds",
+                      "--kafka", "broker:9092", "--topic", "motion-accel"])
+    assert (live.run, live.every, live.topic) == ("/runs/a", "10 seconds", "motion-accel")
+    for wrong in (["count_windows", "/data", "--show", "1", "--run", "/runs/a"],
+                  ["score_activity_stream", "/data", "--every", "10 seconds"],
+                  ["score_activity_stream", "/data"]):
+        with pytest.raises(SystemExit):
+            arguments(wrong)
 
 def test_command_line_runner(spark, sf001, tmp_path):
     from strideflow.__main__ import jobs, main

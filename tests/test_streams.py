@@ -4,13 +4,15 @@ import shutil
 
 import pyspark.sql.functions as F
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from strideflow.plans import messages as Mg
 from strideflow.plans import streams as S
-from strideflow.plans.streams import StreamRun
+from strideflow.streaming.runner import StreamRun
 from strideflow.workspace import fresh_path
 
 COORDS = ["topic", "partition", "offset"]
+WHOLE = {"records": lambda rows: rows}
 
 
 def keys(df):
@@ -49,13 +51,9 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
     from strideflow.sources.topic import stream_export
     from strideflow.streaming.runner import read_output
 
-    @S.outputs("records")
-    def split(batch):
-        return {"records": batch}
-
     def once():
         stream = stream_export(spark, str(src))
-        run.land(stream, split)
+        run.land(stream, WHOLE)
         return read_output(spark, run.table("records"), stream.schema)
 
     assert once().count() == first.select(*COORDS).distinct().count()
@@ -96,6 +94,49 @@ def test_offsets_split_is_a_union(spark, sf001):
 def test_strict_policy_halts(spark, sf001):
     r = S.halt_stream_on_invalid(spark, sf001).collect()[0]
     assert r["halted"] is True and "invalid record" in r["error"]
+    landed = S.land_accel_stream(spark, sf001)
+    stops = landed.where("status <> 'valid'").groupBy("topic", "partition").agg(F.min("offset").alias("stop"))
+    before = landed.join(stops, ["topic", "partition"], "left").where("stop IS NULL OR offset < stop")
+    assert r["scored_rows"] == before.count()
+
+
+def test_failed_batch_is_replayed_once(spark, sf001):
+    stream = S.stream_export(spark, f"{sf001}/accel_messages.parquet")
+    run = StreamRun(fresh_path(spark, "streams", "failure-test"))
+
+    def fail(rows):
+        raise OSError("disk full (made up for this test)")
+
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        run.land(stream, WHOLE, then=fail)
+    run.land(stream, WHOLE)
+    out = S.read_output(spark, run.table("records"), stream.schema)
+    raw = spark.read.parquet(f"{sf001}/accel_messages.parquet")
+    assert keys(out) == keys(raw.select(*COORDS).distinct())
+
+
+def test_reports_read_an_existing_run(spark, sf001, tmp_path):
+    from strideflow.plans import activity as A
+    scoring = S.run_activity_scoring(spark, sf001, A.saved_activity_model(spark, sf001))
+    landing = StreamRun(fresh_path(spark, "streams", "landing-test"))
+    landed = S.land_accel_stream(spark, sf001, run=landing).count()
+    nowhere = str(tmp_path)  # holds no topic, so a report that read one would fail
+    counts = S.stream_confusion_counts(spark, nowhere, run=scoring).collect()
+    assert sum(r["records"] for r in counts) == S.scored_rows(spark, scoring).count() > 0
+    rates = S.stream_invalid_rate_by_device(spark, nowhere, run=landing).collect()
+    assert sum(r["records"] for r in rates) == landed
+    assert all(abs(r["invalid_share"] - r["invalid"] / r["records"]) < 1e-12 for r in rates)
+
+
+def test_features_and_served_scores_cover_valid_records(spark, sf001):
+    valid = Mg.decode_accel_messages(spark, sf001)
+    features = S.accel_stream_features(spark, sf001)
+    assert keys(features) == keys(valid)
+    joined = features.join(valid, COORDS).where("features[0] <> ax1 OR features[11] <> ax12")
+    assert joined.count() == 0
+    served = S.train_and_serve_activity_stream(spark, sf001)
+    assert keys(served) == keys(valid)
+    assert served.where("prediction NOT IN (0, 1) OR abs(probability[0] + probability[1] - 1) > 1e-9").count() == 0
 
 
 @pytest.mark.parametrize("job", [S.stream_live_accuracy, S.stream_confusion_counts,
@@ -131,14 +172,10 @@ def test_copies_in_later_batches_land_once(spark, sf001, tmp_path):
     from strideflow.streaming.runner import read_output
     run = StreamRun(fresh_path(spark, "streams", "copies-test"))
 
-    @S.outputs("records")
-    def split(batch):
-        return {"records": batch}
-
     stream = stream_export(spark, str(src))
-    run.land(stream, split)
+    run.land(stream, WHOLE)
     shutil.copy(next((tmp_path / "b").glob("*.parquet")), src / "b.parquet")
-    run.land(stream_export(spark, str(src)), split)
+    run.land(stream_export(spark, str(src)), WHOLE)
     out = read_output(spark, run.table("records"), stream.schema)
     assert out.count() == raw.select(*COORDS).distinct().count()
     assert out.select(*COORDS).distinct().count() == out.count()
@@ -146,15 +183,10 @@ def test_copies_in_later_batches_land_once(spark, sf001, tmp_path):
 
 def test_continuous_trigger_runs_until_stopped(spark, sf001):
     from strideflow.sources.topic import stream_export
-    from strideflow.streaming.runner import read_output, run_records
-    run = StreamRun(fresh_path(spark, "streams", "continuous-test"))
-
-    def split(batch):
-        return {"records": batch}
-
+    from strideflow.streaming.runner import read_output
+    run = StreamRun(fresh_path(spark, "streams", "continuous-test"), every="1 second")
     stream = stream_export(spark, f"{sf001}/accel_messages.parquet")
-    query = run_records(stream, {"records": run.table("records")}, split, run.checkpoint, run.keys,
-                        trigger_once=False, processing_time="1 second", wait=False)
+    query = run.start(stream, WHOLE)
     try:
         query.processAllAvailable()
         assert query.isActive
