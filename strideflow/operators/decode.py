@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from strideflow.functions import json_decode as J
 from strideflow.functions.names import quoted
+from strideflow.sources.tables import NARROW_FEATURES
 
 COORDINATES = ["topic", "partition", "offset"]
 ACCEL_WIRE_FEATURES = [f"acceleration_x{i}" for i in range(1, 13)]
-NARROW_FEATURES = [f"ax{i}" for i in range(1, 13)]
 
 # The fixed 14-field narrow message: twelve x-axis samples, the label and the event time.
 ACCEL_MESSAGE_SCHEMA = T.StructType(

@@ -8,29 +8,21 @@ from pyspark.sql import types as T
 
 from strideflow.functions.logic import all_of, any_of
 from strideflow.functions.names import quoted
-
-NARROW_FEATURES = [f"ax{i}" for i in range(1, 13)]
-
-
-def _all(conds: list[Column]) -> Column:
-    return all_of(conds)
-
-
-def _any(conds: list[Column]) -> Column:
-    return any_of(conds)
+from strideflow.operators.sketches import sketched_quantiles
+from strideflow.sources.tables import NARROW_FEATURES
 
 
 def any_null(features: list[str]) -> Column:
-    return _any([F.col(c).isNull() for c in features])
+    return any_of([F.col(c).isNull() for c in features])
 
 
 def any_nan(features: list[str]) -> Column:
-    return _any([F.isnan(F.col(c)) for c in features])
+    return any_of([F.isnan(F.col(c)) for c in features])
 
 
 def features_present(features: list[str]) -> Column:
     """Every feature non-null and not NaN (what the feature assembler accepts)."""
-    return _all([F.col(c).isNotNull() & ~F.isnan(F.col(c)) for c in features])
+    return all_of([F.col(c).isNotNull() & ~F.isnan(F.col(c)) for c in features])
 
 
 def usable_window(features: list[str] = NARROW_FEATURES, label: str = "activity") -> Column:
@@ -94,42 +86,38 @@ def rejected_windows(df: DataFrame, id_col: str = "window_id") -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def _hash_key(df: DataFrame, keys: list[str]) -> Column:
-    """64-bit hash of the key columns; NaN and -0.0 are made canonical first, so rows
-    that grouping treats as equal hash alike."""
-    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+def _row_text(df: DataFrame, columns: list[str]) -> Column:
+    """A row as text that is equal exactly for rows that grouping treats as equal.
 
-    def canonical(c: str) -> Column:
-        col = F.col(quoted(c))
-        if c in floating:
-            return F.when(F.isnan(col), F.lit(float("nan"))).otherwise(col + F.lit(0.0))
-        return col
+    JSON quotes and separates the values, and nulls keep their place; -0.0 is written as 0.0
+    and times as microseconds, which JSON would cut to milliseconds.
+    """
+    def exact(field: T.StructField) -> Column:
+        col = F.col(quoted(field.name))
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            return col + F.lit(0.0)
+        return F.unix_micros(col) if isinstance(field.dataType, T.TimestampType) else col
 
-    return F.xxhash64(*[canonical(c) for c in keys])
+    by_name = {f.name: f for f in df.schema.fields}
+    values = F.struct(*[exact(by_name[c]).alias(f"c{i}") for i, c in enumerate(columns)])
+    return F.to_json(values, {"ignoreNullFields": "false"})
 
 
-def repeated_groups(df: DataFrame, id_col: str | list[str], extra: dict[str, Column] | None = None) -> DataFrame:
+def repeated_groups(df: DataFrame, id_col: str | list[str], keep: list[str] | None = None,
+                    extra: dict[str, Column] | None = None) -> DataFrame:
     """Groups of rows equal in every column but ``id_col`` (null = null, NaN = NaN).
 
-    Returns the group's columns plus ``first_id`` (smallest id), ``copies`` and the
-    ``extra`` aggregates, for groups of two or more.
-
-    Two passes keep the shuffle small: first only (row hash, count) pairs move,
-    pre-aggregated per task, to find hashes seen twice or more; then only rows with
-    such a hash are grouped exactly, so hash collisions cannot merge distinct rows.
-    The semi-join against the repeated hashes is planned by adaptive execution once
-    their size is known: broadcast when small, joined by shuffle otherwise.
+    Returns ``first_id`` (smallest id), ``copies``, the group's ``keep`` columns and the
+    ``extra`` aggregates, for groups of two or more. Rows are grouped once, by the SHA-256
+    of their text, so the shuffle moves a digest and the columns asked for, however wide
+    the rows are.
     """
     ids = [id_col] if isinstance(id_col, str) else list(id_col)
-    keys = [c for c in df.columns if c not in ids]
-    hashed = df.withColumn("_row_hash", _hash_key(df, keys))
-    repeated = (hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select("_row_hash"))
-    candidates = hashed.join(repeated, "_row_hash", "left_semi").drop("_row_hash")
+    digest = F.unhex(F.sha2(_row_text(df, [c for c in df.columns if c not in ids]), 256))
     aggs = [F.min(ids[0]).alias("first_id"), F.count(F.lit(1)).alias("copies")]
+    aggs += [F.any_value(quoted(c)).alias(c) for c in keep or []]
     aggs += [v.alias(k) for k, v in (extra or {}).items()]
-    return (candidates.groupBy(*[F.col(quoted(c)) for c in keys]).agg(*aggs)
-            .where(F.col("copies") >= 2))
+    return df.groupBy(digest.alias("_row")).agg(*aggs).where(F.col("copies") >= 2).drop("_row")
 
 
 def per_device(df: DataFrame) -> DataFrame:
@@ -143,17 +131,9 @@ def per_device(df: DataFrame) -> DataFrame:
         F.max("window_start").alias("last_start"))
 
 
-def feature_quantiles(df: DataFrame, features: list[str], probs: list[float],
-                      accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles of several columns in one pass, one output row per column.
-
-    All sketches are built in a single global aggregate (merged map-side), and only
-    the small result is reshaped, so the input is scanned once and never multiplied.
-    """
-    sketches = df.agg(F.count(F.lit(1)).alias("rows"),
-                      *[F.percentile_approx(c, probs, accuracy).alias(f"q_{i}")
-                        for i, c in enumerate(features)])
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"q_{i}").alias("q"))
-        for i, c in enumerate(features)]))
-    return sketches.select("rows", stacked.alias("s")).select("s.feature", "rows", "s.q")
+def feature_quantiles(df: DataFrame, features: list[str], probs: list[float]) -> DataFrame:
+    """Approximate quantiles of several columns in one pass, one output row per column:
+    feature, rows and q, an array of values of the column in the order of ``probs``."""
+    found = sketched_quantiles(df, {c: F.col(quoted(c)) for c in features}, probs)
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(quoted(c)).alias("q")) for c in features]))
+    return found.select("rows", stacked.alias("s")).select("s.feature", "rows", "s.q")

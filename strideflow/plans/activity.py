@@ -147,10 +147,10 @@ def holdout_roc_auc(spark: SparkSession, data_dir: str, model_path: str | None =
                     num_bins: int = 1000) -> DataFrame:
     """Held-out ROC AUC of the saved model, exactly and by the binned approximation."""
     scored = score_windows_batch(spark, data_dir, model_path)
-    binned = M.roc_auc_binned(scored, "raw_1", LABEL, num_bins)
+    binned = M.roc_auc_binned(scored, "raw_1", LABEL, num_bins).select("auc")
     return M.roc_auc(scored, "raw_1", LABEL).select(
         F.col("rows").alias("test_rows"), "positives", "auc",
-        F.lit(binned).cast("double").alias("auc_binned"))
+        binned.scalar().alias("auc_binned"))
 
 
 def model_roundtrip_parity(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

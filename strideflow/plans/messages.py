@@ -14,6 +14,7 @@ from strideflow.functions.floats import via_single_precision
 from strideflow.functions.json_decode import VALID
 from strideflow.operators.decode import (COORDINATES, NARROW_FEATURES, decode_accel,
                                          one_per_record, with_starting_offsets)
+from strideflow.operators.sketches import sketched_quantiles
 from strideflow.sources.topic import accel_topic_path, read_export
 from strideflow.workspace import fresh_path
 
@@ -35,8 +36,7 @@ DECODED_COLUMNS = [*COORDINATES, "device_id", *NARROW_FEATURES, "activity", "eve
 
 def accel_records(spark: SparkSession, data_dir: str, topic: str | None = None,
                   starts: dict[int, int] | None = None, source: DataFrame | None = None) -> DataFrame:
-    """The narrow topic decoded (copies not yet dropped); the decode is spread over
-    the cluster's cores when the input's files give fewer tasks.
+    """The narrow topic decoded (copies not yet dropped).
 
     ``source`` may be any batch DataFrame with the Kafka source's columns (for
     example ``sources.topic.read_kafka``); by default the export in ``data_dir``.
@@ -130,13 +130,11 @@ def late_message_report(spark: SparkSession, data_dir: str, lateness_seconds: fl
         F.max(lag).alias("max_lag_seconds"))
 
 
-def message_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def message_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of delivery lag per partition (mergeable sketches)."""
-    q = F.percentile_approx(_lag_seconds(), [0.5, 0.9, 0.99], accuracy)
-    return (_timed_records(spark, data_dir).groupBy("partition")
-            .agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
-            .select("partition", "records", F.col("q")[0].alias("p50"),
-                    F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+    lags = sketched_quantiles(_timed_records(spark, data_dir), {"q": _lag_seconds()}, [0.5, 0.9, 0.99], ["partition"])
+    return lags.select("partition", F.col("rows").alias("records"), F.col("q")[0].alias("p50"),
+                       F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
 def distinct_devices_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

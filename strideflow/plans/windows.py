@@ -56,7 +56,7 @@ def validate_training_windows(spark: SparkSession, data_dir: str,
 
 def duplicate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows ingested more than once under different ids."""
-    groups = Q.repeated_groups(windows(spark, data_dir), "window_id")
+    groups = Q.repeated_groups(windows(spark, data_dir), "window_id", keep=["device_id", "window_start"])
     return groups.select(F.col("first_id").alias("first_window_id"), "copies",
                          "device_id", "window_start")
 
