@@ -119,3 +119,22 @@ def test_wide_outcomes_match_python(spark, data_root, folder):
         want[s] = want.get(s, 0) + 1
     got = {r["status"]: r["records"] for r in H.har_decode_outcomes(spark, data_dir).collect()}
     assert got == want
+
+
+def test_wide_stream_scores_equal_the_pipeline(spark, sf01):
+    # Few small trees: the scores' route matters here, not their quality.
+    from strideflow.operators import model as ML
+    from strideflow.workspace import fresh_path
+    model = H.fit_har_model(spark, sf01, ML.ForestSettings(num_trees=3, max_depth=3))
+    path = ML.save_model(spark, model, fresh_path(spark, "models", "small-wide"))
+    parity = H.har_stream_batch_parity(spark, sf01, model_path=path).collect()[0]
+    assert parity["stream_rows"] == parity["batch_rows"] > 0
+    assert parity["missing_rows"] == 0 and parity["mismatched_predictions"] == 0
+    # rows scored from one vector get what the whole pipeline gives their columns
+    features = H.feature_columns(spark, sf01)
+    rows = H._usable(H.har_test(spark, sf01), features)
+    packed = rows.selectExpr("'t' topic", "0 partition", "sample_id offset", "activity Activity", "'valid' status",
+                             f"array({', '.join(reversed(features))}) feature_values")
+    got = H._score_har(model, packed, features[::-1]).select("offset", "prediction").collect()
+    want = model.transform(rows).select("sample_id", "prediction").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) != []
