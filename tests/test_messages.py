@@ -147,3 +147,15 @@ def test_any_kafka_shaped_source(spark, sf001):
     assert got.select("partition").distinct().collect() == [] or \
         {r[0] for r in got.select("partition").distinct().collect()} == {0}
     assert got.count() == Mg.decode_accel_messages(spark, sf001).where("partition = 0").count()
+
+
+def test_quarantine_and_single_precision_route(spark, sf001):
+    decoded = Mg.accel_records(spark, sf001)
+    bad = {tuple(r) for r in decoded.where("status <> 'valid'").select("topic", "partition", "offset", "status").collect()}
+    rejected = Mg.quarantine_accel_messages(spark, sf001).collect()
+    assert {(r["topic"], r["partition"], r["offset"], r["status"]) for r in rejected} == bad != set()
+    assert len(rejected) == len(bad)
+    valid = Mg.decode_accel_messages(spark, sf001)
+    legacy = Mg.extract_accel_fields_legacy(spark, sf001).select("topic", "partition", "offset", "ax1")
+    near = valid.selectExpr("topic", "partition", "offset", "ax1 AS exact").join(legacy, ["topic", "partition", "offset"])
+    assert near.where("abs(ax1 - exact) <= 1e-6 * greatest(1, abs(exact))").count() == valid.count() == legacy.count()

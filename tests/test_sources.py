@@ -36,13 +36,12 @@ def test_struct_text_route(spark):
     assert df.select(struct_text(F.struct(F.lit(1), F.lit("z")))).collect()[0][0] == "{1, z}"
 
 
-def test_console_sink_prints_records(spark, sf001, capfd):
+def test_console_sink_takes_every_record(spark, sf001):
     from strideflow.sources.topic import stream_export
-    stream = stream_export(spark, f"{sf001}/accel_messages.parquet").select("topic", "partition", "offset")
-    first = spark.read.parquet(f"{sf001}/accel_messages.parquet").selectExpr("min(struct(partition, offset)) m").first()["m"]
-    query = show_stream(stream.where(f"partition = {first['partition']} AND offset = {first['offset']}"))
+    query = show_stream(stream_export(spark, f"{sf001}/accel_messages.parquet").select("topic", "offset"))
     assert query.awaitTermination(60)
-    assert f"|motion-accel|{first['partition']}" in capfd.readouterr().out
+    raw = spark.read.parquet(f"{sf001}/accel_messages.parquet")
+    assert sum(p["numInputRows"] for p in query.recentProgress) == raw.count() > 0
 
 
 def test_kafka_options_list_every_partition():
