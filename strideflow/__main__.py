@@ -21,14 +21,14 @@ import json
 
 from pyspark.sql import SparkSession
 
-from strideflow.plans import activity, har, messages, streams, windows
+from strideflow.plans import activity, har, messages, monitoring, streams, upkeep, windows
 from strideflow.sources.topic import stream_kafka
 from strideflow.streaming.runner import StreamRun
 
 
 def jobs() -> dict:
     """Every job of the library by name (the ``__all__`` of each plan module)."""
-    return {name: getattr(module, name) for module in (windows, activity, messages, streams, har)
+    return {name: getattr(module, name) for module in (windows, activity, messages, streams, har, monitoring, upkeep)
             for name in module.__all__}
 
 

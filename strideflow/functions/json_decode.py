@@ -77,9 +77,17 @@ def parse_text(text: Column, field_names: list[str]) -> Column:
     return _parse(text, [T.StructField(n, T.StringType()) for n in field_names])
 
 
+def parse_fields(text: Column) -> Column:
+    """``[text]`` parsed with all its fields, whatever their names, as maps of names to text."""
+    return _parse_items(text, T.MapType(T.StringType(), T.StringType()))
+
+
 def _parse(text: Column, fields: list[T.StructField]) -> Column:
+    return _parse_items(text, T.StructType([*fields, T.StructField(_END_FIELD, T.StringType())]))
+
+
+def _parse_items(text: Column, item: T.DataType) -> Column:
     """``[text, end marker]`` parsed as an array of objects, single-quoted names refused."""
-    item = T.StructType([*fields, T.StructField(_END_FIELD, T.StringType())])
     return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":"1"}}]')), T.ArrayType(item), _STRICT)
 
 

@@ -68,7 +68,7 @@ def _usable(df: DataFrame, features: list[str]) -> DataFrame:
     return df.where(Q.usable_sample(features))
 
 
-def _both_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def both_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return (har_train(spark, data_dir).withColumn("part", F.lit(TRAIN))
             .unionByName(har_test(spark, data_dir).withColumn("part", F.lit(TEST))))
 
@@ -90,7 +90,7 @@ def har_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per part: rows, usable rows, feature count, classes among usable rows, subjects."""
     features = feature_columns(spark, data_dir)
     usable = Q.usable_sample(features)
-    both = _both_tables(spark, data_dir).select("part", "subject", LABEL, usable.alias("usable"))
+    both = both_tables(spark, data_dir).select("part", "subject", LABEL, usable.alias("usable"))
     return both.groupBy("part").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("usable").alias("usable_rows"),
         F.lit(len(features)).cast("int").alias("num_features"),
@@ -112,7 +112,7 @@ def _manifest_ordered_features(spark: SparkSession, data_dir: str) -> list[str]:
 def assemble_har_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable rows of both tables with the 561 features in one array, manifest order."""
     ordered = _manifest_ordered_features(spark, data_dir)
-    both = _usable(_both_tables(spark, data_dir), ordered)
+    both = _usable(both_tables(spark, data_dir), ordered)
     packed = F.expr(f"array({', '.join(quoted(c) for c in ordered)})")
     return both.select("part", "sample_id", packed.alias("features"), LABEL)
 
@@ -138,14 +138,14 @@ def har_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def har_activity_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (activity, name) with names trimmed and upper-cased."""
-    both = _both_tables(spark, data_dir).where(F.col("activity_name").isNotNull())
+    both = both_tables(spark, data_dir).where(F.col("activity_name").isNotNull())
     name = F.upper(F.regexp_replace("activity_name", r"^\s+|\s+$", ""))
     return both.groupBy(LABEL, name.alias("activity_name")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def har_subject_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject: rows in the training and in the test table."""
-    both = _both_tables(spark, data_dir).select("subject", "part")
+    both = both_tables(spark, data_dir).select("subject", "part")
     return both.groupBy("subject").agg(
         F.count_if(F.col("part") == TRAIN).alias("train_rows"),
         F.count_if(F.col("part") == TEST).alias("test_rows"))
@@ -153,7 +153,7 @@ def har_subject_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def har_duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples stored more than once under different ids, within or across the tables."""
-    both = _both_tables(spark, data_dir)
+    both = both_tables(spark, data_dir)
     groups = Q.repeated_groups(both, ["sample_id", "part"], extra={
         "in_train": F.count_if(F.col("part") == TRAIN), "in_test": F.count_if(F.col("part") == TEST)})
     return groups.select(F.col("first_id").alias("first_sample_id"), "copies", "in_train", "in_test")
@@ -192,7 +192,7 @@ def train_har_model(spark: SparkSession, data_dir: str, model_path: str | None =
                           else ML.save_current(spark, har_model_name(data_dir), fitted))
     features = feature_columns(spark, data_dir)
     usable = Q.usable_sample(features)
-    both = _both_tables(spark, data_dir).select("part", usable.alias("usable"))
+    both = both_tables(spark, data_dir).select("part", usable.alias("usable"))
     counts = both.agg(F.count_if(F.col("usable") & (F.col("part") == TRAIN)).alias("train_rows"),
                       F.count_if(F.col("usable") & (F.col("part") == TEST)).alias("test_rows"),
                       F.count_if(~F.col("usable")).alias("rejected_rows"))

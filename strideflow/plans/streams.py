@@ -29,6 +29,7 @@ from strideflow.plans import activity as A
 from strideflow.plans.messages import decode_accel_messages, rejected_accel_records
 from strideflow.sources.topic import accel_topic_path, stream_export
 from strideflow.streaming.runner import StreamRun, new_run, read_output
+from strideflow.workspace import path_exists
 
 # The jobs of this module, each a function of (spark, data_dir).
 __all__ = [
@@ -36,6 +37,7 @@ __all__ = [
     "land_accel_stream",
     "accel_stream_features",
     "score_activity_stream",
+    "resume_scoring_run",
     "train_and_serve_activity_stream",
     "halt_stream_on_invalid",
     "stream_batch_parity",
@@ -57,6 +59,7 @@ _SCORED = ("topic string, partition int, offset bigint, activity int, probabilit
            "device_id string, event_time timestamp, broker_time timestamp")
 _REJECTED = ("topic string, partition int, offset bigint, broker_time timestamp, device_id string, status string, "
              "value_bytes int, value_text string")
+_SESSIONS = "session int, scored long, rejected long"
 
 
 def accel_stream(spark: SparkSession, data_dir: str, run: StreamRun, topic: str | None = None,
@@ -146,6 +149,29 @@ def score_activity_stream(spark: SparkSession, data_dir: str, model_path: str |
     return scored_rows(spark, run).select(*SCORE_COLUMNS)
 
 
+def resume_scoring_run(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                       model_path: str | None = None, topic: str | None = None,
+                       starts: dict[int, int] | None = None) -> DataFrame:
+    """Start a scoring run in a folder, or go on where the last session in it stopped.
+
+    The first session keeps the model in the run's folder, so later ones need only that folder
+    and the topic. Returns one row per session so far: session (1, 2, ...), and the records
+    that it added to the run's ``scores`` and ``rejected`` tables. What a session landed before
+    it crashed counts for the next one.
+    """
+    run = run or new_run(spark, "accel_scoring")
+    own = run.table("model")
+    if not path_exists(spark, own):
+        ML.save_model(spark, A.saved_activity_model(spark, data_dir, model_path), own)
+    run_activity_scoring(spark, data_dir, ML.load_model(own), topic, starts, run)
+    sessions = read_output(spark, run.table("sessions"), _SESSIONS)
+    before = sessions.agg(F.count(F.lit(1)), F.coalesce(F.sum("scored"), F.lit(0)),
+                          F.coalesce(F.sum("rejected"), F.lit(0))).first()
+    added = (before[0] + 1, scored_rows(spark, run).count() - before[1], rejected_rows(spark, run).count() - before[2])
+    spark.createDataFrame([added], _SESSIONS).coalesce(1).write.mode("append").parquet(run.table("sessions"))
+    return read_output(spark, run.table("sessions"), _SESSIONS)
+
+
 def train_and_serve_activity_stream(spark: SparkSession, data_dir: str,
                                     run: StreamRun | None = None) -> DataFrame:
     """Train the binary forest on the train part, then score the stream with it in the same job.
