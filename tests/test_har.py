@@ -138,3 +138,36 @@ def test_wide_stream_scores_equal_the_pipeline(spark, sf01):
     got = H._score_har(model, packed, features[::-1]).select("offset", "prediction").collect()
     want = model.transform(rows).select("sample_id", "prediction").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want)) != []
+
+
+def test_wide_records_and_their_scores_match_python(spark, sf1):
+    import json
+    from collections import Counter
+
+    from strideflow.operators import model as ML
+    from strideflow.workspace import fresh_path
+    names = [r["column_name"] for r in H.har_message_schema(spark, sf1).orderBy("position").collect()]
+    features = names[:561]
+    records = {(r["topic"], r["partition"], r["offset"]): r["value"]
+               for r in spark.read.parquet(f"{sf1}/har_messages.parquet").collect()}
+    want = {k: _wide_status(v, features) for k, v in records.items()}
+
+    decoded = {(r["topic"], r["partition"], r["offset"]): r for r in H.decode_har_stream(spark, sf1).collect()}
+    assert {k: r["status"] for k, r in decoded.items()} == want
+    for key in [k for k, status in want.items() if status == "valid"]:
+        sent, got = json.loads(records[key]), decoded[key]
+        assert got["feature_values"] == [float(sent[n]) for n in features]
+        assert got["Activity"] == sent["Activity"] and got["ActivityName"] == sent["ActivityName"]
+
+    rejected = {(r["topic"], r["partition"], r["offset"]): (r["status"], r["value_bytes"])
+                for r in H.quarantine_har_messages(spark, sf1).collect()}
+    assert rejected == {k: (s, None if records[k] is None else len(records[k])) for k, s in want.items() if s != "valid"}
+
+    # Few small trees: the figures' arithmetic matters here, not the model's quality.
+    path = ML.save_model(spark, H.fit_har_model(spark, sf1, ML.ForestSettings(num_trees=3, max_depth=3)),
+                         fresh_path(spark, "models", "small-wide"))
+    pairs = Counter((r["activity"], int(r["prediction"])) for r in H.score_har_test(spark, sf1, path).collect())
+    assert {(r["activity"], r["prediction"]): r["rows"] for r in H.har_confusion_counts(spark, sf1, path).collect()} == pairs
+    live = [r for r in H.score_har_stream(spark, sf1, path).collect() if r["Activity"] is not None]
+    correct = sum(r["prediction"] == r["Activity"] for r in live)
+    assert tuple(H.har_stream_live_accuracy(spark, sf1, path).first()) == (len(live), correct, correct / len(live))
