@@ -1,10 +1,10 @@
 """A hidden Markov language model of whole documents.
 
-Words come in classes: each frequent word is a class of its own, all others fall into
-classes by their shape. Hidden states emit classes; within a class a word has its share of
-the corpus count. Baum-Welch training goes over the whole corpus: every task returns its
-expected counts, Spark adds them up, and only these sums reach the driver. Word counts stay
-distributed, as they grow with the corpus.
+Words come in classes: each word that occurs often enough to learn from is a class of its
+own, however many there are; all others fall into classes by their shape. Hidden states emit
+classes; within a class a word has its share of the corpus count. Baum-Welch training goes
+over the whole corpus: every task returns the expected counts of the words it met, Spark adds
+them up by word, and only these sums reach the driver. Counts of all words stay distributed.
 """
 
 from __future__ import annotations
@@ -22,16 +22,20 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Struc
 from strideflow.functions.names import quoted
 from strideflow.llm.texts import Words, blocks, scan, split_words
 
-#: Words with a class of their own: the most frequent ones.
-FREQUENT = 20_000
+#: Words that occur at least so often have a class of their own.
+FREQUENT = 5
 STATES = 6
 ROUNDS = 3
 SMOOTHING = 0.1
+#: Occurrences that each class has beyond its own, spread over the states like all words.
+LEAN = 0.5
 SEED = 4
 #: Shape classes of the other words: length up to 15 bytes, and whether the last byte is a letter.
 SHAPES = 32
 #: Words per column when a block of texts is swept in parallel columns.
 COLUMN = 512
+#: Rows of expected counts that leave a task at a time.
+PART_ROWS = 1 << 16
 
 
 #: Bytes of letters, digits and characters beyond ASCII.
@@ -112,8 +116,8 @@ def backward(model: Model, tokens: np.ndarray, first: np.ndarray, scale: np.ndar
         after = following
 
 
-def expected_counts(model: Model, texts: pa.Array) -> np.ndarray:
-    """Baum-Welch counts of a block of texts in one array: starts, changes, emissions."""
+def add_expected_counts(total: np.ndarray, model: Model, texts: pa.Array) -> None:
+    """Add the Baum-Welch counts of a block of texts, by state: a row of starts, changes, emissions."""
     tokens, starts, _ = classes(split_words(texts), model.frequent)
     table, first = _columns(tokens, starts, len(model.emit) - 1)
     states, scale = forward(model, table, first)
@@ -126,17 +130,21 @@ def expected_counts(model: Model, texts: pa.Array) -> np.ndarray:
     inner[starts] = False
     inner = np.flatnonzero(inner)
     ahead = model.emit[tokens[inner]] * later[inner] / scale[inner]
-    changes = model.change * (states[inner - 1].T @ ahead)
-    emissions = np.stack([np.bincount(tokens, s, len(model.emit)) for s in shares.T], 1)
-    return np.concatenate([shares[starts].sum(0), changes.ravel(), emissions.ravel()])
+    s = len(model.start)
+    total[0] += shares[starts].sum(0)
+    total[1:1 + s] += model.change * (states[inner - 1].T @ ahead)
+    for column, share in zip(total[1 + s:].T, shares.T):
+        np.add.at(column, tokens, share)  # its cost depends on the block, not on the vocabulary
 
 
 def _updated(model: Model, counts: np.ndarray) -> Model:
     """The model that the expected counts suggest, smoothed."""
     s = len(model.start)
-    start, change, emit = counts[:s] + 1, counts[s:s + s * s].reshape(s, s) + 1, counts[s + s * s:].reshape(-1, s)
+    start, change, emit = counts[0] + 1, counts[1:1 + s] + 1, counts[1 + s:]
     # a state's rare classes lean on how often all states emit them
     emit = emit + 5 * s * (emit.sum(1, keepdims=True) + SMOOTHING) / (emit.sum() + SMOOTHING * len(emit))
+    # and each class on how often the states are visited, as if it occurred a few times more
+    emit = emit + LEAN * emit.sum(0) / emit.sum()
     return Model(model.frequent, model.counts, start / start.sum(), change / change.sum(1, keepdims=True), emit / emit.sum(0))
 
 
@@ -158,8 +166,12 @@ def count_words(docs: DataFrame, text_column: str) -> DataFrame:
 
 def train(docs: DataFrame, counts: DataFrame, text_column: str = "text", frequent: int = FREQUENT,
           states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over all documents, from word counts of the same documents."""
-    top = counts.orderBy(F.desc("count"), "word").limit(frequent).toArrow()
+    """Baum-Welch over all documents, from word counts of the same documents.
+
+    Every word that occurs at least ``frequent`` times has emissions of its own, so the
+    model grows with the corpus.
+    """
+    top = counts.where(F.col("count") >= frequent).orderBy(F.desc("count"), "word").toArrow()
     words = top["word"].combine_chunks().cast(pa.binary()) if top.num_rows else pa.array([], pa.binary())
     draw = np.random.default_rng(SEED)
     share = np.concatenate([top["count"].to_numpy(), np.full(SHAPES + 1, max(1.0, top.num_rows))]).astype(float)
@@ -167,7 +179,6 @@ def train(docs: DataFrame, counts: DataFrame, text_column: str = "text", frequen
     change = np.full((states, states), 0.1 / max(1, states - 1)) + (0.9 - 0.1 / max(1, states - 1)) * np.eye(states)
     model = Model(words, top["count"].to_numpy(), np.full(states, 1 / states), change / change.sum(1, keepdims=True), emit / emit.sum(0))
     text = docs.select(F.col(quoted(text_column)).cast("string").alias("text"))
-    found = StructType([StructField("counts", BinaryType())])
     for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
         model = _updated(model, _summed(text, shared))
@@ -177,20 +188,25 @@ def train(docs: DataFrame, counts: DataFrame, text_column: str = "text", frequen
 
 def _summed(text: DataFrame, shared) -> np.ndarray:
     """Expected counts over all texts: summed in each task, then across tasks by place."""
+    model = shared.value
+    states = len(model.start)
+    size = 1 + states + len(model.emit), states
+    names = [f"n{k}" for k in range(states)]
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
+        total = np.zeros(size)
         for batch in batches:
             texts = pc.fill_null(batch.column(0), "").cast(pa.string())
             for first, count in blocks(texts):
-                total = total + expected_counts(shared.value, texts.slice(first, count))
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "n"])
+                add_expected_counts(total, shared.value, texts.slice(first, count))
+        met = np.flatnonzero(total.any(1))
+        for part in np.split(met, range(PART_ROWS, len(met), PART_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, total[part].T.copy())], names=["place", *names])
 
-    model = shared.value
-    size = len(model.start) * (1 + len(model.start) + len(model.emit))
-    sums = text.mapInArrow(add, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    sums = (text.mapInArrow(add, ", ".join(["place long", *(f"{n} double" for n in names)]))
+            .groupBy("place").agg(*[F.sum(n).alias(n) for n in names]).toArrow())
     counts = np.zeros(size)
-    counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    counts[sums["place"].to_numpy()] = np.stack([sums[n].to_numpy() for n in names], 1)
     return counts
 
 

@@ -100,3 +100,12 @@ def test_language_model_scores(spark):
     assert got[4].n_known == 1 and math.isclose(got[4].base_score, share(0) + share(24))
     assert got[2].n_tokens == 1 and math.isclose(got[2].score, got[3].score)
     assert got[5].score > got[0].score > got[4].score - 5
+
+
+def test_every_repeated_word_has_its_own_emissions(spark):
+    words = [f"w{k:05d}" for k in range(24_000)]  # all of one shape
+    texts = [" ".join(words[k::8]) for k in range(8)] * 5 + ["once"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = language_model.train(docs, language_model.count_words(docs, "text"), rounds=1)
+    assert sorted(model.frequent.to_pylist()) == [w.encode() for w in words]
+    assert len(np.unique(model.emit[:len(words)].round(12), axis=0)) > 20_000
