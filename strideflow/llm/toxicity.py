@@ -30,7 +30,7 @@ PREFIXES = (4, 5, 6, 7, 8)
 LEAST_PURITY = 0.6
 #: Less likely tokens don't count towards a document's score, or long texts would add up to toxic ones.
 LEAST_MARGINAL = 0.05
-#: Tokens around a labelled token that training looks at.
+#: Tokens around a token with evidence that training looks at.
 CONTEXT = 4
 #: Training also looks at one stretch of ordinary text in so many tokens.
 SPACING = 300
@@ -98,9 +98,10 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     if not len(vocabulary):
         return none
     numbers = np.stack([pc.fill_null(pc.index_in(f, vocabulary), len(vocabulary)).to_numpy() for f in features], 1)
-    marked = ((numbers < len(vocabulary)).any(1)[codes] & (label == 1)).astype(np.int64)
-    # the tokens around labelled ones, and evenly spread stretches of the rest
-    centres = np.flatnonzero(marked | (np.arange(len(codes)) % SPACING == 0))
+    known = (numbers < len(vocabulary)).any(1)[codes]
+    marked = (known & (label == 1)).astype(np.int64)
+    # the tokens around all that carry evidence, in clean texts too, and evenly spread stretches of the rest
+    centres = np.flatnonzero(known | (np.arange(len(codes)) % SPACING == 0))
     near = np.unique(np.clip(centres[:, None] + np.arange(-CONTEXT, CONTEXT + 1), 0, len(codes) - 1))
     begins = first[near] | np.concatenate([[True], np.diff(near) > 1])
     weights, bias, change = crf.fit(numbers[codes[near]], len(vocabulary), begins, marked[near])

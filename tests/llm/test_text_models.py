@@ -44,6 +44,17 @@ def test_toxicity_on_held_out_texts(spark, labelled):
     assert len(odd) == 5 and all(r.found.score < 0.5 for r in odd)
 
 
+def test_words_that_clean_texts_hold_too_weigh_less():
+    # made-up texts: 100 rude and 30 of 400 clean ones hold the same invented word
+    draw = np.random.default_rng(7)
+    texts = [" ".join(f"w{x}" for x in draw.integers(0, 300, 40)) + " grumbo" * (k < 130) + f" w{k % 290}" for k in range(500)]
+    texts = pa.array(texts)
+    model = toxicity.fit(texts, (np.arange(500) < 100).astype(np.int64))
+    split = toxicity.split_words(texts, toxicity.ALPHANUMERIC)
+    p = toxicity._expected(model, split)[1][np.array(split.words.to_pylist()) == b"grumbo"]
+    assert len(p) == 130 and abs(p.mean() - 100 / 130) < 0.08
+
+
 def test_toxicity_without_toxic_examples(spark, labelled):
     model = toxicity.train(labelled.select("doc_id", "text"), labelled.where("toxic = 0"))
     assert toxicity.score(labelled, model, ["doc_id"]).where("found.score >= 0.5").count() == 0
