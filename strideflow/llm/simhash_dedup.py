@@ -145,25 +145,36 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    groups = graph.components(links(classes, max_bits))
-    rooted = (classes.join(groups, classes["fingerprint"] == groups["node"], "left")
-              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
+    rooted = _rooted(classes, max_bits)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     member = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return (prints.join(member, "fingerprint")
             .select(F.col("id").alias(id_column), "fingerprint", "component_id"))
 
 
+def _rooted(classes: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint``, ``first`` and ``root``, the smallest fingerprint connected to it."""
+    groups = graph.components(links(classes, max_bits))
+    return (classes.join(groups, classes["fingerprint"] == groups["node"], "left")
+            .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
+
+
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    All columns stay. Of rows that repeat the kept id, one stays; rows without an id
-    cannot be told apart and are all kept.
+    All columns stay. Documents are told apart by id and text, so different texts under one
+    id count as different documents. A document without an id is kept only if no other of
+    its group has one; among equal ids a hash of the text decides, and of equal rows one stays.
     """
-    groups = near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
-    kept = groups.where(F.col(quoted(id_column)) == F.col("component_id")).select(
-        F.col(quoted(id_column)).alias("kept_id")).distinct()
-    named = docs.where(F.col(quoted(id_column)).isNotNull()).dropDuplicates([id_column])
-    unnamed = docs.where(F.col(quoted(id_column)).isNull())
-    return named.join(kept, named[quoted(id_column)] == kept["kept_id"], "left_semi").unionByName(unnamed)
+    checkpoint_root(docs.sparkSession)
+    own_id, text = F.col(quoted(id_column)), F.col(quoted(text_column)).cast("string")
+    # two hashes, as one of 64 bits could be shared by chance; nulls leave a hash as it is, so they are marked
+    marks = [F.xxhash64(F.lit(seed), own_id.isNull(), own_id, text.isNull(), text).alias(name)
+             for seed, name in ((1, "mark"), (2, "check"))]
+    keyed = docs.select(F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), *marks).alias("key"), text.alias("text"))
+    prints = fingerprints(keyed, "key", "text", shingle_words).checkpoint()
+    groups = _rooted(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), max_bits)
+    kept = groups.groupBy("root").agg(F.min("first").alias("key")).select("key.mark", "key.check")
+    rows = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row"), *marks)
+    return rows.join(kept, ["mark", "check"], "left_semi").dropDuplicates(["mark", "check"]).select("row.*")

@@ -43,6 +43,14 @@ def test_simhash_groups_match_all_pairs(spark):
     assert kept.columns == docs.columns and kept.where("doc_id = 0").count() == 1
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    draw = np.random.default_rng(6)
+    a, b, c, d = (" ".join(f"w{x}" for x in draw.integers(0, 500, 200)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, b), (2, b), (None, c), (None, c), (None, a), (3, d), (3, d)]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(1, a), (1, b), (None, c), (3, d)]))
+
+
 def test_full_buckets_are_split_without_losing_pairs(spark, monkeypatch):
     monkeypatch.setattr(buckets, "BLOCK_ROWS", 4)
     prints = spark.createDataFrame([(1 << k,) for k in range(40)] + [(-1,)], "fingerprint long")
