@@ -38,10 +38,10 @@ class Phrases(NamedTuple):
     vocabulary: pa.Array
     codes: np.ndarray
     lengths: np.ndarray
-    owners: list[list[str]]  # the items that hold each window
+    owners: list[list[str]]  # the items that hold each window, those without an id left out
 
 
-def windows(items: list[tuple[str, str]], size: int) -> Phrases:
+def windows(items: list[tuple[str | None, str]], size: int) -> Phrases:
     """All windows of ``size`` words of each item; a shorter item is one window."""
     split = split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
     coded = split.words.dictionary_encode()
@@ -49,7 +49,7 @@ def windows(items: list[tuple[str, str]], size: int) -> Phrases:
     owners: dict[tuple[int, ...], set[str]] = {}
     for (item, _), a, b in zip(items, split.bounds[:-1], split.bounds[1:]):
         for at in range(a, max(a + 1, b - size + 1)) if b > a else ():
-            owners.setdefault(tuple(codes[at:min(at + size, b)].tolist()), set()).add(item)
+            owners.setdefault(tuple(codes[at:min(at + size, b)].tolist()), set()).update(() if item is None else (item,))
     table = np.zeros((len(owners), size), np.int64)
     for row, phrase in enumerate(owners):
         table[row, :len(phrase)] = phrase
@@ -150,11 +150,11 @@ def scan_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], text_c
     inside any occurrence), ``items`` (ids of items with an occurring window, as sorted
     text), ``hits`` and ``spans`` (start and end, exclusive, of each merged passage, in
     words and in code points) and, if asked for, ``clean`` (the text without the spans,
-    null if it has none). Null texts have no words; items without words and null ids
-    match nothing. The benchmark is read in passes of bounded size.
+    null if it has none). Null texts have no words; items without words match nothing.
+    Passages of items with a null id count like any other, but add nothing to ``items``. The benchmark is read in passes of bounded size.
     """
     items = benchmark.select(F.col(quoted(item_column)).cast("string").alias("item"),
-                             F.col(quoted(item_text)).cast("string").alias("text")).dropna().distinct()
+                             F.col(quoted(item_text)).cast("string").alias("text")).dropna(subset=["text"]).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
     state = docs

@@ -23,7 +23,7 @@ def hits(text, items, size):
             for k in range(len(text) - len(window) + 1):
                 if text[k:k + len(window)] == window:
                     hit.update(range(k, k + len(window)))
-                    found.add(str(item))
+                    found.update([] if item is None else [str(item)])
     return len(text), len(hit), sorted(found)
 
 
@@ -39,10 +39,10 @@ def test_index_finds_all_places():
 
 
 def test_passages_match_a_plain_search(spark, monkeypatch):
-    items = [(1, "a b c d e"), (2, "B, c! d"), (3, "é"), (4, ""), (10, "x x x x")]
+    items = [(1, "a b c d e"), (2, "B, c! d"), (3, "é"), (4, ""), (10, "x x x x"), (None, "nothing here")]
     texts = ["A b-c d e f", "x x x x x x", "b c", "é É", "", None, "a b c d a b c d e", "nothing here"] * 3
     docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, found long")
-    bench = spark.createDataFrame(items + [(None, "nothing here"), (5, None)], "item_id long, text string")
+    bench = spark.createDataFrame(items + [(5, None)], "item_id long, text string")
     for limit in (1 << 20, 8):  # one pass, several passes
         monkeypatch.setattr(decontaminate, "PASS_BYTES", limit)
         got = decontaminate.scan_passages(docs, bench, ["doc_id", "found"], window_words=4).collect()
