@@ -27,7 +27,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title noscript iframe noembed noframes xmp".split())
 #: Elements that show nothing.
-HIDDEN = frozenset("head script style title template noscript iframe noembed noframes object svg math datalist".split())
+HIDDEN = frozenset("""head script style title template noscript iframe noembed noframes object datalist
+    desc defs metadata symbol annotation annotation-xml""".split())
 #: Elements that start and end lines.
 BLOCK = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre search
@@ -46,7 +47,8 @@ IMPLIED_END = {
     "body": ({"head"}, set()),
 }
 LISTS = ("ul", "ol", "menu", "dir")
-ROW_PARTS = ("thead", "tbody", "tfoot", "tr")
+ROW_GROUPS = ("thead", "tbody", "tfoot")
+CELLS = ("td", "th")
 #: Tables within more tables than this are not aligned.
 DEEPEST_TABLE = 10
 #: Deeper lists are not indented any further.
@@ -141,7 +143,7 @@ def parse(page: str) -> Node:
             body = page[at:stop.start() if stop else len(page)]
             node.children.append(html.unescape(body) if name in ("textarea", "title") else body)
             at = stop.end() if stop else len(page)
-        elif name not in VOID:
+        elif name not in VOID and not (tag[3].endswith("/") and (open_count.get("svg") or open_count.get("math"))):
             stack.append(node)
             open_count[name] = open_count.get(name, 0) + 1
     return root
@@ -206,22 +208,58 @@ class _Page:
         return "\n".join(self.lines).strip("\n")
 
 
-def _rows(table: Node) -> list[list[Node]]:
-    """Cells of each row; rows of a nested table belong to that table."""
-    rows: list[list[Node]] = []
+def _around_cells(table: Node) -> set[int]:
+    """The elements of a table, by identity, that have rows or cells somewhere below them."""
+    found = {id(table)}
+    above: dict[int, Node] = {}
     todo = [table]
     while todo:
         node = todo.pop()
-        if node.tag == "tr":
-            rows.append([c for c in node.children if isinstance(c, Node) and c.shown and c.tag in ("td", "th")])
+        for child in node.children:
+            if isinstance(child, str) or not child.shown or child.tag == "table":
+                continue
+            above[id(child)] = node
+            if child.tag == "tr" or child.tag in CELLS:
+                outer = node
+                while id(outer) not in found:
+                    found.add(id(outer))
+                    outer = above[id(outer)]
+            if child.tag not in CELLS:
+                todo.append(child)
+    return found
+
+
+def _table_parts(table: Node) -> tuple[list[list[Node]], list[Node | str]]:
+    """Cells of each row, and all that stands outside cells; a nested table is one part of its place.
+
+    Cells without a row form one. Elements that wrap rows or cells, such as forms, are looked through.
+    """
+    around = _around_cells(table)
+    rows: list[list[Node]] = [[]]
+    loose: list[Node | str] = []
+    todo: list[Node | str | None] = list(reversed(table.children))
+    while todo:
+        item = todo.pop()
+        if item is None:  # a row or a group of rows begins or ends
+            rows.append([])
+        elif isinstance(item, str):
+            loose.append(item if item.strip() else " ")
+        elif not item.shown:
+            continue
+        elif item.tag in CELLS:
+            rows[-1].append(item)
+        elif item.tag == "tr" or item.tag in ROW_GROUPS:
+            todo += [None, *reversed(item.children), None]
+        elif id(item) in around:
+            todo += reversed(item.children)
         else:
-            todo += [c for c in reversed(node.children) if isinstance(c, Node) and c.shown and c.tag in ROW_PARTS]
-    return [r for r in rows if r]
+            loose.append(item)
+    return [r for r in rows if r], loose
 
 
-def _write_table(table: Node, page: _Page, depth: int) -> None:
+def _write_rows(cells: list[list[Node]], page: _Page, depth: int) -> None:
     """Rows as lines, with the cells of a column one below the other."""
-    rows = [[render(c, depth + 1).split("\n") for c in row] for row in _rows(table)]
+    rows = [[render(c, depth + 1).split("\n") for c in row] for row in cells]
     widths: dict[int, int] = {}
     for row in rows:
         for k, cell in enumerate(row[:-1]):
@@ -246,6 +284,9 @@ def render(root: Node, depth: int = 0) -> str:
         item = todo.pop()
         if isinstance(item, str):
             page.write(item)
+        elif isinstance(item, list):  # the rows of a table
+            page.end_line()
+            _write_rows(item, page, depth)
         elif isinstance(item, tuple):  # the end of an element
             tag, width = item
             page.end_line(gap=tag in APART and not lists)
@@ -260,7 +301,7 @@ def render(root: Node, depth: int = 0) -> str:
         elif item.tag == "br":
             page.end_line(force=True)
         elif item.tag not in BLOCK:
-            if item.tag in ("td", "th"):
+            if item.tag in (*CELLS, "text"):
                 page.write(" ")
             todo += reversed(item.children)
         else:
@@ -279,11 +320,8 @@ def render(root: Node, depth: int = 0) -> str:
             todo.append((item.tag, width))
             if item.tag == "table" and depth < DEEPEST_TABLE:
                 # captions and text outside cells come first
-                for child in item.children:
-                    if isinstance(child, str) or child.tag not in ROW_PARTS:
-                        page.write(child if isinstance(child, str) else render(Node("", children=[child]), depth + 1))
-                page.end_line()
-                _write_table(item, page, depth)
+                rows, loose = _table_parts(item)
+                todo += [rows, *reversed(loose)]
             else:
                 todo += reversed(item.children)
     return page.text()

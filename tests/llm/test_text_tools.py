@@ -79,6 +79,10 @@ def test_mix_reaches_its_targets(spark):
     ("<title>t</title><style>p{}</style><script>'</p>'</script>A<i hidden>B</i><p style='display: none'>C</p>D", "AD"),
     ("a &amp; b<!-- no --><pre>  x\n   y</pre>", "a & b\n\n  x\n   y"),
     ("", ""), ("<", "<"), ("<p", ""), ("</p></div>x", "x"), ("<table><tr><td>" * 200 + "deep", "deep"),
+    ("<table><tr><form><td>x</td><td>y</td></form></tr></table>", "x  y"),
+    ("<table><tbody><td>x</td><td>y</td><tr><td>long<td>z</tbody></table>", "x     y\nlong  z"),
+    ("<table><tr>one <a>two</a><td>x</td></tr></table>", "one two\nx"),
+    ("<svg><desc/><title>t</title><path/><text>label</text></svg> <math><mi>a</mi><mo>=</mo><mn>1</mn></math>", "label a=1"),
 ])
 def test_visible_text(page, text):
     assert visible_text(page).strip("\n") == text
