@@ -37,8 +37,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's target asks for, numbered by ``copy``."""
-    mixed = mixing.mix(docs, keep=docs.columns).where("copies > 0")
+    """The training mix: each document as often as its source's target asks for, numbered by ``copy``.
+
+    A column of that name in the documents gives way to the number.
+    """
+    kept = [c for c in docs.columns if c.lower() != "copy"]
+    mixed = mixing.mix(docs, keep=kept).where("copies > 0")
     return mixed.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
