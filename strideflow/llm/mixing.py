@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strideflow.functions.names import quoted
-from strideflow.workspace import checkpoint_root
+from strideflow.workspace import checkpoint_root, fresh_path
 
-#: Bins of keys per source; the last budgeted one holds about a BINS-th of the source.
-BINS = 10_000
+#: Bins per unit of a key's logarithm: none holds more than about 1 in 2,500 of the texts of one weight.
+BINS = 1_000
 SEED = 7
 
 
@@ -26,7 +26,7 @@ def word_count(text: Column) -> Column:
 
 def quality_weight(text: Column) -> Column:
     """The share of a text that is not symbol noise, squared, and at least 0.01."""
-    plain = F.length(F.translate(text, "#$%&*|!", "")) / F.length(text)
+    plain = F.try_divide(F.length(F.translate(text, "#$%&*|!", "")), F.length(text))
     return F.greatest(F.coalesce(plain * plain, F.lit(0.0)), F.lit(0.01))
 
 
@@ -69,7 +69,7 @@ def mix(docs: DataFrame, keep: list[str], id_column: str = "doc_id", text_column
     uniform = (F.pmod(F.xxhash64(F.col(quoted(id_column)), text, F.lit(SEED)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rows = docs.select(row.alias("row"), F.col(quoted(source_column)).alias("source"), word_count(text).alias("size"),
                        (-F.log(uniform) / quality_weight(text)).alias("key"))
-    rows = rows.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * BINS))
+    rows = rows.withColumn("bin", F.floor(F.log("key") * BINS))
     if text_column not in keep:
         rows = rows.checkpoint()  # small, and read three times
     bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")).checkpoint()
@@ -82,8 +82,11 @@ def mix(docs: DataFrame, keep: list[str], id_column: str = "doc_id", text_column
     ends = (bins.withColumn("upto", upto).withColumnRenamed("source", "of")
             .join(targets, F.col("of").eqNullSafe(F.col("source"))).where("upto >= rest")
             .groupBy("of").agg(F.min(F.struct("bin", (F.col("upto") - F.col("bin_size")).alias("before"))).alias("end")))
-    plan = (targets.join(ends, F.col("source").eqNullSafe(F.col("of")), "left")
-            .select(F.col("source").alias("of"), "source_size", "target", "epochs", "rest", "end").checkpoint())
+    # a written table has a known size, so the join below sends a small plan to all tasks by itself
+    plan_path = fresh_path(docs.sparkSession, "tables", "source-mix")
+    (targets.join(ends, F.col("source").eqNullSafe(F.col("of")), "left")
+     .select(F.col("source").alias("of"), "source_size", "target", "epochs", "rest", "end").write.parquet(plan_path))
+    plan = docs.sparkSession.read.parquet(plan_path)
     placed = rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
     inside = placed.where(F.col("bin") == F.col("end.bin"))
     earlier = F.sum("size").over(Window.partitionBy("source").orderBy("key", "size")

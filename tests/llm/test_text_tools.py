@@ -57,7 +57,7 @@ def test_chat_round_trip(spark):
 
 
 def test_mix_reaches_its_targets(spark):
-    rows = [(k, "w " * (1 + k % 7), "hot" if k % 3 else f"s{k % 4}") for k in range(6000)] + [(None, None, None), (1, "w w", "hot")]
+    rows = [(k, "w " * (1 + k % 7), "hot" if k % 3 else f"s{k % 4}") for k in range(6000)] + [(None, None, None), (1, "w w", "hot"), (2, "", "hot"), (3, "", "only empty")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     first, again = (sorted(map(repr, mixing.mix(docs, ["doc_id", "source"]).collect())) for _ in range(2))
     assert first == again and len(first) == len(rows)
