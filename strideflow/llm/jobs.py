@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.llm import (decontaminate, embedding_dedup, html_text, language_model, mixing, pii, quality, simhash_dedup,
-                            toxicity)
+from strideflow.llm import (decontaminate, embedding_dedup, host_reputation, html_text, language_model, mixing, pii,
+                            quality, simhash_dedup, toxicity, whitening)
+from strideflow.llm.host_reputation import Rule
 from strideflow.sources.tables import read_table
 from strideflow.workspace import checkpoint_root
 
+#: Parts of the web that are allowed or blocked whatever their hosts' reputation.
+PAGE_RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+              Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
+
 
 def remainder(parts: int) -> Column:
     """Which of ``parts`` equal shares a document falls in, by the CRC-32 of its id as text."""
@@ -74,6 +79,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract(read_table(spark, data_dir, "pages"), keep=["page_id", "url"]).select("row.*", "found.text")
 
 
+def page_verdicts(spark: SparkSession, data_dir: str, rules: tuple[Rule, ...] = PAGE_RULES) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by its host's reputation.
+
+    A page counts as bad if the label of its id says that it is toxic or of low quality.
+    """
+    labels = read_table(spark, data_dir, "labels").select(
+        F.col("doc_id").alias("id"), F.expr("quality = 0 OR toxic = 1").alias("bad"))
+    judged = host_reputation.judge(read_table(spark, data_dir, "pages"), labels, list(rules), keep=["page_id"])
+    return judged.select("row.page_id", "host", "path", "rule", "verdict", "bad_share", "bad_bound")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all documents; a third of the labelled ones is held out of training."""
     docs = read_table(spark, data_dir, "documents")
@@ -95,3 +111,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score(docs, counts, model, totals)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """All embeddings along their leading principal components, scaled to unit variance."""
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"), keep=["vec_id"], components=components)
+    return found.select("row.vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
