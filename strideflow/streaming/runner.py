@@ -1,11 +1,9 @@
 """Run streaming plans into tables with checkpoints, each record once.
 
 A job decodes a topic stream (Kafka, or an export of it replayed as files), keeps the
-columns its tables need and hands the rows to ``StreamRun.land``. Rows with the
-coordinates (topic, partition, offset) of an earlier one are dropped by a streaming
-``dropDuplicates``; only coordinates are kept as state. There is no watermark, so late
-records are never lost, and the state lives in RocksDB with a change log: a batch reads
-and writes what it touches, however many batches came before.
+columns its tables need and hands the rows to ``StreamRun.land``. Copies of a record within
+a batch are dropped there, and records that an earlier batch has landed are found by their
+offsets (``streaming.landed``), however late they come again. The stream itself has no state.
 
 Each micro-batch writes every table to its own ``batch_id=N`` folder with overwrite, so a
 batch replayed after a failure replaces its earlier attempt and a restart neither loses
@@ -21,18 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strideflow.operators.decode import COORDINATES
+from strideflow.operators.decode import one_per_record
+from strideflow.streaming.landed import BATCH_FOLDER, LandedOffsets
 from strideflow.workspace import fresh_path, path_exists
 
-BATCH_FOLDER = "batch_id"
-
-# Settings of the state of landed coordinates, used unless the session has its own.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -61,31 +51,22 @@ class StreamRun:
               then: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
         """As ``land``, without waiting. ``tables`` makes each table's rows from those of a
         batch; ``then`` sees the batch after they are written and may stop the run by raising."""
+        landed = LandedOffsets(self.table("landed_offsets"))
+
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            reused = len(tables) > 1 or then is not None
-            rows = batch.persist() if reused else batch
+            rows = one_per_record(batch).persist()
             try:
+                new = landed.split_off_new(rows, batch_id)
                 for name, make in tables.items():
-                    make(rows).write.mode("overwrite").parquet(f"{self.table(name)}/{BATCH_FOLDER}={batch_id}")
+                    make(new).write.mode("overwrite").parquet(f"{self.table(name)}/{BATCH_FOLDER}={batch_id}")
                 if then:
-                    then(rows)
+                    then(new)
             finally:
-                if reused:
-                    rows.unpersist()
+                rows.unpersist()
 
-        writer = (records.dropDuplicates(COORDINATES).writeStream.foreachBatch(write_batch)
-                  .option("checkpointLocation", f"{self.root}/checkpoint"))
+        writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{self.root}/checkpoint")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        # A query keeps the settings that its session has when it starts.
-        conf = records.sparkSession.conf
-        ours = {k: v for k, v in STATE_SETTINGS.items() if k not in conf.getAll}
-        for key, value in ours.items():
-            conf.set(key, value)
-        try:
-            return writer.start()
-        finally:
-            for key in ours:
-                conf.unset(key)
+        return writer.start()
 
 
 def new_run(spark: SparkSession, name: str) -> StreamRun:

@@ -204,3 +204,32 @@ def test_hourly_prediction_share_adds_up(spark, sf001):
     for r in out:
         assert r["event_hour"].minute == 0 and r["event_hour"].second == 0
         assert abs(r["moving_share"] - r["predicted_moving"] / r["scored"]) < 1e-12
+
+
+def test_late_and_repeated_records_land_once_in_any_order(spark, tmp_path):
+    # made-up records: sparse offsets over several bitmap blocks, delivered out of order and repeatedly
+    from strideflow.sources.topic import SOURCE_COLUMNS, stream_export
+    from strideflow.streaming.runner import read_output
+
+    def deliver(name, offsets, topic="t"):
+        rows = [(b"k", b"v", topic, o % 3, o, None, 0) for o in offsets]
+        kind = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+        spark.createDataFrame(rows, kind).select(*SOURCE_COLUMNS).coalesce(1).write.parquet(str(tmp_path / name))
+        (tmp_path / "topic").mkdir(exist_ok=True)
+        shutil.copy(next((tmp_path / name).glob("*.parquet")), tmp_path / "topic" / f"{name}.parquet")
+
+    run = StreamRun(fresh_path(spark, "streams", "late-test"))
+    deliveries = [range(60_000, 140_000, 7), range(0, 100_000, 5), [3, 3, 99_999, 200_000], range(0, 140_001, 7), [32_767, 32_768]]
+    want = set()
+    for k, offsets in enumerate(deliveries):
+        deliver(f"d{k}", offsets)
+        want |= set(offsets)
+        stream = stream_export(spark, str(tmp_path / "topic"))
+        if k == 2:  # made-up failure: the batch is written, but not done
+            with pytest.raises(StreamingQueryException, match="made up"):
+                run.land(stream, WHOLE, then=lambda rows: (_ for _ in ()).throw(OSError("made up")))
+        run.land(stream, WHOLE)
+    deliver("other", [3], topic="u")
+    run.land(stream_export(spark, str(tmp_path / "topic")), WHOLE)
+    got = [(r.topic, r.offset) for r in read_output(spark, run.table("records"), stream.schema).collect()]
+    assert sorted(got) == sorted([("t", o) for o in want] + [("u", 3)])
