@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strideflow.operators import quality as Q
 from strideflow.operators.split import with_keyed_part, with_random_part
-from strideflow.sources import csv as csv_source
+from strideflow.sources.large_csv import read_large_csv
 from strideflow.sources.tables import NARROW_FEATURES, WINDOWS_SCHEMA, windows
 from strideflow.workspace import fresh_path
 
@@ -101,8 +101,9 @@ def window_feature_quantiles(spark: SparkSession, data_dir: str,
 def read_windows_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """The narrow table from header CSV files, read with the declared schema (no
     inference pass): UTF-8, header row, empty fields for null, NaN as text and ISO
-    timestamps with microseconds and zone, as ``sources.csv.write_csv`` writes them."""
-    return csv_source.read_csv(spark, csv_path, WINDOWS_SCHEMA)
+    timestamps with microseconds and zone, as ``sources.csv.write_csv`` writes them. Large
+    files are cut and read by many tasks."""
+    return read_large_csv(spark, csv_path, WINDOWS_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names) stating what

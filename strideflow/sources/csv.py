@@ -10,6 +10,9 @@ NO_VALUE = "\x00null"
 # Timestamps keep microseconds and their zone across a CSV round trip.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# How texts and values are written in a record.
+CSV_TEXT = {"sep": ",", "escape": "\"", "nullValue": NO_VALUE, "nanValue": "NaN", "timestampFormat": CSV_TIMESTAMP_FORMAT}
+
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """UTF-8, header row, comma separator, empty fields for null, NaN as the text NaN."""
@@ -26,14 +29,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     With a schema no inference pass runs: the files are scanned once, by the query.
     Without one, types are inferred as a plain ``read.csv(header, inferSchema)`` does.
-    Texts may hold line breaks, so each file is read by one task: write large tables as
-    many files. A header that does not match the schema's names and order is an error.
+    Texts may hold line breaks, so each file is read by one task; ``read_large_csv`` cuts large
+    files. A header that does not match the schema's names and order is an error.
     """
-    reader = (spark.read.option("header", True).option("sep", ",")
-              .option("nullValue", NO_VALUE).option("nanValue", "NaN")
-              .option("multiLine", True).option("escape", "\"").option("enforceSchema", False)
-              .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-              .option("mode", "FAILFAST"))
+    reader = (spark.read.options(**CSV_TEXT).option("header", True).option("multiLine", True)
+              .option("enforceSchema", False).option("mode", "FAILFAST"))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
