@@ -50,6 +50,35 @@ def episodes(df: DataFrame, group: str, order: list[str], value: str, time: str)
                 F.max("end_time").alias("end_time"), F.sum("rows").alias("rows")))
 
 
+def shortfalls(df: DataFrame, group: str, order: list[str], wrong: str, time: str, tolerated: float) -> DataFrame:
+    """How far the right rows of each group fall short of what is expected, in the given order.
+
+    ``wrong`` is a boolean column. A wrong row adds 1 - ``tolerated`` to the shortfall, a right
+    one takes away ``tolerated``, and it never falls below 0; so it grows only while more than
+    that share is wrong. Adds ``shortfall`` (after the row) and ``since`` (``time`` of the first row
+    after it was last 0; null while it is). ``order`` must begin with ``time`` and tell all rows apart.
+    """
+    # a sum that may not fall below 0 is the plain sum less its lowest value so far, if that is negative
+    step = F.when(F.col(wrong), F.lit(1 - tolerated)).otherwise(F.lit(-tolerated)).cast("decimal(20,6)")
+    placed = in_ranges(df.withColumn("_step", step), [group, *order])
+    here = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = placed.withColumn("_sum", F.sum("_step").over(here)).withColumn("_low", F.min("_sum").over(here))
+    ranges = summed.groupBy(group, "_range").agg(F.sum("_step").alias("total"), F.min("_sum").alias("low"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.withColumn("_base", F.coalesce(F.sum("total").over(earlier), F.lit(0))).withColumn(
+        "_floor", F.least(F.min(F.col("_base") + F.col("low")).over(earlier), F.lit(0)))
+    level = F.col("_base") + F.col("_sum")
+    rows = summed.join(before.select(group, "_range", "_base", "_floor"), [group, "_range"]).withColumn(
+        "shortfall", level - F.least(F.col("_floor"), F.col("_base") + F.col("_low")))
+    # after a 0, the first wrong row makes the shortfall exactly one step
+    begun = F.max(F.when(F.col(wrong) & (F.col("shortfall") == F.col("_step")), F.col(time)))
+    rows = rows.withColumn("_begun", begun.over(here))
+    last = rows.groupBy(group, "_range").agg(F.max("_begun").alias("begun"))
+    carried = last.select(group, "_range", F.max("begun").over(earlier).alias("_carried"))
+    since = F.when(F.col("shortfall") > 0, F.coalesce("_begun", "_carried"))
+    return rows.join(carried, [group, "_range"]).select(*df.columns, F.col("shortfall").cast("double").alias("shortfall"), since.alias("since"))
+
+
 def distribution_distances(base: DataFrame, samples: DataFrame, columns: list[str], by: str) -> DataFrame:
     """How far each sample's values lie from those of ``base``, per column.
 

@@ -103,6 +103,11 @@ def _row_text(df: DataFrame, columns: list[str]) -> Column:
     return F.to_json(values, {"ignoreNullFields": "false"})
 
 
+def row_digest(df: DataFrame, columns: list[str]) -> Column:
+    """The SHA-256 of some columns of a row, equal exactly for rows that grouping by them treats as equal."""
+    return F.unhex(F.sha2(_row_text(df, columns), 256))
+
+
 def repeated_groups(df: DataFrame, id_col: str | list[str], keep: list[str] | None = None,
                     extra: dict[str, Column] | None = None) -> DataFrame:
     """Groups of rows equal in every column but ``id_col`` (null = null, NaN = NaN).
@@ -113,7 +118,7 @@ def repeated_groups(df: DataFrame, id_col: str | list[str], keep: list[str] | No
     the rows are.
     """
     ids = [id_col] if isinstance(id_col, str) else list(id_col)
-    digest = F.unhex(F.sha2(_row_text(df, [c for c in df.columns if c not in ids]), 256))
+    digest = row_digest(df, [c for c in df.columns if c not in ids])
     aggs = [F.min(ids[0]).alias("first_id"), F.count(F.lit(1)).alias("copies")]
     aggs += [F.any_value(quoted(c)).alias(c) for c in keep or []]
     aggs += [v.alias(k) for k, v in (extra or {}).items()]

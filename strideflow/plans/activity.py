@@ -63,6 +63,12 @@ def saved_activity_model(spark: SparkSession, data_dir: str, path: str | None =
                           lambda: fit_activity_model(split_windows(spark, data_dir)[0]))
 
 
+def auc(model: PipelineModel, rows: DataFrame) -> float | None:
+    """ROC AUC of the summed class-1 vote; None unless both labels occur."""
+    scored = ML.score(model, rows).select(F.get("raw", F.lit(1)).alias("vote"), LABEL)
+    return M.roc_auc(scored, "vote", LABEL).first()["auc"]
+
+
 def _scores(model: PipelineModel, df: DataFrame) -> DataFrame:
     scored = ML.score(model, df)
     return scored.withColumns({

@@ -85,6 +85,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def refuse_existing(spark: SparkSession, path: str | None) -> None:
+    """Fail if something is already at the path that a job is to write."""
+    if path and path_exists(spark, path):
+        raise FileExistsError(f"there is already something at {path}")
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
