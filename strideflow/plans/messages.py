@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from strideflow.functions.floats import via_single_precision
 from strideflow.functions.json_decode import VALID
+from strideflow.functions.names import quoted
+from strideflow.functions.positional import positional_fields
 from strideflow.operators.decode import (COORDINATES, NARROW_FEATURES, decode_accel,
                                          one_per_record, with_starting_offsets)
 from strideflow.operators.sketches import sketched_quantiles
@@ -92,6 +94,25 @@ def extract_accel_fields_legacy(spark: SparkSession, data_dir: str) -> DataFrame
     return one_per_record(legacy)
 
 
+_NUMBER = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
+
+
+def restore_printed_messages(printed: DataFrame, text_column: str = "text") -> DataFrame:
+    """Decoded narrow messages read back from their printed form, ``{v1, v2, ..., v14}``.
+
+    For messages that a console run has printed and their topic no longer holds. Fields are known
+    by position: twelve features, the label and the event time (UTC). What is missing or cannot be
+    read is null. Other columns, such as the coordinates, stay; the text does not.
+    """
+    names = [*NARROW_FEATURES, "activity", "event_time"]
+    parts = printed.select("*", *positional_fields(F.col(text_column), [(f"_{n}", i, "string") for i, n in enumerate(names)],
+                                                   delimiter=",", strip="{} \t\r\n"))
+    number = lambda name: F.when(F.regexp_like(f"_{name}", F.lit(_NUMBER)), F.col(f"_{name}").try_cast("double")).alias(name)
+    time = F.concat(F.trim("_event_time"), F.lit("Z")).try_cast("timestamp").alias("event_time")
+    rest = [quoted(c) for c in printed.columns if c != text_column]
+    return parts.select(*rest, *[number(n) for n in NARROW_FEATURES], F.col("_activity").try_cast("int").alias("activity"), time)
+
+
 def redelivered_accel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads delivered at two or more offsets, grouped by exact key and value bytes.
 

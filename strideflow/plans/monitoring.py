@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strideflow.functions.json_decode import VALID
 from strideflow.operators import quality as Q
 from strideflow.operators.decode import COORDINATES, one_per_record
-from strideflow.operators.ordered import distribution_distances, episodes
+from strideflow.operators.ordered import distribution_distances, episodes, shortfalls
 from strideflow.plans import activity as A
 from strideflow.plans.messages import accel_records
 from strideflow.plans.streams import rejected_rows, scored_rows
@@ -19,6 +19,7 @@ from strideflow.streaming.runner import StreamRun
 __all__ = [
     "daily_feature_drift",
     "device_activity_timeline",
+    "live_accuracy_drops",
     "scoring_run_report",
     "windows_label_agreement",
 ]
@@ -40,6 +41,18 @@ def daily_feature_drift(spark: SparkSession, data_dir: str, source: DataFrame |
                         F.col("sample_rows").alias("live_rows"), "distance")
 
 
+def _timed_predictions(spark: SparkSession, data_dir: str, model_path: str | None, source: DataFrame | None) -> DataFrame:
+    """Scored messages with a key and an event time; redelivered ones count once, at their first coordinates."""
+    model = A.saved_activity_model(spark, data_dir, model_path)
+    timed = accel_records(spark, data_dir, source=source).where(
+        (F.col("status") == VALID) & F.col("key").isNotNull() & F.col("event_time").isNotNull())
+    # equal payloads have equal labels, times and predictions
+    once = model.transform(timed).groupBy("key", F.unhex(F.sha2("value", 256)).alias("payload")).agg(
+        F.min(F.struct(*COORDINATES)).alias("at"), F.any_value("prediction").cast("int").alias("prediction"),
+        *[F.any_value(c).alias(c) for c in ("device_id", "event_time", "activity")])
+    return once.select("at.*", "device_id", "event_time", "activity", "prediction")
+
+
 def device_activity_timeline(spark: SparkSession, data_dir: str, model_path: str | None = None,
                              source: DataFrame | None = None) -> DataFrame:
     """Each device's scored messages as a timeline of still (0) and moving (1) episodes.
@@ -47,18 +60,26 @@ def device_activity_timeline(spark: SparkSession, data_dir: str, model_path: str
     Messages stand in the order of their event time, late ones included; redelivered ones
     count once. Those without a key or an event time have no place in a timeline.
     """
-    model = A.saved_activity_model(spark, data_dir, model_path)
-    timed = accel_records(spark, data_dir, source=source).where(
-        (F.col("status") == VALID) & F.col("key").isNotNull() & F.col("event_time").isNotNull())
-    # equal payloads have equal times and predictions
-    once = (model.transform(timed).groupBy("key", F.unhex(F.sha2("value", 256)).alias("payload")).agg(
-        F.min(F.struct(*COORDINATES)).alias("at"), F.any_value("device_id").alias("device_id"),
-        F.any_value("event_time").alias("event_time"), F.any_value("prediction").cast("int").alias("prediction"))
-        .select("device_id", "event_time", "at.*", "prediction"))
+    once = _timed_predictions(spark, data_dir, model_path, source).drop("activity")
     found = episodes(once, "device_id", ["event_time", *COORDINATES], "prediction", "event_time")
     return found.select("device_id", "episode", "prediction", "start_time", "end_time", F.col("rows").alias("messages"))
 
 
+def live_accuracy_drops(spark: SparkSession, data_dir: str, model_path: str | None = None, source: DataFrame | None = None,
+                        tolerated: float = 0.25, alarm: float = 5.0) -> DataFrame:
+    """When a device's live predictions began to fail, message by message.
+
+    ``shortfall`` grows while more than the ``tolerated`` share of predictions is wrong, and never
+    falls below 0. Once it reaches ``alarm``, ``drop_start`` tells when the bad stretch began. Late
+    messages stand where their event time puts them; only those with a label of 0 or 1 count.
+    """
+    labelled = _timed_predictions(spark, data_dir, model_path, source).where(F.col("activity").isin(0, 1))
+    judged = labelled.withColumn("_wrong", F.col("prediction") != F.col("activity"))
+    found = shortfalls(judged, "device_id", ["event_time", *COORDINATES], "_wrong", "event_time", tolerated)
+    return found.select(*COORDINATES, "device_id", "event_time", "activity", "prediction", "shortfall",
+                        F.when(F.col("shortfall") >= alarm, F.col("since")).alias("drop_start"))
+
+
 def scoring_run_report(spark: SparkSession, run_dir: str) -> DataFrame:
     """Progress and accuracy of the scoring run in a folder, per topic partition.
 

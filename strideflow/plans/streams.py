@@ -69,7 +69,7 @@ def accel_stream(spark: SparkSession, data_dir: str, run: StreamRun, topic: str
     return with_starting_offsets(stream, starts)
 
 
-def _decoded(stream: DataFrame) -> DataFrame:
+def decoded_stream(stream: DataFrame) -> DataFrame:
     """Decoded narrow records; only those that cannot be scored keep their payload."""
     payload = F.when(F.col("status") != VALID, F.col("value")).alias("value")
     return decode_accel(stream).select(*COORDINATES, "timestamp", "device_id", *NARROW_FEATURES, "activity",
@@ -91,7 +91,7 @@ def land_accel_stream(spark: SparkSession, data_dir: str, topic: str | None = No
                       starts: dict[int, int] | None = None, run: StreamRun | None = None) -> DataFrame:
     """Every narrow record once as a typed row with its decode status (invalid ones kept)."""
     run = run or new_run(spark, "accel_landing")
-    records = _decoded(accel_stream(spark, data_dir, run, topic, starts)).drop("value")
+    records = decoded_stream(accel_stream(spark, data_dir, run, topic, starts)).drop("value")
     run.land(records.withColumnRenamed("timestamp", "broker_time"), {"landed": lambda rows: rows})
     return landed_rows(spark, run)
 
@@ -125,7 +125,7 @@ def run_activity_scoring(spark: SparkSession, data_dir: str, model: PipelineMode
                          run: StreamRun | None = None) -> StreamRun:
     """Score the narrow stream: valid records to ``scores``, the rest to ``rejected``."""
     run = run or new_run(spark, "accel_scoring")
-    run.land(_decoded(accel_stream(spark, data_dir, run, topic, starts)),
+    run.land(decoded_stream(accel_stream(spark, data_dir, run, topic, starts)),
              {"scores": lambda rows: score_decoded(model, rows), "rejected": rejected_accel_records})
     return run
 
@@ -215,7 +215,7 @@ def halt_stream_on_invalid(spark: SparkSession, data_dir: str, model_path: str |
 
     error = None
     try:
-        run.land(_decoded(accel_stream(spark, data_dir, run)).drop("value"), {"scores": before_invalid},
+        run.land(decoded_stream(accel_stream(spark, data_dir, run)).drop("value"), {"scores": before_invalid},
                  then=stop_if_invalid)
     except StreamingQueryException as exc:
         found = re.search(r"invalid record [^:\s]+: [a-z_]+", str(exc))

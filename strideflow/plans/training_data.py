@@ -110,3 +110,22 @@ def train_without_leakage(spark: SparkSession, data_dir: str, model_path: str |
             ML.save_model(spark, model, model_path or fresh_path(spark, "models", "activity-without-leakage"))
         out.append((split, train.count(), test.count(), leaking_rows(placed, split, *overlap), A.auc(model, test)))
     return spark.createDataFrame(out, "split string, train_rows long, test_rows long, leaking_rows long, auc double")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating what a
+# deterministic job above returns; the tests compare the job with it.
+
+_USABLE_SQL = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in NARROW_FEATURES) + " AND activity IN (0, 1)"
+
+CONSOLIDATED_WINDOWS_SQL = f"""
+SELECT CASE WHEN original IS NOT NULL THEN 'accel_windows' ELSE 'accel_reingested' END AS source,
+       coalesce(original, again) AS window_id, device_id, window_start, {", ".join(NARROW_FEATURES)},
+       CAST(2 * moving > votes AS INTEGER) AS activity, votes, greatest(moving, votes - moving) AS agreeing_votes
+FROM (SELECT device_id, window_start, {", ".join(NARROW_FEATURES)}, count(*) AS votes,
+             count(*) FILTER (WHERE activity = 1) AS moving,
+             min(window_id) FILTER (WHERE first) AS original, min(window_id) FILTER (WHERE NOT first) AS again
+      FROM (SELECT *, true AS first FROM accel_windows UNION ALL BY NAME SELECT *, false AS first FROM accel_reingested)
+      WHERE {_USABLE_SQL}
+      GROUP BY device_id, window_start, {", ".join(NARROW_FEATURES)})
+WHERE 2 * moving != votes
+"""

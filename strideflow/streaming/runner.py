@@ -43,17 +43,20 @@ class StreamRun:
         return f"{self.root}/{name}"
 
     def land(self, records: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]],
-             then: Callable[[DataFrame], None] | None = None) -> None:
+             then: Callable[[DataFrame], None] | None = None, first: Callable[[int], None] | None = None) -> None:
         """Write each distinct record of a stream to this run's tables; returns when the run ends."""
-        self.start(records, tables, then).awaitTermination()
+        self.start(records, tables, then, first).awaitTermination()
 
     def start(self, records: DataFrame, tables: dict[str, Callable[[DataFrame], DataFrame]],
-              then: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+              then: Callable[[DataFrame], None] | None = None, first: Callable[[int], None] | None = None) -> StreamingQuery:
         """As ``land``, without waiting. ``tables`` makes each table's rows from those of a
-        batch; ``then`` sees the batch after they are written and may stop the run by raising."""
+        batch; ``first`` is told the batch's number before, and ``then`` sees the batch after they
+        are written. Both may stop the run by raising."""
         landed = LandedOffsets(self.table("landed_offsets"))
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
+            if first:
+                first(batch_id)
             rows = one_per_record(batch).persist()
             try:
                 new = landed.split_off_new(rows, batch_id)
@@ -64,7 +67,11 @@ class StreamRun:
             finally:
                 rows.unpersist()
 
-        writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{self.root}/checkpoint")
+        return self.watch(records, write_batch)
+
+    def watch(self, stream: DataFrame, work: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Hand each batch of a stream, with its number, to ``work``; a failed batch comes again under its number."""
+        writer = stream.writeStream.foreachBatch(work).option("checkpointLocation", f"{self.root}/checkpoint")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         return writer.start()
 
