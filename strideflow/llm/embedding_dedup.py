@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strideflow.functions.names import quoted
-from strideflow.llm import buckets, graph
+from strideflow.llm import buckets
+from strideflow.operators import groups
 from strideflow.workspace import checkpoint_root
 
 TABLES = 32

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from strideflow.functions.names import quoted
-from strideflow.llm import buckets, graph
+from strideflow.llm import buckets
+from strideflow.operators import groups
 from strideflow.llm.texts import LOWER, NOT_SPACE, scan, text_bytes, word_starts
 from strideflow.workspace import checkpoint_root
 
