@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strideflow.functions.names import quoted
 from strideflow.llm import buckets
-from strideflow.operators import groups
+from strideflow.operators.groups import components
 from strideflow.workspace import checkpoint_root
 
 TABLES = 32
@@ -117,7 +117,7 @@ def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_column
               .select("block", "class", "vector", "codes", "copies", "own", "part_a", "part_b", "table"))
     found = buckets.gathered(blocks).mapInArrow(_links(threshold), "class long, root long, links long").checkpoint()
     counts = found.groupBy("class").agg(F.sum("links").alias("links"))
-    groups = graph.components(found.select("class", "root"))
+    groups = components(found.select("class", "root"))
     rooted = (classes.select("class", "label", "vector", "copies", "first").join(counts, "class", "left")
               .join(groups, F.col("class") == groups["node"], "left")
               .withColumn("root", F.coalesce("component", "class")))

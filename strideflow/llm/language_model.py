@@ -34,8 +34,10 @@ SEED = 4
 SHAPES = 32
 #: Words per column when a block of texts is swept in parallel columns.
 COLUMN = 512
-#: Rows of expected counts that leave a task at a time.
+#: Expected counts leave a task in parts of so many classes.
 PART_ROWS = 1 << 16
+#: Texts whose words are looked up together, as each lookup begins with the whole vocabulary.
+LOOKUP_BYTES = 32 << 20
 
 
 #: Bytes of letters, digits and characters beyond ASCII.
@@ -47,7 +49,7 @@ class Model(NamedTuple):
     counts: np.ndarray    # of the frequent words
     start: np.ndarray
     change: np.ndarray    # [from state, to state]
-    emit: np.ndarray      # [class, state]
+    emit: np.ndarray      # [class, state], in single precision
 
 
 def shapes(words: pa.Array) -> np.ndarray:
@@ -116,9 +118,15 @@ def backward(model: Model, tokens: np.ndarray, first: np.ndarray, scale: np.ndar
         after = following
 
 
-def add_expected_counts(total: np.ndarray, model: Model, texts: pa.Array) -> None:
+def pieces(texts: pa.Array, tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens and text beginnings of consecutive blocks of texts."""
+    bounds = np.append(starts, len(tokens))
+    for first, count in blocks(texts):
+        yield tokens[bounds[first]:bounds[first + count]], starts[first:first + count] - bounds[first]
+
+
+def add_expected_counts(total: np.ndarray, model: Model, tokens: np.ndarray, starts: np.ndarray) -> None:
     """Add the Baum-Welch counts of a block of texts, by state: a row of starts, changes, emissions."""
-    tokens, starts, _ = classes(split_words(texts), model.frequent)
     table, first = _columns(tokens, starts, len(model.emit) - 1)
     states, scale = forward(model, table, first)
     later = backward(model, table, first, scale)
@@ -145,7 +153,8 @@ def _updated(model: Model, counts: np.ndarray) -> Model:
     emit = emit + 5 * s * (emit.sum(1, keepdims=True) + SMOOTHING) / (emit.sum() + SMOOTHING * len(emit))
     # and each class on how often the states are visited, as if it occurred a few times more
     emit = emit + LEAN * emit.sum(0) / emit.sum()
-    return Model(model.frequent, model.counts, start / start.sum(), change / change.sum(1, keepdims=True), emit / emit.sum(0))
+    return Model(model.frequent, model.counts, start / start.sum(), change / change.sum(1, keepdims=True),
+                 (emit / emit.sum(0)).astype(np.float32))
 
 
 def count_words(docs: DataFrame, text_column: str) -> DataFrame:
@@ -177,7 +186,8 @@ def train(docs: DataFrame, counts: DataFrame, text_column: str = "text", frequen
     share = np.concatenate([top["count"].to_numpy(), np.full(SHAPES + 1, max(1.0, top.num_rows))]).astype(float)
     emit = share[:, None] * draw.uniform(0.2, 1.8, (len(share), states))
     change = np.full((states, states), 0.1 / max(1, states - 1)) + (0.9 - 0.1 / max(1, states - 1)) * np.eye(states)
-    model = Model(words, top["count"].to_numpy(), np.full(states, 1 / states), change / change.sum(1, keepdims=True), emit / emit.sum(0))
+    model = Model(words, top["count"].to_numpy(), np.full(states, 1 / states), change / change.sum(1, keepdims=True),
+                  (emit / emit.sum(0)).astype(np.float32))
     text = docs.select(F.col(quoted(text_column)).cast("string").alias("text"))
     for _ in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -187,27 +197,48 @@ def train(docs: DataFrame, counts: DataFrame, text_column: str = "text", frequen
 
 
 def _summed(text: DataFrame, shared) -> np.ndarray:
-    """Expected counts over all texts: summed in each task, then across tasks by place."""
+    """Expected counts over all texts: summed in each task, then across tasks by part of the vocabulary.
+
+    Tasks hand over places and counts as plain bytes in single precision, half of what columns would take.
+    """
     model = shared.value
     states = len(model.start)
     size = 1 + states + len(model.emit), states
-    names = [f"n{k}" for k in range(states)]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
             texts = pc.fill_null(batch.column(0), "").cast(pa.string())
-            for first, count in blocks(texts):
-                add_expected_counts(total, shared.value, texts.slice(first, count))
-        met = np.flatnonzero(total.any(1))
-        for part in np.split(met, range(PART_ROWS, len(met), PART_ROWS)):
-            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, total[part].T.copy())], names=["place", *names])
-
-    sums = (text.mapInArrow(add, ", ".join(["place long", *(f"{n} double" for n in names)]))
-            .groupBy("place").agg(*[F.sum(n).alias(n) for n in names]).toArrow())
-    counts = np.zeros(size)
-    counts[sums["place"].to_numpy()] = np.stack([sums[n].to_numpy() for n in names], 1)
-    return counts
+            for first, count in blocks(texts, LOOKUP_BYTES):
+                some = texts.slice(first, count)
+                tokens, starts, _ = classes(split_words(some), shared.value.frequent)
+                for piece in pieces(some, tokens, starts):
+                    add_expected_counts(total, shared.value, *piece)
+        for part in range(0, len(total), PART_ROWS):
+            met = np.flatnonzero(total[part:part + PART_ROWS].any(1))
+            if len(met):
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([part], pa.int64()), "places": [met.astype(np.int32).tobytes()],
+                    "counts": [total[part + met].astype(np.float32).tobytes()]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = None, np.zeros((PART_ROWS, states))
+        done = lambda: pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "counts": [total.astype(np.float32).tobytes()]})
+        for batch in batches:
+            for at, places, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if at != part:
+                    if part is not None:
+                        yield done()
+                    part, total = at, np.zeros((PART_ROWS, states))
+                total[np.frombuffer(places, np.int32)] += np.frombuffer(counts, np.float32).reshape(-1, states)
+        if part is not None:
+            yield done()
+
+    parts = text.mapInArrow(add, "part long, places binary, counts binary").repartition("part").sortWithinPartitions("part")
+    total = np.zeros(size)
+    for part, counts in parts.mapInArrow(merge, "part long, counts binary").collect():
+        total[part:part + PART_ROWS] = np.frombuffer(counts, np.float32).reshape(-1, states)[:len(total) - part]
+    return total
 
 
 FOUND = StructType([
@@ -246,8 +277,10 @@ def likelihoods(texts: pa.Array, model: Model, corpus: Corpus) -> list:
     """The fields of FOUND for each text."""
     split = split_words(texts)
     tokens, starts, rare = classes(split, model.frequent)
-    table, first = _columns(tokens, starts, len(model.emit) - 1)
-    logs = np.log10(forward(model, table, first)[1]).T.ravel()[:len(tokens)]
+    logs = [np.zeros(0)]
+    for piece, begins in pieces(texts, tokens, starts):
+        logs.append(np.log10(forward(model, *_columns(piece, begins, len(model.emit) - 1))[1]).T.ravel()[:len(piece)])
+    logs = np.concatenate(logs)
     shape = tokens - len(model.frequent)
     odd = (shape >= 0) & (shape < SHAPES)
     logs[odd] -= corpus.shares[shape[odd]]
@@ -255,7 +288,8 @@ def likelihoods(texts: pa.Array, model: Model, corpus: Corpus) -> list:
     owner = np.repeat(np.arange(len(texts)), n_tokens)
     places = np.concatenate([[0], np.cumsum(rare)])[split.bounds].astype(np.int32)
     known = corpus.known[tokens]
-    return [n_tokens, n_tokens - np.diff(places), np.bincount(owner, known, len(texts)),
+    known_end = corpus.distinct > 0  # without a training text, not even the end is known
+    return [n_tokens, n_tokens - np.diff(places) - (not known_end), np.bincount(owner, known, len(texts)),
             np.bincount(owner, logs, len(texts)),
             pa.ListArray.from_arrays(places, split.words.filter(pa.array(rare)))]
 
@@ -270,7 +304,8 @@ def score(docs: DataFrame, counts: DataFrame, model: Model, corpus: Corpus, id_c
     rare words are joined by word, so no task needs the whole vocabulary.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model, corpus))
-    found = (scan(docs, text_column, [id_column], FOUND, lambda texts: likelihoods(texts, *shared.value))
+    found = (scan(docs, text_column, [id_column], FOUND, lambda texts: likelihoods(texts, *shared.value),
+                  block_bytes=LOOKUP_BYTES)
              .select(F.monotonically_increasing_id().alias("no"), F.col("row")[id_column].alias("id"), "found"))
     # each rare word is a row; the first one, or one without a word, carries the text's own figures
     words = found.select("no", "id", "found", F.posexplode_outer("found.rare").alias("place", "word"))

@@ -19,8 +19,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from strideflow.functions.names import quoted
 from strideflow.llm import buckets
-from strideflow.operators import groups
 from strideflow.llm.texts import LOWER, NOT_SPACE, scan, text_bytes, word_starts
+from strideflow.operators.groups import components
 from strideflow.workspace import checkpoint_root
 
 HASH_SEED = 42
@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def _rooted(classes: DataFrame, max_bits: int) -> DataFrame:
     """``fingerprint``, ``first`` and ``root``, the smallest fingerprint connected to it."""
-    groups = graph.components(links(classes, max_bits))
+    groups = components(links(classes, max_bits))
     return (classes.join(groups, classes["fingerprint"] == groups["node"], "left")
             .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")))
 

@@ -68,18 +68,18 @@ def split_words(texts: pa.Array, letters: np.ndarray = NOT_SPACE) -> Words:
     return Words(words, starts, np.searchsorted(starts, bounds))
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """(first row, rows) of consecutive blocks of at most BLOCK_BYTES, or of one row."""
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """(first row, rows) of consecutive blocks of at most ``size`` bytes, or of one row."""
     _, bounds = text_bytes(texts)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
         yield row, stop - row
         row = stop
 
 
 def scan(docs: DataFrame, text: str, keep: list[str], found: StructType,
-         find: Callable[..., list], with_rows: bool = False) -> DataFrame:
+         find: Callable[..., list], with_rows: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """What ``find`` makes of each text, beside the kept columns of its row.
 
     The result has two columns, ``row`` (a struct of ``keep``) and ``found`` (a struct of
@@ -99,7 +99,7 @@ def scan(docs: DataFrame, text: str, keep: list[str], found: StructType,
             rows = batch.column(0)
             texts = batch.column(1) if place is None else rows.field(place)
             texts = pc.fill_null(texts.cast(pa.string()), "")
-            for first, count in blocks(texts):
+            for first, count in blocks(texts, block_bytes):
                 more = [rows.slice(first, count)] if with_rows else []
                 values = [v if isinstance(v, pa.Array) else pa.array(v, f.type)
                           for v, f in zip(find(texts.slice(first, count), *more), kind, strict=True)]

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from strideflow.llm import buckets, embedding_dedup, graph, simhash_dedup
+from strideflow.llm import buckets, embedding_dedup, simhash_dedup
+from strideflow.operators.groups import components
 
 
 def smallest_reachable(ids, links):
@@ -54,7 +55,7 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
 def test_full_buckets_are_split_without_losing_pairs(spark, monkeypatch):
     monkeypatch.setattr(buckets, "BLOCK_ROWS", 4)
     prints = spark.createDataFrame([(1 << k,) for k in range(40)] + [(-1,)], "fingerprint long")
-    groups = graph.components(simhash_dedup.links(prints, 4)).collect()
+    groups = components(simhash_dedup.links(prints, 4)).collect()
     assert {r["component"] for r in groups} == {1} and len(groups) == 39
 
 
@@ -90,5 +91,5 @@ def test_empty_tables_give_no_rows(spark):
 
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 200).selectExpr("id as a", "id - 1 as b")
-    found = graph.components(chain).collect()
+    found = components(chain).collect()
     assert len(found) == 199 and {r["component"] for r in found} == {0}

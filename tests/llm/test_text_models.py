@@ -97,6 +97,46 @@ def test_forward_recursion_sums_over_all_paths():
     assert math.isclose(np.log(scale).sum(), math.log(total))
 
 
+def test_expected_counts_sum_over_all_paths():
+    draw = np.random.default_rng(8)
+    normal = lambda x: x / x.sum(-1, keepdims=True)
+    model = language_model.Model(pa.array([], pa.binary()), np.zeros(0), normal(draw.random(2)),
+                                 normal(draw.random((2, 2))), normal(draw.random((2, 3))).T)
+    texts = [[0, 2, 1, 2], [1, 2], [2]]
+    want = np.zeros((6, 2))
+    for text in texts:
+        weights = {p: model.start[p[0]] * model.emit[text[0], p[0]]
+                   * math.prod(model.change[a, b] * model.emit[t, b] for a, b, t in zip(p, p[1:], text[1:]))
+                   for p in product((0, 1), repeat=len(text))}
+        for p, weight in weights.items():
+            share = weight / sum(weights.values())
+            want[0, p[0]] += share
+            for a, b in zip(p, p[1:]):
+                want[1 + a, b] += share
+            for state, token in zip(p, text):
+                want[3 + token, state] += share
+    got = np.zeros((6, 2))
+    language_model.add_expected_counts(got, model, np.concatenate(texts), np.array([0, 4, 6]))
+    assert np.allclose(got, want)
+
+
+def test_counts_do_not_depend_on_blocks_and_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, f"w{k % 7} w{k % 11} w{k % 3} end") for k in range(400)], "doc_id long, text string")
+    counts = language_model.count_words(docs, "text")
+    one = language_model.train(docs.coalesce(1), counts)
+    monkeypatch.setattr(language_model, "PART_ROWS", 4)
+    many = language_model.train(docs.repartition(6), counts)
+    assert np.allclose(one.emit, many.emit, rtol=1e-4) and np.allclose(one.change, many.change, rtol=1e-4)
+
+
+def test_no_training_text_makes_nothing_known(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "")], "doc_id long, text string")
+    counts = language_model.count_words(docs.limit(0), "text")
+    model = language_model.train(docs.limit(0), counts)
+    got = language_model.score(docs, counts, model, language_model.totals(counts, 0, model)).collect()
+    assert [r.n_known for r in got] == [0, 0] and all(math.isfinite(r.score) for r in got)
+
+
 def test_language_model_scores(spark):
     texts = ["The cat sat", "the dog sat down", None, "", "zebra"] + ["the cat ran"] * 20
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
