@@ -33,27 +33,27 @@ FOUND = StructType([
 
 
 class Phrases(NamedTuple):
-    """Distinct windows of benchmark items, as rows of codes into a vocabulary."""
+    """Windows of benchmark items, as stretches of the items' words one after another."""
 
     vocabulary: pa.Array
-    codes: np.ndarray
-    lengths: np.ndarray
-    owners: list[list[str]]  # the items that hold each window, those without an id left out
+    words: np.ndarray    # places in the vocabulary, from 1
+    ends: np.ndarray     # where each window ends (exclusive) ...
+    lengths: np.ndarray  # ... and how many words it has
+    owners: np.ndarray   # the item that it comes from
+    names: list[str | None]
 
 
 def windows(items: list[tuple[str | None, str]], size: int) -> Phrases:
     """All windows of ``size`` words of each item; a shorter item is one window."""
     split = split_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
     coded = split.words.dictionary_encode()
-    codes = coded.indices.to_numpy() + 1
-    owners: dict[tuple[int, ...], set[str]] = {}
-    for (item, _), a, b in zip(items, split.bounds[:-1], split.bounds[1:]):
-        for at in range(a, max(a + 1, b - size + 1)) if b > a else ():
-            owners.setdefault(tuple(codes[at:min(at + size, b)].tolist()), set()).update(() if item is None else (item,))
-    table = np.zeros((len(owners), size), np.int64)
-    for row, phrase in enumerate(owners):
-        table[row, :len(phrase)] = phrase
-    return Phrases(coded.dictionary, table, (table > 0).sum(1), [sorted(o) for o in owners.values()])
+    total = np.diff(split.bounds)
+    count = np.where(total > 0, np.maximum(total - size + 1, 1), 0)
+    owners = np.repeat(np.arange(len(items), dtype=np.int32), count)
+    lengths = np.minimum(total, size).astype(np.int32)[owners]
+    nth = np.arange(len(owners)) - np.repeat(np.cumsum(count) - count, count)
+    ends = (split.bounds[:-1][owners] + nth + lengths).astype(np.int32)
+    return Phrases(coded.dictionary, coded.indices.to_numpy() + np.int32(1), ends, lengths, owners, [item for item, _ in items])
 
 
 def occurrences(codes: np.ndarray, bounds: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +82,7 @@ def occurrences(codes: np.ndarray, bounds: np.ndarray, phrases: Phrases) -> tupl
     sequence = codes[np.minimum(words, len(codes) - 1)].copy()
     sequence[ends - 1] = 0
     index = FMIndex(sequence, len(phrases.vocabulary))
-    low, high = index.search(phrases.codes, phrases.lengths)
+    low, high = index.search(phrases.words, phrases.ends, phrases.lengths)
     times = high - low
     rows = np.repeat(low - (np.cumsum(times) - times), times) + np.arange(times.sum())
     return words[index.locate(rows)], np.repeat(np.arange(len(times)), times)
@@ -107,9 +107,10 @@ def find_passages(texts: pa.Array, earlier: pa.StructArray | None, phrases: Phra
     np.add.at(change, places + phrases.lengths[which], -1)
     hit = np.cumsum(change)[:-1] > 0
     items: dict[int, set[str]] = {}
-    pairs = np.unique(np.stack([np.searchsorted(split.bounds, places, "right") - 1, which]), axis=1)
-    for text, phrase in pairs.T.tolist():
-        items.setdefault(text, set()).update(phrases.owners[phrase])
+    pairs = np.unique(np.stack([np.searchsorted(split.bounds, places, "right") - 1, phrases.owners[which]]), axis=1)
+    for text, item in pairs.T.tolist():
+        if phrases.names[item] is not None:
+            items.setdefault(text, set()).add(phrases.names[item])
     if earlier is not None:
         for text, old in enumerate(earlier.to_pylist()):
             if old["items"]:

@@ -59,13 +59,16 @@ class FMIndex:
         self.sampled = np.where(kept, np.cumsum(kept) - 1, -1)
         self.positions = order[kept]
 
-    def search(self, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of suffixes that begin with each phrase, matched from its last word back."""
-        low = np.zeros(len(phrases), np.int64)
-        high = np.full(len(phrases), len(self.last), np.int64)
+    def search(self, words: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of suffixes that begin with each phrase, matched from its last word back.
+
+        Phrases are stretches of ``words``, given by their ends (exclusive) and lengths.
+        """
+        low = np.zeros(len(ends), np.int64)
+        high = np.full(len(ends), len(self.last), np.int64)
         for back in range(1, int(lengths.max(initial=0)) + 1):
             live = np.flatnonzero((lengths >= back) & (low < high))
-            code = phrases[live, lengths[live] - back]
+            code = words[ends[live] - back].astype(np.int64)
             low[live] = self.smaller[code] + self.tree.rank(code, low[live])
             high[live] = self.smaller[code] + self.tree.rank(code, high[live])
         return low, high

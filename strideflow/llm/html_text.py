@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,21 +63,37 @@ IN_HEAD = frozenset("base link meta script style title noscript template".split(
 class Node:
     tag: str
     shown: bool = True
-    start: int = 1
+    start: int = 1           # first number of an ordered list
+    columns: int = 1         # that a table cell covers
+    rows: int = 1
+    folded: bool = False     # shows nothing but its summary
+    visible: bool = True     # whether text directly in it shows; elements inherit this
     children: list[Node | str] = field(default_factory=list)
 
 
-def _shown(tag: str, attributes: str) -> tuple[bool, int]:
-    """Whether an element shows its content, and the first number of an ordered list."""
+def _number(text: str | None, lowest: int, highest: int) -> int:
+    """A whole number of at least ``lowest``, cut to ``highest``; 1 for anything else."""
+    found = re.match(r"\s*([+-]?[0-9]{1,9})", text or "", re.A)
+    return min(int(found[1]), highest) if found and int(found[1]) >= lowest else 1
+
+
+def _element(tag: str, attributes: str, visible: bool) -> Node:
+    """An element by its start tag, within an element whose text is visible or not."""
     if not attributes.strip(" /\n\t"):
-        return tag not in HIDDEN, 1
+        return Node(tag, tag not in HIDDEN and tag != "dialog", folded=tag == "details", visible=visible)
     values = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)}
     style = re.sub(r"\s", "", values.get("style", "").lower())
-    shown = not (tag in HIDDEN or "hidden" in values or "display:none" in style or "visibility:hidden" in style
+    shown = not (tag in HIDDEN or "hidden" in values or "display:none" in style
                  or (tag == "input" and values.get("type", "").lower() == "hidden")
                  or (tag == "dialog" and "open" not in values))
-    start = values.get("start", "")
-    return shown, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start, re.A) else 1
+    if own := re.search("visibility:(visible|hidden|collapse)", style):
+        visible = own[1] == "visible"
+    node = Node(tag, shown, _number(values.get("start"), -10**9, 10**9), folded=tag == "details" and "open" not in values, visible=visible)
+    if tag in CELLS:
+        node.columns = _number(values.get("colspan"), 1, 1000)
+        # 0 stands for all rows that follow
+        node.rows = _number(values.get("rowspan"), 0, 65534) or 65534
+    return node
 
 
 def parse(page: str) -> Node:
@@ -107,7 +125,8 @@ def parse(page: str) -> Node:
         if text := page[at:tag.start() if tag else len(page)]:
             if open_count.get("head") and text.strip():
                 end({"head"}, set())
-            stack[-1].children.append(html.unescape(text))
+            if stack[-1].visible:
+                stack[-1].children.append(html.unescape(text))
         if not tag:
             break
         at = tag.end()
@@ -135,13 +154,13 @@ def parse(page: str) -> Node:
             end({"p"}, {"table", "td", "th", "li", "dd", "blockquote", "button"})
         if name in IMPLIED_END:
             end(*IMPLIED_END[name])
-        shown, start = _shown(name, tag[3])
-        node = Node(name, shown, start)
+        node = _element(name, tag[3], stack[-1].visible)
         stack[-1].children.append(node)
         if name in RAW:
             stop = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(page, at)
             body = page[at:stop.start() if stop else len(page)]
-            node.children.append(html.unescape(body) if name in ("textarea", "title") else body)
+            if node.visible:
+                node.children.append(html.unescape(body) if name in ("textarea", "title") else body)
             at = stop.end() if stop else len(page)
         elif name not in VOID and not (tag[3].endswith("/") and (open_count.get("svg") or open_count.get("math"))):
             stack.append(node)
@@ -257,17 +276,49 @@ def _table_parts(table: Node) -> tuple[list[list[Node]], list[Node | str]]:
     return [r for r in rows if r], loose
 
 
+def _placed(rows: list[list[Node]]) -> list[list[tuple[int, Node]]]:
+    """Each row's cells with their columns; cells that reach down from above keep theirs."""
+    out: list[list[tuple[int, Node]]] = []
+    above: list[tuple[int, int, int]] = []  # first column, end and last row of what reaches down, by column
+    for n, row in enumerate(rows):
+        column, k, placed, new = 0, 0, [], []
+        for cell in row:
+            while k < len(above) and above[k][0] <= column:
+                column = max(column, above[k][1])
+                k += 1
+            placed.append((column, cell))
+            if cell.rows > 1:
+                new.append((column, column + cell.columns, n + cell.rows - 1))
+            column += cell.columns
+        out.append(placed)
+        above = sorted([a for a in above if a[2] > n] + new)
+    return out
+
+
 def _write_rows(cells: list[list[Node]], page: _Page, depth: int) -> None:
     """Rows as lines, with the cells of a column one below the other."""
-    rows = [[render(c, depth + 1).split("\n") for c in row] for row in cells]
-    widths: dict[int, int] = {}
+    rows = [[(column, cell, render(cell, depth + 1).split("\n")) for column, cell in row] for row in _placed(cells)]
+    widths = {column: 0 for row in rows for column, _, _ in row}
+    wide = []
     for row in rows:
-        for k, cell in enumerate(row[:-1]):
-            widths[k] = max(widths.get(k, 0), *map(len, cell))
+        for k, (column, cell, lines) in enumerate(row):
+            if k < len(row) - 1 or cell.rows > 1:  # what ends a line needs no width
+                if cell.columns == 1:
+                    widths[column] = max(widths[column], *map(len, lines))
+                else:
+                    wide.append((column, column + cell.columns, max(map(len, lines))))
+    columns = sorted(widths)
+    for first, end, width in wide:  # a cell over several columns widens the last of them if it has to
+        covered = columns[bisect_left(columns, first):bisect_left(columns, end)]
+        widths[covered[-1]] += max(0, width - sum(widths[c] + 2 for c in covered) + 2)
+    begins = dict(zip(columns, accumulate((widths[c] + 2 for c in columns), initial=0)))
     for row in rows:
-        for n in range(max(map(len, row))):
-            line = [cell[n] if n < len(cell) else "" for cell in row]
-            page.add("  ".join([*(c.ljust(widths[k]) for k, c in enumerate(line[:-1])), line[-1]]).rstrip())
+        for n in range(max(len(lines) for _, _, lines in row)):
+            line = ""
+            for column, _, lines in row:
+                if n < len(lines) and lines[n]:
+                    line = line.ljust(begins[column]) + lines[n]
+            page.add(line.rstrip())
             page.end_line()
 
 
@@ -318,7 +369,10 @@ def render(root: Node, depth: int = 0) -> str:
             elif item.tag == "pre":
                 page.pre += 1
             todo.append((item.tag, width))
-            if item.tag == "table" and depth < DEEPEST_TABLE:
+            if item.folded:
+                summary = next((c for c in item.children if not isinstance(c, str) and c.tag == "summary"), None)
+                todo += [summary] if summary else []
+            elif item.tag == "table" and depth < DEEPEST_TABLE:
                 # captions and text outside cells come first
                 rows, loose = _table_parts(item)
                 todo += [rows, *reversed(loose)]

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,6 +27,8 @@ from strideflow.llm.texts import scan
 KINDS = ("email", "ip", "card", "phone")
 #: The field learns from at most so many documents, chosen by a hash of their text.
 SAMPLE_DOCS = 2000
+#: Of a longer text, it learns from a piece of so many characters, which may lie anywhere in it.
+SAMPLE_LENGTH = 20_000
 #: An entity covers at most so many atoms (runs of digits or letters, or single other characters).
 LONGEST = 24
 
@@ -125,11 +129,17 @@ def _features(text: str, before: str, after: str) -> list[tuple[str, tuple[str,
 def candidates(text: str, start: int, end: int) -> tuple[list[int], list[Candidate]]:
     """Atom boundaries of a zone, and every span of at most LONGEST atoms that could be an entity."""
     cuts = [start, *(m.end() for m in ATOM.finditer(text, start, end))]
+    # digits and @ up to each atom: most spans hold too few or too many for any kind
+    digits, ats = [0], [0]
+    for a, b in zip(cuts, cuts[1:]):
+        digits.append(digits[-1] + (b - a if "0" <= text[a] <= "9" else 0))
+        ats.append(ats[-1] + (text[a] == "@"))
     found = []
     for i in range(len(cuts) - 1):
         if text[cuts[i]].isalnum() or text[cuts[i]] in "+(._%-":
             for j in range(i + 1, min(i + LONGEST, len(cuts) - 1) + 1):
-                if text[cuts[j] - 1].isalnum():
+                possible = 10 <= digits[j] - digits[i] <= 19 or ats[j] - ats[i] == 1 or j - i == 7  # an address has 7 atoms
+                if possible and text[cuts[j] - 1].isalnum():
                     span = text[cuts[i]:cuts[j]]
                     for kind, features in _features(span, text[cuts[i] - 1:cuts[i]], text[cuts[j]:cuts[j] + 1]):
                         found.append(Candidate(i, j, kind, tuple(f"{kind} {f}" for f in features)))
@@ -224,20 +234,15 @@ def fit(texts: list[str], steps: int = 40, rate: float = 0.5, pull: float = 0.05
 def find_personal_data(text: str, weights: dict[str, float]) -> tuple[list[Span], list[Span]]:
     """(all spans, well-formed spans); the field adds only what overlaps no well-formed span."""
     good = well_formed(text)
+    begins = [s[0] for s in good]
+    reach = list(accumulate((s[1] for s in good), max))  # how far the spans up to each one go
     added: list[Span] = []
-    taken = 0
     for start, end in zones(text):
         cuts, spans = candidates(text, start, end)
-        while taken < len(good) and good[taken][1] <= start:
-            taken += 1
-        near = []
-        for s in good[taken:]:
-            if s[0] >= end:
-                break
-            near.append(s)
         for c in best(weights, len(cuts) - 1, spans) if spans else ():
             a, b = cuts[c.first], cuts[c.last]
-            if all(b <= s[0] or s[1] <= a for s in near):
+            earlier = bisect_left(begins, b)
+            if not earlier or reach[earlier - 1] <= a:
                 added.append((a, b, c.kind))
     return sorted(good + added, key=lambda s: (s[0], KINDS.index(s[2]))), good
 
@@ -272,9 +277,14 @@ def _scan_texts(texts: pa.Array, weights: dict[str, float], clean: bool) -> list
 
 
 def train(docs: DataFrame, text_column: str = "text", sample_docs: int = SAMPLE_DOCS) -> dict[str, float]:
-    """Fit on at most ``sample_docs`` documents that hold a digit or an @, the same in each run."""
+    """Fit on at most ``sample_docs`` documents that hold a digit or an @, the same in each run.
+
+    Texts of all lengths take part, each with at most ``SAMPLE_LENGTH`` characters.
+    """
     text = F.col(quoted(text_column)).cast("string")
-    sample = (docs.select(text.alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000))
+    spare = F.length(text) - SAMPLE_LENGTH
+    piece = F.when(spare > 0, F.substring(text, (1 + F.pmod(F.xxhash64(text), spare)).cast("int"), F.lit(SAMPLE_LENGTH))).otherwise(text)
+    sample = (docs.select(piece.alias("text")).where(F.col("text").rlike("[0-9@]"))
               .withColumn("place", F.xxhash64("text")))
     # ids by hash first, so that sorting never moves texts
     last = sample.select("place").distinct().orderBy("place").limit(sample_docs).agg(F.max("place")).first()[0]

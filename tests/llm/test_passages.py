@@ -31,7 +31,8 @@ def test_index_finds_all_places():
     codes = np.random.default_rng(0).integers(0, 4, 400)
     index = FMIndex(codes, 3)
     phrases = np.array([[1, 2, 3], [2, 2, 0], [3, 0, 0], [1, 1, 1]])
-    low, high = index.search(phrases, (phrases > 0).sum(1))
+    lengths = (phrases > 0).sum(1)
+    low, high = index.search(phrases.ravel(), np.arange(4) * 3 + lengths, lengths)
     for phrase, a, b in zip(phrases, low, high):
         phrase = phrase[phrase > 0].tolist()
         want = [k for k in range(len(codes)) if codes[k:k + len(phrase)].tolist() == phrase]
@@ -56,3 +57,12 @@ def test_removal_cuts_passages_only(spark):
     got = {r.doc_id: r.text for r in decontaminate.remove_passages(docs, bench).collect()}
     assert got == {1: "Ünder \n over", 2: "clean", 4: None}
     assert decontaminate.remove_passages(docs, bench.limit(0)).count() == 4
+
+
+def test_windows_stay_small():
+    import resource
+    items = [(str(k), " ".join(f"w{(k * 31 + j * j) % 50_000}" for j in range(1000))) for k in range(1500)]
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    phrases = decontaminate.windows(items, 10)
+    assert len(phrases.ends) == 1500 * 991 and phrases.lengths.max() == 10
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 400_000  # KB; the text has 9 MB

@@ -33,6 +33,22 @@ def test_field_adds_adjacent_cards_and_leaves_other_numbers():
     assert pii.redacted(text, spans).startswith("pay [CARD] [CARD] by 2024")
 
 
+@pytest.mark.parametrize("part", ["me@ex.org ", "12 34 5 ", "1.2.3.4, "])
+def test_time_grows_with_the_text(part):
+    from time import process_time
+    weights, spent = pii.fit([]), []
+    for copies in (4_000, 32_000):
+        start = process_time()
+        pii.find_personal_data(part * copies, weights)
+        spent.append(process_time() - start)
+    assert spent[1] < 20 * spent[0] + 0.5
+
+
+def test_long_texts_take_part_in_training(spark):
+    docs = spark.createDataFrame([("word " * 20_000 + "a@b.org or 4111111111111111 " * 3000,)], "text string")
+    assert pii.train(docs) != pii.PRIOR
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "me@ex.org", "a"), (2, None, "b"), (3, "plain", None)], "doc_id long, text string, found string")
     assert sorted(map(tuple, pii.redact(docs).collect())) == [(1, "[EMAIL]", "a"), (2, None, "b"), (3, "plain", None)]
@@ -81,6 +97,14 @@ def test_mix_reaches_its_targets(spark):
     ("", ""), ("<", "<"), ("<p", ""), ("</p></div>x", "x"), ("<table><tr><td>" * 200 + "deep", "deep"),
     ("<table><tr><form><td>x</td><td>y</td></form></tr></table>", "x  y"),
     ("<table><tbody><td>x</td><td>y</td><tr><td>long<td>z</tbody></table>", "x     y\nlong  z"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>dd<td>e<tr><td>f<td>g<td>h</table>", "a  b   c\n   dd  e\nf  g   h"),
+    ("<table><tr><td colspan=2>a<td>b<tr><td>c<td>d<td>e</table>", "a     b\nc  d  e"),
+    ("<table><tr><td colspan=2>a wide cell<td>b<tr><td>c<td>d<td>e</table>", "a wide cell  b\nc  d         e"),
+    ("<table><tr><td>a<td rowspan=0>b<tr><td>c<td>d<tr><td>e<td>f</table>", "a  b\nc     d\ne     f"),
+    ("<table><tr><td colspan=99999 rowspan=-3>a<td>b<tr><td colspan=x>c</table>", "a  b\nc"),
+    ("a<div style='visibility: hidden'>b<p style='visibility:visible'>c<i>d</i></p>e</div>f", "a\n\ncd\n\nf"),
+    ("<details>x<summary>more</summary>y<p>z</details><details open><summary>less</summary>y</details>", "more\nless\ny"),
+    ("<details>x</details>end<dialog>no</dialog><dialog open>yes</dialog>", "end\nyes"),
     ("<table><tr>one <a>two</a><td>x</td></tr></table>", "one two\nx"),
     ("<svg><desc/><title>t</title><path/><text>label</text></svg> <math><mi>a</mi><mo>=</mo><mn>1</mn></math>", "label a=1"),
 ])
