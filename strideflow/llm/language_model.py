@@ -35,9 +35,9 @@ SHAPES = 32
 #: Words per column when a block of texts is swept in parallel columns.
 COLUMN = 512
 #: Expected counts leave a task in parts of so many classes.
-PART_ROWS = 1 << 16
+PART_ROWS = 1 << 13
 #: Texts whose words are looked up together, as each lookup begins with the whole vocabulary.
-LOOKUP_BYTES = 32 << 20
+LOOKUP_BYTES = 16 << 20
 
 
 #: Bytes of letters, digits and characters beyond ASCII.
