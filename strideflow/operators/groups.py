@@ -19,9 +19,11 @@ def _with_lowest(links: DataFrame, total: int) -> DataFrame:
     """
     lowest = links.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("links"))
     crowded = lowest.where(F.col("links") > max(total // CROWD, CROWD)).select("u", F.col("m").alias("known"))
+    # never true, but not a constant, which the planner would take out of the join's keys
+    apart = (F.col("links") < 0).cast("long").alias("part")
     spread = F.when(F.col("known").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64("v"), F.lit(CROWD)))
     return (links.join(F.broadcast(crowded), "u", "left").withColumn("part", spread)
-            .join(lowest.select("u", "m", F.lit(0).cast("long").alias("part")), ["u", "part"], "left")
+            .join(lowest.select("u", "m", apart), ["u", "part"], "left")
             .select("u", "v", F.coalesce("known", "m").alias("m")))
 
 
