@@ -17,7 +17,7 @@ from strideflow.operators.bootstrap import RESAMPLES, resampled_auc
 from strideflow.operators.explain import explained
 from strideflow.plans import activity as A
 from strideflow.plans import har as H
-from strideflow.sources.tables import NARROW_FEATURES, har_test, har_train
+from strideflow.sources.tables import har_test, har_train
 from strideflow.workspace import checkpoint_root, current_path, fresh_path, refuse_existing
 
 # The jobs of this module, each a function of (spark, data_dir).
