@@ -34,6 +34,8 @@ SEED = 4
 SHAPES = 32
 #: Words per column when a block of texts is swept in parallel columns.
 COLUMN = 512
+#: After so many tokens each, repeated sweeps look whether they have met the sweep before.
+MEETING = 8
 #: Expected counts leave a task in parts of so many classes.
 PART_ROWS = 1 << 13
 #: Texts whose words are looked up together, as each lookup begins with the whole vocabulary.
@@ -84,38 +86,45 @@ def forward(model: Model, tokens: np.ndarray, first: np.ndarray) -> tuple[np.nda
     """Scaled forward recursion: state probabilities after each token, and each token's own probability.
 
     Columns advance together; sweeps repeat until every column starts from the state in
-    which the one before it ends, so the result is that of one long recursion.
+    which the one before it ends, so the result is that of one long recursion. A repeated
+    sweep ends where it meets the one before, as all that follows would be the same.
     """
     states = np.empty((*tokens.shape, len(model.start)))
     scale = np.empty(tokens.shape)
     before = np.tile(model.start, (tokens.shape[1], 1))
+    repeated = False
     while True:
         now = before
         for t in range(len(tokens)):
             now = np.where(first[t][:, None], model.start, now @ model.change) * model.emit[tokens[t]]
             scale[t] = now.sum(1)
             now = now / scale[t][:, None]
+            if repeated and t % MEETING == 0 and np.abs(now - states[t]).max() < 1e-10:
+                return states, scale
             states[t] = now
         after = np.concatenate([model.start[None], now[:-1]])
         if np.abs(after - before).max() < 1e-10:
             return states, scale
-        before = after
+        before, repeated = after, True
 
 
 def backward(model: Model, tokens: np.ndarray, first: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """What follows each token, relative to the forward scale; texts end with weight 1."""
     out = np.empty((*tokens.shape, len(model.start)))
     after = np.ones((tokens.shape[1], len(model.start)))
+    repeated = False
     while True:
         now = after  # emission, scale and backward value of the next column's first token
         for t in range(len(tokens) - 1, -1, -1):
+            if repeated and t % MEETING == 0 and np.abs(now - out[t]).max() < 1e-8 * max(1.0, np.abs(now).max()):
+                return out
             out[t] = now
             own = model.emit[tokens[t]] * now / scale[t][:, None]
             now = np.where(first[t][:, None], 1.0, own @ model.change.T)
         following = np.concatenate([now[1:], np.ones((1, len(model.start)))])
         if np.abs(following - after).max() < 1e-8 * max(1.0, np.abs(after).max()):
             return out
-        after = following
+        after, repeated = following, True
 
 
 def pieces(texts: pa.Array, tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
