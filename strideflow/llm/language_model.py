@@ -92,13 +92,16 @@ def forward(model: Model, tokens: np.ndarray, first: np.ndarray) -> tuple[np.nda
     states = np.empty((*tokens.shape, len(model.start)))
     scale = np.empty(tokens.shape)
     before = np.tile(model.start, (tokens.shape[1], 1))
+    ones = np.ones(len(model.start))  # a product with it adds up short rows faster than sum
     repeated = False
     while True:
         now = before
         for t in range(len(tokens)):
-            now = np.where(first[t][:, None], model.start, now @ model.change) * model.emit[tokens[t]]
-            scale[t] = now.sum(1)
-            now = now / scale[t][:, None]
+            now = now @ model.change
+            now[first[t]] = model.start
+            now *= model.emit.take(tokens[t], 0)
+            scale[t] = now @ ones
+            now /= scale[t][:, None]
             if repeated and t % MEETING == 0 and np.abs(now - states[t]).max() < 1e-10:
                 return states, scale
             states[t] = now
@@ -119,8 +122,8 @@ def backward(model: Model, tokens: np.ndarray, first: np.ndarray, scale: np.ndar
             if repeated and t % MEETING == 0 and np.abs(now - out[t]).max() < 1e-8 * max(1.0, np.abs(now).max()):
                 return out
             out[t] = now
-            own = model.emit[tokens[t]] * now / scale[t][:, None]
-            now = np.where(first[t][:, None], 1.0, own @ model.change.T)
+            now = (model.emit.take(tokens[t], 0) * now / scale[t][:, None]) @ model.change.T
+            now[first[t]] = 1.0
         following = np.concatenate([now[1:], np.ones((1, len(model.start)))])
         if np.abs(following - after).max() < 1e-8 * max(1.0, np.abs(after).max()):
             return out
@@ -146,7 +149,7 @@ def add_expected_counts(total: np.ndarray, model: Model, tokens: np.ndarray, sta
     inner = np.ones(n, bool)
     inner[starts] = False
     inner = np.flatnonzero(inner)
-    ahead = model.emit[tokens[inner]] * later[inner] / scale[inner]
+    ahead = model.emit.take(tokens[inner], 0) * later[inner] / scale[inner]
     s = len(model.start)
     total[0] += shares[starts].sum(0)
     total[1:1 + s] += model.change * (states[inner - 1].T @ ahead)
