@@ -4,7 +4,7 @@ Labels come per document, so tokens are labelled first: a word or word beginning
 evidence if it stands in many different contexts of toxic documents and hardly in any of
 clean ones. (Contexts, not documents, are counted: words of a text that was copied often
 keep their neighbours.) The field learns from these labels which features and neighbours
-mark a toxic token; its marginals add up to the document's score.
+mark a toxic token; the squares of its marginals add up to the document's score.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ SAMPLE_PER_LABEL = 2000
 PREFIXES = (4, 5, 6, 7, 8)
 #: How far a feature's share of toxic contexts must lie between the overall share (0) and all (1).
 LEAST_PURITY = 0.6
-#: Less likely tokens don't count towards a document's score, or long texts would add up to toxic ones.
-LEAST_MARGINAL = 0.05
 #: Tokens around a token with evidence that training looks at.
 CONTEXT = 4
 #: Training also looks at one stretch of ordinary text in so many tokens.
@@ -110,7 +108,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
 
 
 def _measures(expected: np.ndarray, split: Words) -> np.ndarray:
-    """What a document's score rests on: its expected toxic tokens, its length, and a constant."""
+    """What a document's score rests on: its toxic tokens, its length, and a constant."""
     return np.stack([np.log(expected + 0.01), np.log1p(np.diff(split.bounds)), np.ones(len(expected))], 1)
 
 
@@ -129,13 +127,17 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 def _expected(model: Model, split: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Expected toxic tokens of each text, and every token's probability."""
+    """Toxic tokens of each text, and every token's probability.
+
+    A token counts with its squared probability: likely ones count almost in full, while
+    the many faint ones of a long clean text don't add up to a toxic one.
+    """
     coded = split.words.dictionary_encode()
     scores = np.full(len(coded.dictionary), model.bias)
     for feature in _features(coded.dictionary):
         scores += model.weights[pc.fill_null(pc.index_in(feature, model.vocabulary), len(model.vocabulary)).to_numpy()]
     p = crf.marginals(scores[coded.indices.to_numpy()], _first(split), model.change)
-    total = np.concatenate([[0.0], np.cumsum(np.where(p < LEAST_MARGINAL, 0, p))])
+    total = np.concatenate([[0.0], np.cumsum(p * p)])
     return np.maximum(total[split.bounds[1:]] - total[split.bounds[:-1]], 0), p
 
 

@@ -53,6 +53,9 @@ def test_words_that_clean_texts_hold_too_weigh_less():
     split = toxicity.split_words(texts, toxicity.ALPHANUMERIC)
     p = toxicity._expected(model, split)[1][np.array(split.words.to_pylist()) == b"grumbo"]
     assert len(p) == 130 and abs(p.mean() - 100 / 130) < 0.08
+    # however long a text without the word is, its faint probabilities don't make it a rude one
+    long = " ".join(f"w{x}" for x in draw.integers(0, 300, 300_000))
+    assert toxicity.find_toxic(pa.array([long, long + " grumbo" * 2000]), model)[0].round().tolist() == [0, 1]
 
 
 def test_toxicity_without_toxic_examples(spark, labelled):
