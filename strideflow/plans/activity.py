@@ -18,7 +18,7 @@ from strideflow.operators import model as ML
 from strideflow.operators import quality as Q
 from strideflow.operators.split import TEST, TRAIN, with_keyed_part
 from strideflow.sources.tables import NARROW_FEATURES, windows
-from strideflow.workspace import dataset_tag, fresh_path, path_exists
+from strideflow.workspace import checkpoint_root, dataset_tag, fresh_path, path_exists
 
 # The jobs of this module, each a function of (spark, data_dir).
 __all__ = [
@@ -151,8 +151,12 @@ def activity_confusion_counts(spark: SparkSession, data_dir: str,
 
 def holdout_roc_auc(spark: SparkSession, data_dir: str, model_path: str | None = None,
                     num_bins: int = 1000) -> DataFrame:
-    """Held-out ROC AUC of the saved model, exactly and by the binned approximation."""
-    scored = score_windows_batch(spark, data_dir, model_path)
+    """Held-out ROC AUC of the saved model, exactly and by the binned approximation.
+
+    Votes are written once to the checkpoint folder, as both areas pass over them several times.
+    """
+    checkpoint_root(spark)
+    scored = score_windows_batch(spark, data_dir, model_path).select("raw_1", LABEL).checkpoint()
     binned = M.roc_auc_binned(scored, "raw_1", LABEL, num_bins).select("auc")
     return M.roc_auc(scored, "raw_1", LABEL).select(
         F.col("rows").alias("test_rows"), "positives", "auc",
