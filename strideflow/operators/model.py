@@ -11,6 +11,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strideflow.functions.names import quoted
 from strideflow.workspace import checkpoint_root, current_path, fresh_path, move, path_exists, record_current
@@ -41,6 +42,8 @@ class ForestSettings:
 BINARY_FOREST = ForestSettings(num_trees=20, max_depth=5)
 # Six-activity forest on the wide features.
 MULTICLASS_FOREST = ForestSettings(num_trees=90, max_depth=13)
+# Training sets of up to this many rows are not worth dealing out anew.
+SMALL = 10_000
 
 
 def assembler(features: list[str], output: str = "features",
@@ -79,12 +82,29 @@ class NoTrainingRows(ValueError):
     """Raised when no usable row is left to fit a model on."""
 
 
-def fit(pipeline: Pipeline, training: DataFrame) -> PipelineModel:
-    """Fit a pipeline; fails with ``NoTrainingRows`` when ``training`` is empty."""
+def dealt_by_likeness(training: DataFrame, keys: list[str]) -> DataFrame:
+    """A large training set in equal parts, one per core, with rows of like ``keys`` together.
+
+    Growing a forest adds up statistics per part and exchanges them. Like rows count towards the
+    same ones, so less is exchanged, and no core waits for a larger part. Up to ``SMALL`` rows stay as they are.
+    """
+    if training.limit(SMALL + 1).count() <= SMALL:
+        return training
+    parts = training.sparkSession.sparkContext.defaultParallelism
+    # the last key cuts rows that agree in all others
+    return (training.withColumn("_place", F.monotonically_increasing_id())
+            .repartitionByRange(parts, *[quoted(k) for k in keys], "_place").drop("_place"))
+
+
+def fit(pipeline: Pipeline, training: DataFrame, alike: list[str]) -> PipelineModel:
+    """Fit a pipeline or forest; fails with ``NoTrainingRows`` when ``training`` is empty.
+
+    ``alike`` names columns that tell which rows are like each other, the label first.
+    """
     if training.isEmpty():
         raise NoTrainingRows("no usable training rows: every row has a missing or NaN feature or no label")
     checkpoint_root(training.sparkSession)
-    return pipeline.fit(training)
+    return pipeline.fit(dealt_by_likeness(training, alike))
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str, overwrite: bool = False) -> str:

@@ -54,7 +54,7 @@ def split_windows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def fit_activity_model(train: DataFrame, settings: ML.ForestSettings = ML.BINARY_FOREST) -> PipelineModel:
-    return ML.fit(ML.forest_pipeline(NARROW_FEATURES, LABEL, settings), train)
+    return ML.fit(ML.forest_pipeline(NARROW_FEATURES, LABEL, settings), train, [LABEL, NARROW_FEATURES[0]])
 
 
 def saved_activity_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:

@@ -118,11 +118,13 @@ def slim_har_model(spark: SparkSession, data_dir: str, save_path: str | None = N
 
     def fitted(learn: DataFrame, counts: list[int]) -> dict[int, PipelineModel]:
         """A forest per number of features, ranked on the same rows."""
-        full = ML.fit(ML.forest_pipeline(features, H.LABEL, ML.MULTICLASS_FOREST), learn)
+        def fit(names: list[str]) -> PipelineModel:
+            return ML.fit(ML.forest_pipeline(names, H.LABEL, ML.MULTICLASS_FOREST), learn, [H.LABEL, "subject"])
+
+        full = fit(features)
         gains = ML.forest_stage(full).featureImportances.toArray()
         ranked = sorted(range(len(features)), key=lambda i: (-gains[i], i))
-        smaller = {k: ML.fit(ML.forest_pipeline([features[i] for i in sorted(ranked[:k])], H.LABEL, ML.MULTICLASS_FOREST), learn)
-                   for k in counts if k < len(features)}
+        smaller = {k: fit([features[i] for i in sorted(ranked[:k])]) for k in counts if k < len(features)}
         return smaller | {len(features): full}
 
     held_out = F.coalesce(F.col("subject") % 5 == 0, F.lit(False))

@@ -165,7 +165,7 @@ def fit_har_model(spark: SparkSession, data_dir: str,
                   settings: ML.ForestSettings = ML.MULTICLASS_FOREST) -> PipelineModel:
     features = feature_columns(spark, data_dir)
     train = _usable(har_train(spark, data_dir), features)
-    return ML.fit(ML.forest_pipeline(features, LABEL, settings), train)
+    return ML.fit(ML.forest_pipeline(features, LABEL, settings), train, [LABEL, features[0]])
 
 
 def saved_har_model(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:

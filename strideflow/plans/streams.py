@@ -182,7 +182,7 @@ def train_and_serve_activity_stream(spark: SparkSession, data_dir: str,
     """
     train, _ = A.split_windows(spark, data_dir)
     prep = ML.feature_pipeline(NARROW_FEATURES).fit(train)
-    rf = ML.fit(ML.forest(A.LABEL, ML.BINARY_FOREST), prep.transform(train))
+    rf = ML.fit(ML.forest(A.LABEL, ML.BINARY_FOREST), prep.transform(train), [A.LABEL, NARROW_FEATURES[0]])
     model = PipelineModel(stages=[*prep.stages, rf])
     run = run_activity_scoring(spark, data_dir, model, run=run)
     return scored_rows(spark, run).select(*SCORE_COLUMNS)

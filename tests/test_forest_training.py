@@ -1,4 +1,4 @@
-"""Training forests: remembered nodes change no tree."""
+"""Training forests on many rows: how rows are dealt out, and that remembered nodes change no tree."""
 
 from dataclasses import replace
 
@@ -7,6 +7,25 @@ from pyspark.sql import functions as F
 from strideflow.operators import model as ML
 
 
+def test_many_rows_are_dealt_out_evenly_and_like_ones_together(spark):
+    # made up: one part, two labels, one feature that is nearly always 0
+    rows = spark.range(0, 4 * ML.SMALL, 1, 1).select(
+        "id", (F.col("id") % 2).cast("int").alias("label"), F.when(F.col("id") % 100 == 0, 1.0).otherwise(0.0).alias("a.b"))
+    dealt = ML.dealt_by_likeness(rows, ["label", "a.b"])
+    assert dealt.columns == rows.columns
+    parts = dealt.groupBy(F.spark_partition_id().alias("part")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("id").alias("ids"), F.count_distinct("label").alias("labels")).collect()
+    cores = spark.sparkContext.defaultParallelism
+    assert len(parts) == cores and max(p["rows"] for p in parts) < 1.5 * 4 * ML.SMALL / cores
+    assert sum(p["rows"] for p in parts) == 4 * ML.SMALL and sum(p["ids"] for p in parts) == sum(range(4 * ML.SMALL))
+    assert sum(p["labels"] for p in parts) <= cores + 1
+
+
+def test_few_rows_stay_where_they_are(spark):
+    rows = spark.range(0, ML.SMALL, 1, 3)
+    assert ML.dealt_by_likeness(rows, ["id"]) is rows
+
+
 def test_remembered_nodes_change_no_tree(spark):
     # made up: the label follows from two features, with some noise
     rows = spark.range(0, 2000, 1, 2).select(
@@ -14,6 +33,6 @@ def test_remembered_nodes_change_no_tree(spark):
         "label", ((F.col("x0") * F.col("x1") > 0) != (F.col("id") % 10 == 0)).cast("int")).checkpoint()
     settings = ML.ForestSettings(num_trees=5, max_depth=8)
     assert settings.cache_node_ids
-    trees = [ML.forest_stage(ML.fit(ML.forest_pipeline([f"x{i}" for i in range(4)], "label", s), rows)).toDebugString.split("\n", 1)[1]
+    trees = [ML.forest_stage(ML.fit(ML.forest_pipeline([f"x{i}" for i in range(4)], "label", s), rows, ["label", "x0"])).toDebugString.split("\n", 1)[1]
              for s in (settings, replace(settings, cache_node_ids=False))]
     assert trees[0] == trees[1]
