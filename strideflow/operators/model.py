@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -44,6 +46,10 @@ BINARY_FOREST = ForestSettings(num_trees=20, max_depth=5)
 MULTICLASS_FOREST = ForestSettings(num_trees=90, max_depth=13)
 # Training sets of up to this many rows are not worth dealing out anew.
 SMALL = 10_000
+# On more rows, forests of more trees than this are grown in groups.
+GROUP_TREES = 20
+# What one part of a training set may take in memory while trees grow.
+PART_BYTES = 512 << 20
 
 
 def assembler(features: list[str], output: str = "features",
@@ -82,29 +88,77 @@ class NoTrainingRows(ValueError):
     """Raised when no usable row is left to fit a model on."""
 
 
-def dealt_by_likeness(training: DataFrame, keys: list[str]) -> DataFrame:
-    """A large training set in equal parts, one per core, with rows of like ``keys`` together.
+def dealt_by_likeness(training: DataFrame, keys: list[str], parts: int | None = None) -> DataFrame:
+    """A large training set in equal parts, one per core by default, with rows of like ``keys`` together.
 
     Growing a forest adds up statistics per part and exchanges them. Like rows count towards the
-    same ones, so less is exchanged, and no core waits for a larger part. Up to ``SMALL`` rows stay as they are.
+    same ones, so less is exchanged, and no core waits for a larger part. Unless ``parts`` is given,
+    up to ``SMALL`` rows stay as they are.
     """
-    if training.limit(SMALL + 1).count() <= SMALL:
-        return training
-    parts = training.sparkSession.sparkContext.defaultParallelism
+    if parts is None:
+        if training.limit(SMALL + 1).count() <= SMALL:
+            return training
+        parts = training.sparkSession.sparkContext.defaultParallelism
     # the last key cuts rows that agree in all others
     return (training.withColumn("_place", F.monotonically_increasing_id())
             .repartitionByRange(parts, *[quoted(k) for k in keys], "_place").drop("_place"))
 
 
-def fit(pipeline: Pipeline, training: DataFrame, alike: list[str]) -> PipelineModel:
-    """Fit a pipeline or forest; fails with ``NoTrainingRows`` when ``training`` is empty.
+def fit(pipeline: Pipeline | RandomForestClassifier, training: DataFrame, alike: list[str]) -> PipelineModel | RandomForestClassificationModel:
+    """Fit a forest, alone or after its feature steps; fails with ``NoTrainingRows`` when ``training`` is empty.
 
     ``alike`` names columns that tell which rows are like each other, the label first.
     """
-    if training.isEmpty():
+    spark, rows = training.sparkSession, training.count()
+    if not rows:
         raise NoTrainingRows("no usable training rows: every row has a missing or NaN feature or no label")
-    checkpoint_root(training.sparkSession)
-    return pipeline.fit(dealt_by_likeness(training, alike))
+    checkpoint_root(spark)
+    if rows <= SMALL:
+        return pipeline.fit(training)
+    *steps, estimator = pipeline.getStages() if isinstance(pipeline, Pipeline) else [pipeline]
+    groups = -(-estimator.getNumTrees() // GROUP_TREES)
+    for step in steps:
+        training = step.transform(training)
+    # the vectors are made once, not in every pass over the rows
+    needed = dict.fromkeys([estimator.getLabelCol(), estimator.getFeaturesCol(), *alike])
+    size = rows * (4 * _width(training, estimator.getFeaturesCol()) + 12 * estimator.getNumTrees() // groups + 100)
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(2, cores // groups, -(-size // PART_BYTES))
+    dealt = dealt_by_likeness(training.select(*[quoted(c) for c in needed]), alike, parts).persist()
+    try:
+        grown = estimator.fit(dealt) if groups == 1 else grown_in_groups(estimator, dealt, groups, cores // parts + 1)
+    finally:
+        dealt.unpersist()
+    return PipelineModel(stages=[*steps, grown]) if isinstance(pipeline, Pipeline) else grown
+
+
+def _width(rows: DataFrame, vector: str) -> int:
+    return rows.select(F.size(vector_to_array(vector))).first()[0]
+
+
+def grown_in_groups(estimator: RandomForestClassifier, training: DataFrame, groups: int, at_once: int) -> RandomForestClassificationModel:
+    """One forest whose trees are grown in equal ``groups``, up to ``at_once`` of them at the same time.
+
+    Each pass over the rows costs time for every tree of its forest, also for those it does not
+    grow, and large forests take many passes. Groups that run side by side also keep all cores busy with few
+    parts, so that fewer copies of each node's statistics are filled, exchanged and merged.
+    """
+    spark, trees = training.sparkSession, estimator.getNumTrees()
+
+    def grow(group: int) -> RandomForestClassificationModel:
+        own = trees // groups + (group < trees % groups)
+        # seeds far apart, as each part of the rows adds its number to the seed
+        return estimator.copy({estimator.numTrees: own, estimator.seed: estimator.getSeed() + 1_000_003 * group}).fit(training)
+
+    with ThreadPool(min(groups, at_once)) as pool:
+        grown = pool.map(inheritable_thread_target(spark)(grow), range(groups))
+    made = [tree for forest in grown for tree in forest._java_obj.trees()]
+    kinds = spark.sparkContext._jvm.org.apache.spark.ml.classification
+    together = spark.sparkContext._gateway.new_array(kinds.DecisionTreeClassificationModel, trees)
+    for i, tree in enumerate(made):
+        together[i] = tree
+    return estimator._copyValues(RandomForestClassificationModel(kinds.RandomForestClassificationModel(
+        estimator.uid, together, grown[0].numFeatures, grown[0].numClasses)))
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str, overwrite: bool = False) -> str:

@@ -36,3 +36,37 @@ def test_remembered_nodes_change_no_tree(spark):
     trees = [ML.forest_stage(ML.fit(ML.forest_pipeline([f"x{i}" for i in range(4)], "label", s), rows, ["label", "x0"])).toDebugString.split("\n", 1)[1]
              for s in (settings, replace(settings, cache_node_ids=False))]
     assert trees[0] == trees[1]
+
+
+def test_large_forests_grow_in_groups_and_are_one_model(spark, tmp_path):
+    # made up: the label follows from two features, with some noise
+    rows = spark.range(0, ML.SMALL + 2000, 1, 3).select(
+        *[(F.xxhash64("id", F.lit(i)) % 1000 / 1000.0).alias(f"x{i}") for i in range(4)], "id").withColumn(
+        "label", ((F.col("x0") * F.col("x1") > 0) != (F.col("id") % 10 == 0)).cast("int")).checkpoint()
+    settings = ML.ForestSettings(num_trees=2 * ML.GROUP_TREES + 3, max_depth=4)
+    model = ML.fit(ML.forest_pipeline([f"x{i}" for i in range(4)], "label", settings), rows, ["label", "x0"])
+    forest = ML.forest_stage(model)
+    trees = [tree.toDebugString.split("\n", 1)[1] for tree in forest.trees]
+    assert len(set(trees)) == len(trees) == settings.num_trees
+    assert (forest.getOrDefault("numTrees"), forest.getOrDefault("seed"), forest.getMaxDepth()) == (settings.num_trees, settings.seed, 4)
+    saved = ML.load_model(ML.save_model(spark, model, str(tmp_path / "forest")))
+    assert ML.forest_params(saved) == ML.forest_params(model)
+    one, again = (ML.score(m, rows.where("id < 50")).select("id", "prob").orderBy("id").collect() for m in (model, saved))
+    assert one == again
+    # every tree has an equal say
+    vectors = ML.assembler([f"x{i}" for i in range(4)]).transform(rows.where("id < 3")).orderBy("id").collect()
+    for row, expected in zip(vectors, one):
+        votes = [tree.predictProbability(row["features"])[1] for tree in forest.trees]
+        assert abs(sum(votes) / len(votes) - expected["prob"][1]) < 1e-9
+
+
+def test_groups_of_trees_take_fewer_copies_of_the_statistics(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(ML, "grown_in_groups", lambda estimator, rows, groups, at_once: used.append(
+        (rows.rdd.getNumPartitions(), groups, at_once)))
+    monkeypatch.setattr(ML, "PipelineModel", lambda stages: stages)
+    rows = spark.range(0, ML.SMALL + 1, 1, 3).select((F.col("id") % 2).cast("int").alias("label"), F.rand(1).alias("x"))
+    ML.fit(ML.forest_pipeline(["x"], "label", ML.MULTICLASS_FOREST), rows, ["label", "x"])
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(2, cores // 5)
+    assert used == [(parts, 5, cores // parts + 1)]
