@@ -277,8 +277,8 @@ def decode_har_stream(spark: SparkSession, data_dir: str, run: StreamRun | None
     return read_output(spark, run.table("decoded"), _DECODED_HAR)
 
 
-def _score_har(model: PipelineModel, decoded: DataFrame, features: list[str]) -> DataFrame:
-    """Valid decoded records scored by the pipeline's forest.
+def _har_forest(model: PipelineModel, decoded: DataFrame, features: list[str], kept: list[str]) -> DataFrame:
+    """Decoded records scored by the pipeline's forest, with the ``kept`` columns; invalid ones without a score.
 
     The feature array becomes the forest's vector as it is, without a column per feature;
     ``features`` names its entries, which are put in the order the model was fitted on.
@@ -288,20 +288,34 @@ def _score_har(model: PipelineModel, decoded: DataFrame, features: list[str]) ->
     if wanted != features:
         at = {name: i for i, name in enumerate(features)}
         values = F.transform(F.lit([at[name] for name in wanted]), lambda i: F.get(F.col("feature_values"), i))
-    forest = ML.forest_stage(model)
-    rows = decoded.where(F.col("status") == VALID).select(
-        *COORDINATES, "Activity", array_to_vector(values).alias(forest.getFeaturesCol()))
-    return forest.transform(rows).select(*COORDINATES, "Activity",
-                                         vector_to_array("probability").alias("probability"), "prediction")
+    forest, valid = ML.forest_stage(model), F.col("status") == VALID
+    # the forest takes no null, so invalid records pass it as zeros
+    vector = array_to_vector(F.when(valid, values).otherwise(F.array_repeat(F.lit(0.0), len(wanted))))
+    scored = forest.transform(decoded.select(*kept, "status", vector.alias(forest.getFeaturesCol())))
+    return scored.select(*kept, "status", F.when(valid, vector_to_array("probability")).alias("probability"),
+                         F.when(valid, F.col("prediction")).alias("prediction"))
+
+
+_HAR_SCORE_COLUMNS = [*COORDINATES, "Activity", "probability", "prediction"]
+
+
+def _score_har(model: PipelineModel, decoded: DataFrame, features: list[str]) -> DataFrame:
+    """The valid ones of decoded records, scored."""
+    return _har_forest(model, decoded.where(F.col("status") == VALID), features,
+                       [*COORDINATES, "Activity"]).select(*_HAR_SCORE_COLUMNS)
 
 
 def run_har_scoring(spark: SparkSession, data_dir: str, model: PipelineModel,
                     run: StreamRun | None = None) -> StreamRun:
-    """Score the wide stream: valid records to ``scores``, the rest to ``rejected``."""
+    """Score the wide stream: valid records to ``scores``, the rest to ``rejected``.
+
+    Records are scored as they are read, so dropping copies moves scores instead of 561 features.
+    """
     run = run or new_run(spark, "har_scoring")
-    features = _manifest_ordered_features(spark, data_dir)
-    run.land(_har_stream(spark, data_dir, run), {
-        "scores": lambda rows: _score_har(model, rows, features),
+    scored = _har_forest(model, _har_stream(spark, data_dir, run), _manifest_ordered_features(spark, data_dir),
+                         [*COORDINATES, "Activity", "broker_time", "value_bytes"])
+    run.land(scored, {
+        "scores": lambda rows: rows.where(F.col("status") == VALID).select(*_HAR_SCORE_COLUMNS),
         "rejected": lambda rows: rows.where(F.col("status") != VALID).select(
             *COORDINATES, "broker_time", "status", "value_bytes")})
     return run

@@ -140,6 +140,21 @@ def test_wide_stream_scores_equal_the_pipeline(spark, sf01):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want)) != []
 
 
+def test_wide_records_land_without_their_features(spark, sf1, monkeypatch):
+    from strideflow.operators import model as ML
+    from strideflow.streaming.runner import StreamRun, new_run
+    landed, land = [], StreamRun.land
+    monkeypatch.setattr(StreamRun, "land", lambda run, records, *rest: (landed.append(records.columns), land(run, records, *rest))[1])
+    run = H.run_har_scoring(spark, sf1, H.fit_har_model(spark, sf1, ML.ForestSettings(num_trees=2, max_depth=2)), new_run(spark, "wide"))
+    # copies are dropped after landing begins, so features would be exchanged and kept
+    assert "feature_values" not in landed[0] and "features" not in landed[0]
+    scores, rejected = (spark.read.parquet(run.table(name)) for name in ("scores", "rejected"))
+    assert scores.where("probability IS NULL OR prediction IS NULL").isEmpty()
+    got = [(r["topic"], r["partition"], r["offset"], r["status"], r["value_bytes"]) for r in rejected.collect()]
+    want = H.quarantine_har_messages(spark, sf1).select("topic", "partition", "offset", "status", "value_bytes")
+    assert sorted(got) == sorted(map(tuple, want.collect())) != []
+
+
 def test_wide_records_and_their_scores_match_python(spark, sf1):
     import json
     from collections import Counter
