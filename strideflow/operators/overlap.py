@@ -7,6 +7,9 @@ share an end are linked to its smallest id, never to each other, so common ends
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +46,21 @@ def overlap_groups(windows: DataFrame, id_column: str, within: str, samples: lis
 
 def leaking_rows(windows: DataFrame, held_out: str, id_column: str, within: str, samples: list[str], shortest: int) -> int:
     """How many held-out windows (by a boolean column) overlap a window that is not held out."""
-    ends = _ends(windows.select(id_column, held_out, within, *samples), within, samples, shortest)
-    learned = ends.where(~F.col(held_out)).groupBy("a", "b").agg(
-        F.bool_or("head").alias("heads"), F.bool_or(~F.col("head")).alias("tails"))
-    found = ends.where(held_out).join(learned, ["a", "b"]).where("(head AND tails) OR (NOT head AND heads)")
-    return found.select(id_column).distinct().count()
+    return leaking_rows_by_split(windows, [held_out], id_column, within, samples, shortest)[held_out]
+
+
+def leaking_rows_by_split(windows: DataFrame, splits: list[str], id_column: str, within: str, samples: list[str],
+                          shortest: int) -> dict[str, int]:
+    """``leaking_rows`` for several splits at once, each a boolean column that marks its held-out windows.
+
+    The windows' ends are made and exchanged once for all splits.
+    """
+    ends = _ends(windows.select(id_column, *splits, within, *samples), within, samples, shortest)
+    head = F.col("head")
+    learned = ends.where(reduce(or_, [~F.col(s) for s in splits])).groupBy("a", "b").agg(
+        *[F.bool_or(head & ~F.col(s)).alias(f"_heads_{s}") for s in splits],
+        *[F.bool_or(~head & ~F.col(s)).alias(f"_tails_{s}") for s in splits])
+    leaks = {s: F.col(s) & ((head & F.col(f"_tails_{s}")) | (~head & F.col(f"_heads_{s}"))) for s in splits}
+    found = (ends.where(reduce(or_, [F.col(s) for s in splits])).join(learned, ["a", "b"]).where(reduce(or_, leaks.values()))
+             .groupBy(id_column).agg(*[F.bool_or(leak).alias(s) for s, leak in leaks.items()]))
+    return found.agg(*[F.count_if(s).alias(s) for s in splits]).first().asDict()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strideflow.functions.hashing import key_bucket
 from strideflow.operators import model as ML
 from strideflow.operators import quality as Q
-from strideflow.operators.overlap import leaking_rows, overlap_groups
+from strideflow.operators.overlap import leaking_rows_by_split, overlap_groups
 from strideflow.plans import activity as A
 from strideflow.sources.tables import NARROW_FEATURES, read_table, windows
 from strideflow.workspace import checkpoint_root, fresh_path, refuse_existing
@@ -102,13 +102,13 @@ def train_without_leakage(spark: SparkSession, data_dir: str, model_path: str |
     placed = rows.join(groups.withColumnRenamed("node", "window_id"), "window_id", "left").withColumns({
         "window": key_bucket("window_id") >= _FIRST_TEST_BUCKET,
         "group": key_bucket(F.coalesce("component", "window_id")) >= _FIRST_TEST_BUCKET}).drop("component").checkpoint()
-    out = []
-    for split in ("window", "group"):
+    leaking, out = leaking_rows_by_split(placed, ["window", "group"], *overlap), []
+    for split in leaking:
         test, train = placed.where(F.col(split)), placed.where(~F.col(split))
         model = A.fit_activity_model(train)
         if split == "group":
             ML.save_model(spark, model, model_path or fresh_path(spark, "models", "activity-without-leakage"))
-        out.append((split, train.count(), test.count(), leaking_rows(placed, split, *overlap), A.auc(model, test)))
+        out.append((split, train.count(), test.count(), leaking[split], A.auc(model, test)))
     return spark.createDataFrame(out, "split string, train_rows long, test_rows long, leaking_rows long, auc double")
 
 

@@ -53,6 +53,17 @@ def test_overlaps_match_all_pairs(spark):
     assert overlap.leaking_rows(windows, "test", "id", "device", names, 4) == len(leaking) > 10
 
 
+def test_leaking_rows_of_several_splits_come_from_one_exchange(spark, monkeypatch):
+    # made-up windows: 1 to 4 overlap in a chain, 5 stands alone
+    rows = [(k, "a", k in (1, 5), k in (1, 2, 3, 4), k == 5, *[float(10 * (k == 5) + k + i) for i in range(4)]) for k in range(1, 6)]
+    names = [f"s{i}" for i in range(4)]
+    windows = spark.createDataFrame(rows, "id long, device string, one boolean, chain boolean, last boolean, " + ", ".join(f"{n} double" for n in names))
+    made, ends = [], overlap._ends
+    monkeypatch.setattr(overlap, "_ends", lambda *args: (made.append(1), ends(*args))[1])
+    assert overlap.leaking_rows_by_split(windows, ["one", "chain", "last"], "id", "device", names, 3) == {"one": 1, "chain": 0, "last": 0}
+    assert len(made) == 1
+
+
 def test_split_without_leakage(spark, sf001):
     from strideflow.operators.model import load_model
     path = fresh_path(spark, "models", "leakage-test")
