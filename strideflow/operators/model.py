@@ -109,27 +109,35 @@ def fit(pipeline: Pipeline | RandomForestClassifier, training: DataFrame, alike:
 
     ``alike`` names columns that tell which rows are like each other, the label first.
     """
-    spark, rows = training.sparkSession, training.count()
-    if not rows:
-        raise NoTrainingRows("no usable training rows: every row has a missing or NaN feature or no label")
+    spark = training.sparkSession
     checkpoint_root(spark)
-    if rows <= SMALL:
-        return pipeline.fit(training)
     *steps, estimator = pipeline.getStages() if isinstance(pipeline, Pipeline) else [pipeline]
-    groups = -(-estimator.getNumTrees() // GROUP_TREES)
     for step in steps:
         training = step.transform(training)
-    # the vectors are made once, not in every pass over the rows
     needed = dict.fromkeys([estimator.getLabelCol(), estimator.getFeaturesCol(), *alike])
-    size = rows * (4 * _width(training, estimator.getFeaturesCol()) + 12 * estimator.getNumTrees() // groups + 100)
-    cores = spark.sparkContext.defaultParallelism
+    # the table is read and its vectors are made once, not in every pass over the rows
+    made = training.select(*[quoted(c) for c in needed]).persist()
+    try:
+        rows = made.count()
+        if not rows:
+            raise NoTrainingRows("no usable training rows: every row has a missing or NaN feature or no label")
+        grown = estimator.fit(made) if rows <= SMALL else _grown_from_many(estimator, made, rows, alike)
+    finally:
+        made.unpersist()
+    return PipelineModel(stages=[*steps, grown]) if isinstance(pipeline, Pipeline) else grown
+
+
+def _grown_from_many(estimator: RandomForestClassifier, made: DataFrame, rows: int, alike: list[str]) -> RandomForestClassificationModel:
+    """Deal out a large training set and grow the forest on it, in groups if it has many trees."""
+    groups = -(-estimator.getNumTrees() // GROUP_TREES)
+    size = rows * (4 * _width(made, estimator.getFeaturesCol()) + 12 * estimator.getNumTrees() // groups + 100)
+    cores = made.sparkSession.sparkContext.defaultParallelism
     parts = max(2, cores // groups, -(-size // PART_BYTES))
-    dealt = dealt_by_likeness(training.select(*[quoted(c) for c in needed]), alike, parts).persist()
+    dealt = dealt_by_likeness(made, alike, parts).persist()
     try:
-        grown = estimator.fit(dealt) if groups == 1 else grown_in_groups(estimator, dealt, groups, cores // parts + 1)
+        return estimator.fit(dealt) if groups == 1 else grown_in_groups(estimator, dealt, groups, cores // parts + 1)
     finally:
         dealt.unpersist()
-    return PipelineModel(stages=[*steps, grown]) if isinstance(pipeline, Pipeline) else grown
 
 
 def _width(rows: DataFrame, vector: str) -> int:

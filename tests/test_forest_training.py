@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from strideflow.operators import model as ML
@@ -70,3 +71,19 @@ def test_groups_of_trees_take_fewer_copies_of_the_statistics(spark, monkeypatch)
     cores = spark.sparkContext.defaultParallelism
     parts = max(2, cores // 5)
     assert used == [(parts, 5, cores // parts + 1)]
+
+
+@pytest.mark.parametrize("count", [200, ML.SMALL + 200])
+def test_training_rows_are_read_once(spark, count):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # made up: one feature that tells the label
+    rows = spark.range(0, count, 1, 3).select((F.col("id") % 2).cast("int").alias("label"), (F.col("id") % 2 + 0.5).alias("x"))
+    ML.fit(ML.forest_pipeline(["x"], "label", ML.ForestSettings(num_trees=2, max_depth=2)),
+           rows.mapInPandas(counted, rows.schema), ["label", "x"])
+    assert read.value == count
