@@ -133,6 +133,8 @@ def _grown_from_many(estimator: RandomForestClassifier, made: DataFrame, rows: i
     size = rows * (4 * _width(made, estimator.getFeaturesCol()) + 12 * estimator.getNumTrees() // groups + 100)
     cores = made.sparkSession.sparkContext.defaultParallelism
     parts = max(2, cores // groups, -(-size // PART_BYTES))
+    if groups > 1:
+        groups = min(estimator.getNumTrees(), max(groups, cores // parts))  # no core stays idle
     dealt = dealt_by_likeness(made, alike, parts).persist()
     try:
         return estimator.fit(dealt) if groups == 1 else grown_in_groups(estimator, dealt, groups, cores // parts + 1)

@@ -87,3 +87,14 @@ def test_training_rows_are_read_once(spark, count):
     ML.fit(ML.forest_pipeline(["x"], "label", ML.ForestSettings(num_trees=2, max_depth=2)),
            rows.mapInPandas(counted, rows.schema), ["label", "x"])
     assert read.value == count
+
+
+def test_groups_of_trees_leave_no_core_idle(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    monkeypatch.setattr(ML, "grown_in_groups", lambda estimator, rows, groups, at_once: used.append(
+        (rows.rdd.getNumPartitions(), groups, at_once)))
+    monkeypatch.setattr(ML, "PipelineModel", lambda stages: stages)
+    rows = spark.range(0, ML.SMALL + 1, 1, 3).select((F.col("id") % 2).cast("int").alias("label"), F.rand(1).alias("x"))
+    ML.fit(ML.forest_pipeline(["x"], "label", ML.MULTICLASS_FOREST), rows, ["label", "x"])
+    assert used == [(2, 6, 7)]
